@@ -300,6 +300,12 @@ class FitResult:
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     """Prepare the rows and fit the workflow's model on the training rows."""
     prepared = prepare(df, wf)
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if prepared.rdd.getNumPartitions() < slots:
+        # A small input read as one or two partitions would train on one
+        # core; spread the narrow rows over the available task slots.
+        prepared = prepared.repartition(slots)
     if persist:
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where(~F.col("is_test"))
