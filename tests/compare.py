@@ -47,21 +47,32 @@ def normalise(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 9, ordered: bool = False) -> None:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-9, ordered: bool = False) -> None:
     """The Spark result and the SQL result hold the same rows (as multisets).
 
-    Doubles are compared to ``digits`` significant digits; NaN equals NaN.
+    Doubles agree to a relative (and absolute) tolerance ``rel``; NaN equals
+    NaN. Rows are paired after sorting on values rounded to 6 digits.
     """
     cols, expected = duckdb_rows(sql, folder)
-    actual = [tuple(r) for r in spark_df.collect()]
+    actual = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    expected = [tuple(_norm(v, 17) for v in r) for r in expected]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    if ordered:
-        assert [tuple(_norm(v, digits) for v in r) for r in actual] == [
-            tuple(_norm(v, digits) for v in r) for r in expected
-        ]
-        return
-    a, e = normalise(actual, digits), normalise(expected, digits)
-    if a != e:
-        missing = list((e - a).elements())[:5]
-        extra = list((a - e).elements())[:5]
-        raise AssertionError(f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}")
+    assert len(actual) == len(expected), (len(actual), len(expected))
+    if not ordered:
+        actual = sorted(actual, key=lambda r: _key(_norm(r, 6)))
+        expected = sorted(expected, key=lambda r: _key(_norm(r, 6)))
+    bad = [(a, e) for a, e in zip(actual, expected) if not _close(a, e, rel)]
+    if bad:
+        raise AssertionError(f"{len(bad)} of {len(actual)} rows differ, e.g. {bad[:3]}")

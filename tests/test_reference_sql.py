@@ -21,10 +21,24 @@ def job(name: str):
 
 ORDERED = {"preview_rows", "cleaning_rule_report", "column_null_counts"}
 
+# Fitted results: a Cholesky solve in Spark, Gauss-Jordan elimination in SQL.
+FITTED = {
+    "linear_duration_model",
+    "fit_linear_regression",
+    "predict",
+    "metric_rmse",
+    "metric_mae",
+    "metric_r2",
+    "score_pending_trips",
+    "stream_score_pending_trips",
+    "standard_fit_stats",
+}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, name, folder):
     path = tables(folder)
     df = job(name)(spark, path)
-    assert_same_rows(df, reference_sql(name), path, ordered=name in ORDERED)
+    rel = 1e-6 if name in FITTED else 1e-9
+    assert_same_rows(df, reference_sql(name), path, rel=rel, ordered=name in ORDERED)
