@@ -19,11 +19,10 @@ it many times; it is released afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,7 +252,7 @@ class FitResult:
     workflow: Workflow
     model: PipelineModel
     prepared: DataFrame
-    cv_model: CrossValidatorModel | None = None
+    cv_points: list[tuple[int, int, float]] = field(default_factory=list)
 
     def scored(self) -> DataFrame:
         """Every prepared row with its prediction."""
@@ -279,26 +278,88 @@ class FitResult:
         )
 
     def grid(self) -> list[tuple[int, int, float]]:
-        """(max_depth, max_iter, mean RMSE) per grid point, in grid order."""
-        if self.cv_model is None:
-            return []
-        out = []
-        for params, metric in zip(self.cv_model.getEstimatorParamMaps(), self.cv_model.avgMetrics):
-            named = {p.name: v for p, v in params.items()}
-            out.append((int(named["maxDepth"]), int(named["maxIter"]), float(metric)))
-        return out
+        """(max_depth, max_iter, mean RMSE) per grid point, by depth then tree count."""
+        return list(self.cv_points)
 
     def best_point(self) -> tuple[int, int, float]:
         """Grid point with the lowest mean RMSE; ties to smaller depth, then fewer trees."""
-        points = self.grid()
-        return min(points, key=lambda t: (t[2], t[0], t[1]))
+        return best_point(self.cv_points)
 
     def release(self) -> None:
         self.prepared.unpersist()
 
 
+def best_point(points: Sequence[tuple[int, int, float]]) -> tuple[int, int, float]:
+    """Lowest mean RMSE; ties go to the smaller depth, then to fewer trees."""
+    return min(points, key=lambda t: (t[2], t[0], t[1]))
+
+
+def prefix_rmse(model: PipelineModel, rows: DataFrame, counts: Sequence[int]) -> dict[int, float]:
+    """RMSE on ``rows`` of the first ``k`` trees of a fitted boosted ensemble, per k.
+
+    Boosting is sequential and each tree's seed depends only on its position,
+    so the first ``k`` trees of a longer fit are exactly the trees a fit with
+    ``k`` iterations would grow. Each tree scores the rows once; the prefix
+    sums for every ``k`` come out of a single aggregate pass.
+    """
+    *feature_stages, gbt = model.stages
+    df = PipelineModel(stages=feature_stages).transform(rows) if feature_stages else rows
+    weights = gbt.treeWeights
+    deepest = max(counts)
+    for i, tree in enumerate(gbt.trees[:deepest]):
+        scorer = tree.copy()
+        scorer.setFeaturesCol(gbt.getFeaturesCol())
+        scorer.setPredictionCol(f"_tree{i}")
+        df = scorer.transform(df)
+    aggs = []
+    for k in counts:
+        p = F.lit(0.0)
+        for i in range(k):
+            p = p + F.col(f"_tree{i}") * F.lit(float(weights[i]))
+        err = F.col(S.LABEL) - p
+        aggs.append(F.sqrt(F.avg(err * err)).alias(f"k{k}"))
+    row = df.agg(*aggs).first()
+    return {k: float(row[f"k{k}"]) for k in counts}
+
+
+def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
+    """Mean k-fold RMSE of every (depth, tree count) point of the workflow's grid.
+
+    For each fold and depth one ensemble with the largest tree count is fitted
+    on the other folds (the scaler too) and scored on the held fold for every
+    tree count by its prefixes: ``folds x depths`` fits instead of ``folds x
+    depths x counts``, with the same results. Fits run ``parallelism`` at a
+    time so the cluster stays busy while each tree level's job is small.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    counts = sorted(set(wf.iters))
+    depths = sorted(set(wf.depths))
+
+    def run(task: tuple[int, int]) -> tuple[int, int, dict[int, float]]:
+        fold, depth = task
+        fit_wf = replace(wf, max_depth=depth, max_iter=max(counts), depths=(), iters=())
+        pipeline, _ = build_pipeline(fit_wf)
+        model = pipeline.fit(train.where(F.col("fold") != fold))
+        return fold, depth, prefix_rmse(model, train.where(F.col("fold") == fold), counts)
+
+    tasks = [(fold, depth) for fold in range(wf.folds) for depth in depths]
+    with ThreadPoolExecutor(max_workers=max(1, wf.parallelism)) as pool:
+        results = list(pool.map(run, tasks))
+    points = []
+    for depth in depths:
+        for k in counts:
+            scores = [r[k] for f, d, r in results if d == depth]
+            points.append((depth, k, sum(scores) / len(scores)))
+    return points
+
+
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
-    """Prepare the rows and fit the workflow's model on the training rows."""
+    """Prepare the rows and fit the workflow's model on the training rows.
+
+    A tuned workflow is cross-validated on the training rows' folds, then the
+    best grid point is refit on all training rows.
+    """
     prepared = prepare(df, wf)
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
@@ -309,29 +370,15 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     if persist:
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where(~F.col("is_test"))
-    pipeline, reg = build_pipeline(wf)
     if wf.tuned:
-        cv = S.cross_validator(
-            pipeline, reg, wf.depths, wf.iters, "fold", wf.folds, wf.seed, wf.parallelism
-        )
-        cv_model = cv.fit(train)
-        result = FitResult(wf, cv_model.bestModel, prepared, cv_model)
-        _check_best(result)
-        return result
+        points = cross_validate(train, wf)
+        depth, iters, _ = best_point(points)
+        pipeline, _ = build_pipeline(replace(wf, max_depth=depth, max_iter=iters, depths=(), iters=()))
+        return FitResult(wf, pipeline.fit(train), prepared, points)
+    pipeline, _ = build_pipeline(wf)
     return FitResult(wf, pipeline.fit(train), prepared)
 
 
-def _check_best(result: FitResult) -> None:
-    """The refit model must be the grid point chosen by the tie-break rule."""
-    depth, iters, _ = result.best_point()
-    gbt = result.model.stages[-1]
-    if (gbt.getMaxDepth(), gbt.getMaxIter()) != (depth, iters):
-        raise RuntimeError(
-            f"cross-validation refit ({gbt.getMaxDepth()}, {gbt.getMaxIter()}) "
-            f"differs from the best grid point ({depth}, {iters})"
-        )
-
-
 def points_frame(spark: SparkSession, points: Sequence[tuple[int, int, float]]) -> DataFrame:
     """Grid points as a table: max_depth, max_iter, mean_rmse."""
     return spark.createDataFrame(
