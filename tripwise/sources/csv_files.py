@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 # Options shared by the writer and the reader so that a round trip is exact.
-# Null is an empty field; an empty string is written as "" and read back as
-# an empty string (both sides' default for that case).
+# Null is written as an empty field and an empty string as "" (quoted).
 ROUND_TRIP_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -34,6 +33,12 @@ ROUND_TRIP_OPTIONS = {
     "escape": '"',
 }
 
+# On reading, the parser hands back its null marker for an empty unquoted
+# field and an empty string for a quoted one. With the marker set to a NUL
+# character, which CSV text never holds, only the unquoted field becomes
+# null and the quoted empty string survives.
+READ_OPTIONS = {**ROUND_TRIP_OPTIONS, "nullValue": "\u0000"}
+
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read CSV files with a header, inferring each column's type from its values.
@@ -60,7 +65,7 @@ def read_csv(
     """
     if not isinstance(paths, str):
         paths = list(paths)
-    reader = spark.read.schema(schema).options(**ROUND_TRIP_OPTIONS)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
     if check_header:
         reader = reader.option("enforceSchema", "false")
     return reader.csv(paths)
