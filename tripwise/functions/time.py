@@ -20,9 +20,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters counted as white space when trimming: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_outer_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A character-set trim, not a regular expression: it runs on every time
+    text of every row.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parses_as_local_time(c: Column | str) -> Column:
@@ -35,14 +44,12 @@ def local_time(c: Column | str) -> Column:
 
     The text must be ``yyyy-MM-dd HH:mm:ss`` (``T`` may replace the space)
     after trimming outer white space, and must name a real date and time.
-    Timestamp columns pass through unchanged.
     """
     if isinstance(c, Column):
         text = c
     else:
         text = F.col(c)
     trimmed = strip_outer_space(text)
-    return F.when(
-        trimmed.rlike(LOCAL_TIME_PATTERN),
-        F.regexp_replace(trimmed, "T", " ").try_cast(TimestampNTZType()),
-    )
+    # The cast accepts either separator; the pattern has already fixed the
+    # shape, and the cast rejects dates and times that do not exist.
+    return F.when(trimmed.rlike(LOCAL_TIME_PATTERN), trimmed.try_cast(TimestampNTZType()))

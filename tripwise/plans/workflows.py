@@ -354,6 +354,31 @@ def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float
     return points
 
 
+# Rows per training partition below which a small input is not spread further.
+ROWS_PER_TRAINING_PARTITION = 20_000
+
+
+def _materialise(prepared: DataFrame) -> DataFrame:
+    """Persist the prepared rows, computing them once.
+
+    Tree training runs one job per tree level, each over every partition. A
+    small input read as a single file, or coalesced by adaptive execution,
+    would train on one core, so it is spread over up to the cluster's task
+    slots (about 20,000 rows each). A large input already has more partitions
+    than slots and is left alone: no extra shuffle.
+    """
+    cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    slots = prepared.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(slots, rows // ROWS_PER_TRAINING_PARTITION))
+    if cached.rdd.getNumPartitions() >= target:
+        return cached
+    spread = cached.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread
+
+
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     """Prepare the rows and fit the workflow's model on the training rows.
 
@@ -361,14 +386,8 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     best grid point is refit on all training rows.
     """
     prepared = prepare(df, wf)
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if prepared.rdd.getNumPartitions() < slots:
-        # A small input read as one or two partitions would train on one
-        # core; spread the narrow rows over the available task slots.
-        prepared = prepared.repartition(slots)
     if persist:
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = _materialise(prepared)
     train = prepared.where(~F.col("is_test"))
     if wf.tuned:
         points = cross_validate(train, wf)

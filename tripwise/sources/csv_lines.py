@@ -40,12 +40,17 @@ DECIMAL_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)$"
 def strip_cr(c: Column | str) -> Column:
     """The line without one trailing carriage return."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, r"\r\z", "")
+    return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def unquote(c: Column) -> Column:
-    """A value without one pair of surrounding double quotes."""
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    """A value without one pair of surrounding double quotes.
+
+    String tests and a substring rather than a regular expression: this runs
+    on every cell of every line.
+    """
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def glob_regex(pattern: str) -> str:
