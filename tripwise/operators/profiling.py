@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.functions.time import strip_outer_space
 from tripwise.operators import cleaning as C
 from tripwise.schema import UNUSED_COLUMNS
 
@@ -37,7 +38,7 @@ def column_null_counts(df: DataFrame) -> DataFrame:
         else:
             nans = F.lit(0).cast("bigint")
         if isinstance(field.dataType, T.StringType):
-            blanks = F.count_if(F.regexp_replace(col, r"^\s+|\s+$", "") == "")
+            blanks = F.count_if(strip_outer_space(col) == "")
         else:
             blanks = F.lit(0).cast("bigint")
         aggs += [nulls.alias(f"n{i}"), nans.alias(f"a{i}"), blanks.alias(f"b{i}")]
@@ -66,37 +67,31 @@ def rule_predicates(df: DataFrame) -> dict[str, Column]:
 
 
 def cleaning_rule_report(df: DataFrame) -> DataFrame:
-    """Rows kept and removed by each cleaning rule applied alone.
-
-    The eight row rules are counted in one aggregate pass. The distinct-row
-    rule needs its own aggregation: rows are grouped by their whole value
-    (map-side combined, so repeats never cross the network twice) and the
-    groups counted.
+    """Rows kept and removed by each cleaning rule applied alone, in one pass.
+
+    Rows are grouped by their whole value (partial aggregation first, so
+    repeats collapse before the shuffle and a hot taxi or trip number cannot
+    skew it). Every row rule is a function of the row, so it holds for all
+    copies in a group or for none: the rows it keeps are the sum of the group
+    sizes where it holds. The distinct-row rule keeps one row per group. One
+    scan and one shuffle serve all nine rules.
     """
     preds = rule_predicates(df)
-    aggs = [F.count(F.lit(1)).alias("total")]
-    aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(f"k{i}") for i, p in enumerate(preds.values())]
-    wide = df.agg(*aggs)
-    pieces = ", ".join(f"{_sql_str(name)}, {i}, k{i}" for i, name in enumerate(preds))
-    row_rules = wide.selectExpr(
-        f"stack({len(preds)}, {pieces}) AS (rule, position, kept)", "total"
-    )
-    distinct = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.count(F.lit(1)).alias("kept"), F.sum("copies").alias("total"))
-        .select(
-            F.lit("drop_duplicate_rows").alias("rule"),
-            F.lit(len(preds)).alias("position"),
-            "kept",
-            F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
-        )
-    )
-    report = row_rules.unionByName(distinct)
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies")
+    aggs = [F.sum(copies).alias("total"), F.count(F.lit(1)).alias(f"k{len(preds)}")]
+    aggs += [
+        F.sum(F.when(F.coalesce(p, F.lit(False)), copies).otherwise(F.lit(0))).alias(f"k{i}")
+        for i, p in enumerate(preds.values())
+    ]
+    wide = groups.agg(*aggs)
+    names = list(preds) + ["drop_duplicate_rows"]
+    pieces = ", ".join(f"{_sql_str(name)}, {i}, k{i}" for i, name in enumerate(names))
+    report = wide.selectExpr(f"stack({len(names)}, {pieces}) AS (rule, position, kept)", "total")
     return report.select(
         "rule",
-        F.col("kept").cast("bigint").alias("kept"),
-        (F.col("total") - F.col("kept")).cast("bigint").alias("removed"),
+        F.coalesce(F.col("kept"), F.lit(0)).cast("bigint").alias("kept"),
+        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("kept"), F.lit(0))).cast("bigint").alias("removed"),
         "position",
     ).orderBy("position").drop("position")
 
