@@ -200,12 +200,22 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
         .where(F.col("text") != "")
     )
     joined = join_lookup(data, headers, "file_name", "left")
-    fields = F.split("text", ",", -1)
+    # Staged projections: split each line once, unquote each cell once, then
+    # type the cells. Catalyst keeps a non-trivial expression that is used
+    # several times in its own projection, so each stage stays small enough
+    # for whole-stage code generation.
+    split = joined.select("file_name", "line_no", "header_ok", F.split("text", ",", -1).alias("_fields"))
+    cells = split.select(
+        "file_name",
+        "line_no",
+        "header_ok",
+        F.size("_fields").alias("_width"),
+        *[unquote(F.get(F.col("_fields"), i)).alias(f"_c{i}") for i in range(len(names))],
+    )
     typed = {}
     checks = []
     for i, field in enumerate(schema.fields):
-        raw = unquote(F.get(fields, i))
-        value, ok = _cell(raw, field.dataType)
+        value, ok = _cell(F.col(f"_c{i}"), field.dataType)
         typed[field.name] = value.cast(field.dataType)
         if field.name in type_checked:
             checks.append(ok)
@@ -214,13 +224,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
         type_ok = type_ok & ok
     reason = (
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("header"))
-        .when(F.size(fields) != len(names), F.lit("width"))
+        .when(F.col("_width") != len(names), F.lit("width"))
         .when(~type_ok, F.lit("type"))
     )
-    parsed = joined.select(
+    parsed = cells.select(
         "file_name", "line_no", reason.alias("reason"), *[typed[n].alias(n) for n in names]
     )
-    rows = parsed.where(F.col("reason").isNull() | (F.col("reason") == "type")).select(*names)
-    accepted = parsed.where(F.col("reason").isNull()).select(*names)
+    # Readable lines are chosen on the cheap header and width tests before
+    # any cell is typed, so the typing is not repeated inside a filter.
+    readable = cells.where(F.coalesce(F.col("header_ok"), F.lit(False)) & (F.col("_width") == len(names)))
+    rows = readable.select(*[typed[n].alias(n) for n in names])
+    accepted = readable.where(type_ok).select(*[typed[n].alias(n) for n in names])
     rejected = headers.where(~F.col("header_ok")).select("file_name")
     return ParsedLines(lines=parsed, rows=rows, accepted=accepted, rejected_files=rejected)
