@@ -32,6 +32,8 @@ FITTED = {
     "score_pending_trips",
     "stream_score_pending_trips",
     "standard_fit_stats",
+    "scale_standard",
+    "holdout_error_by_segment",
 }
 
 

@@ -314,3 +314,29 @@ def raw_to_tuned_gbt(spark: SparkSession, folder: str) -> DataFrame:
         [(s["n_train"] + s["n_test"], s["n_test"], s["rmse"], s["mae"], s["r2"])],
         "n_rows bigint, n_test bigint, rmse double, mae double, r2 double",
     )
+
+
+def holdout_error_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the least-squares model per pickup weekday and hour.
+
+    Shows where duration predictions fail: for each (day_of_week, pickup_hour)
+    the held-out row count, RMSE, MAE and mean error (prediction minus label;
+    positive when trips are predicted too long). The weekday rides along in
+    the prepared rows, so scoring and grouping need no join; one grouped
+    aggregate with at most 168 groups.
+    """
+    from dataclasses import replace
+
+    wf = replace(W.LINEAR, extra_columns=("day_of_week",))
+    result = W.fit(_filtered(spark, folder), wf, persist=False)
+    scored = result.held_out()
+    err = F.col(S.PREDICTION) - F.col(S.LABEL)
+    return scored.groupBy(
+        F.col("day_of_week").cast("int").alias("day_of_week"),
+        F.col("pickup_hour").cast("int").alias("pickup_hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("mean_error"),
+    )

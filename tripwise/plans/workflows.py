@@ -205,7 +205,7 @@ def prepare(df: DataFrame, wf: Workflow) -> DataFrame:
     rows = df
     for rule in wf.cleaning:
         rows = rule(rows)
-    rows = with_features(rows, wf.features, wf.time_column)
+    rows = with_features(rows, (*wf.features, *wf.extra_columns), wf.time_column)
     rows = rows.select(
         wf.key,
         F.col(wf.label).cast("double").alias(S.LABEL),
