@@ -156,7 +156,7 @@ class Workflow:
     folds: int = 3
     seed: int = 42
     test_percent: int = 20
-    parallelism: int = 4
+    parallelism: int = 8
     extra_columns: tuple[str, ...] = field(default=())
 
     @property
@@ -328,8 +328,9 @@ def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float
     For each fold and depth one ensemble with the largest tree count is fitted
     on the other folds (the scaler too) and scored on the held fold for every
     tree count by its prefixes: ``folds x depths`` fits instead of ``folds x
-    depths x counts``, with the same results. Fits run ``parallelism`` at a
-    time so the cluster stays busy while each tree level's job is small.
+    depths x counts``, with the same results. Up to ``parallelism`` fits run
+    at once (all six of the default grid) so the cluster stays busy while each
+    tree level's job is small.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -344,7 +345,7 @@ def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float
         return fold, depth, prefix_rmse(model, train.where(F.col("fold") == fold), counts)
 
     tasks = [(fold, depth) for fold in range(wf.folds) for depth in depths]
-    with ThreadPoolExecutor(max_workers=max(1, wf.parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), wf.parallelism))) as pool:
         results = list(pool.map(run, tasks))
     points = []
     for depth in depths:
