@@ -86,8 +86,15 @@ def gbt_regression(
     step_size: float = 0.1,
     max_bins: int = 32,
     seed: int = 42,
+    cache_node_ids: bool = False,
 ) -> GBTRegressor:
-    """Gradient-boosted regression trees under squared error."""
+    """Gradient-boosted regression trees under squared error.
+
+    ``cache_node_ids`` keeps each row's tree node in a cached column instead
+    of walking the tree from the root at every level; on large inputs with
+    deep trees it saves work per level (with the checkpoint folder cutting the
+    lineage every 10 trees), on small ones it only adds overhead.
+    """
     return GBTRegressor(
         featuresCol=features_col,
         labelCol=LABEL,
@@ -100,6 +107,8 @@ def gbt_regression(
         lossType="squared",
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
+        cacheNodeIds=cache_node_ids,
+        checkpointInterval=10,
     )
 
 

@@ -157,6 +157,7 @@ class Workflow:
     seed: int = 42
     test_percent: int = 20
     parallelism: int = 8
+    cache_node_ids: bool = False
     extra_columns: tuple[str, ...] = field(default=())
 
     @property
@@ -238,7 +239,9 @@ def build_pipeline(wf: Workflow) -> tuple[Pipeline, object]:
     if wf.estimator == "linear":
         reg = S.linear_regression(features_col)
     elif wf.estimator == "gbt":
-        reg = S.gbt_regression(features_col, wf.max_iter, wf.max_depth, wf.step_size, seed=wf.seed)
+        reg = S.gbt_regression(
+            features_col, wf.max_iter, wf.max_depth, wf.step_size, seed=wf.seed, cache_node_ids=wf.cache_node_ids
+        )
     else:
         raise ValueError(f"unknown estimator {wf.estimator!r}")
     stages.append(reg)
