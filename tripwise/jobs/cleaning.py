@@ -133,3 +133,15 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "quarantine_invalid_trips")
     P.route_by_reason(P.tag_gbt_failures(_raw(spark, folder)), out)
     return spark.read.parquet(out).select("trip_id", "reason")
+
+
+def latest_pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of each pending trip request.
+
+    Requests are retried with a later received_at and sometimes repeated
+    exactly; keeping one row per request_id, the last received, means each
+    request is scored once with its newest details.
+    """
+    from tripwise.sources.tables import PENDING_TRIPS
+
+    return C.latest_per_key(read_table(spark, folder, PENDING_TRIPS), "request_id", "received_at")

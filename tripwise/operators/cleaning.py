@@ -201,3 +201,16 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = Non
     if order_by is None:
         return df.limit(n)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
+def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key: the row with the largest ``order`` value.
+
+    Ties on ``order`` go to the largest remaining columns, so the choice does
+    not depend on the layout; exact repeats collapse. Written as a max over a
+    struct, which Spark aggregates partially before the shuffle: a key that
+    holds a third of all rows sends one partial row per task, not its rows.
+    """
+    others = [c for c in df.columns if c not in (key, order)]
+    latest = df.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_latest"))
+    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order, *others]]).select(*df.columns)
