@@ -113,17 +113,13 @@ def scale_standard(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(rows).select("id", S.as_array(S.SCALED).alias("scaled"))
 
 
-def _stats_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def min_max_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted minimum and maximum of each tuned-model feature, one row per feature."""
     rows = S.assemble_features(_model_rows(spark, folder, W.TUNED_GBT, W.TUNED_GBT_FEATURES), W.TUNED_GBT_FEATURES)
     model = S.min_max_scaler(S.FEATURES, S.SCALED).fit(rows)
     lo, hi = model.originalMin.toArray(), model.originalMax.toArray()
     out = [(f, i + 1, float(lo[i]), float(hi[i])) for i, f in enumerate(W.TUNED_GBT_FEATURES)]
-    return _stats_frame(spark, out, "feature string, position int, min double, max double")
+    return spark.createDataFrame(out, "feature string, position int, min double, max double")
 
 
 def standard_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,4 +129,4 @@ def standard_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
     model = S.standard_scaler(S.FEATURES, S.SCALED).fit(rows)
     std = model.std.toArray()
     out = [(f, i + 1, float(std[i])) for i, f in enumerate(features)]
-    return _stats_frame(spark, out, "feature string, position int, std double")
+    return spark.createDataFrame(out, "feature string, position int, std double")
