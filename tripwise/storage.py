@@ -8,6 +8,7 @@ a new, uniquely named sub-folder; nothing existing is ever overwritten.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,22 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir``, or from the checkpoint folder set on
-    the Spark context. Raises when neither is set: a machine-local temporary
-    folder would not be visible to the other nodes of a cluster.
+    the Spark context. When neither is set, a session running in local mode
+    (one machine, so any folder is shared) gets a new temporary folder as its
+    checkpoint folder; any other session raises, since a machine-local folder
+    would not be visible to the other nodes of a cluster.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage; "
-            "jobs keep their outputs, models and stream checkpoints there"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "jobs keep their outputs, models and stream checkpoints there"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripwise-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
