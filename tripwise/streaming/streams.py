@@ -78,8 +78,18 @@ def start_export_stream(
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of the whole row; null equals null and NaN equals NaN."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """SHA-256 of the whole row; null equals null, NaN equals NaN, -0.0 equals 0.0.
+
+    Floating zeros are normalised first so that rows equal as values share a
+    digest, as they share a group in a batch ``distinct``.
+    """
+    fields = []
+    for field in df.schema.fields:
+        col = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            col = F.when(col == 0, F.lit(0.0).cast(field.dataType)).otherwise(col)
+        fields.append(col.alias(field.name))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def start_dedupe_stream(
