@@ -16,7 +16,9 @@
   requests; the file sink's log makes the output exactly-once.
 
 All three read a Parquet file source (a folder or a pattern) with a declared
-schema and an optional ``maxFilesPerTrigger`` to bound batch sizes.
+schema and ``maxFilesPerTrigger`` bounding each micro-batch (1,000 files by
+default), so that catching up on a large backlog runs as a series of bounded
+batches rather than one batch holding everything.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ from tripwise.plans.scoring import score_requests
 from tripwise.sources.csv_files import ROUND_TRIP_OPTIONS
 from tripwise.storage import path_exists
 
+# Files per micro-batch when catching up on a backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _source(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None
@@ -53,7 +58,7 @@ def start_export_stream(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the continuous export of raw records to CSV under ``output``.
@@ -98,7 +103,7 @@ def start_dedupe_stream(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the continuous removal of repeated rows into Parquet under ``output``."""
@@ -121,7 +126,7 @@ def start_scoring_stream(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start continuous scoring of trip requests into Parquet under ``output``."""
