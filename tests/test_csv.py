@@ -93,6 +93,13 @@ def test_declared_read_rejects_reordered_header(spark):
     write_file(other, "b.csv", "x,k\na,1\n")
     with pytest.raises(Exception):
         csv_files.read_csv(spark, other, schema).collect()
+    with pytest.raises(Exception):
+        csv_files.read_csv(spark, other, schema, trim_spaces=True).collect()
+    padded = new_dir()
+    write_file(padded, "c.csv", "k, x\n2, b\n")
+    with pytest.raises(Exception):
+        csv_files.read_csv(spark, padded, schema).collect()
+    assert [tuple(r) for r in csv_files.read_csv(spark, padded, schema, trim_spaces=True).collect()] == [(2, "b")]
 
 
 RAW_HEADER = ",".join(RAW_COLUMNS)

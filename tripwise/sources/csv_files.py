@@ -56,16 +56,22 @@ def read_csv(
     paths: str | Sequence[str],
     schema: T.StructType,
     check_header: bool = True,
+    trim_spaces: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header and a declared schema (no inference pass).
 
     With ``check_header`` the header of every file is compared with the
-    schema, ignoring outer spaces around names, so a file with reordered
-    columns raises instead of being read by position.
+    schema, so a file with reordered columns raises instead of being read by
+    position. ``trim_spaces`` drops spaces around every field, header names
+    included: files whose headers are padded (``k, f, t``) then pass the
+    check, at the price of trimming text values too.
     """
     if not isinstance(paths, str):
         paths = list(paths)
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
+    options = dict(READ_OPTIONS)
+    if trim_spaces:
+        options.update(ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
+    reader = spark.read.schema(schema).options(**options)
     if check_header:
         reader = reader.option("enforceSchema", "false")
     return reader.csv(paths)
