@@ -9,7 +9,7 @@ slots), the scaler, the regressor and an optional tuning grid. The runner
 3. drops rows with a null or NaN label or feature,
 4. flags held-out rows and folds by an MD5 hash of the row key,
 5. fits every fitted step (scaler included) on training rows only,
-6. scores all rows and reports counts and hold-out error in one pass.
+6. scores the held-out rows and reports counts and hold-out error.
 
 The prepared table is narrow (key, label, features, flags) and is persisted
 for the duration of the fit, since tree training and cross-validation scan
@@ -267,14 +267,15 @@ class FitResult:
         return self.model.transform(self.prepared.where(F.col("is_test")))
 
     def summary(self) -> DataFrame:
-        """One row: n_train, n_test, rmse, mae, r2 (error over held-out rows)."""
-        scored = self.scored()
-        test = F.col("is_test")
-        return scored.agg(
-            F.count_if(~test).alias("n_train"),
-            *error_aggregates(S.LABEL, S.PREDICTION, where=test),
-        ).select(
-            "n_train",
+        """One row: n_train, n_test, rmse, mae, r2 (error over held-out rows).
+
+        Only held-out rows are scored; the training rows are just counted, so
+        the model is not run over the 80% of rows whose predictions no report
+        uses.
+        """
+        n_train = self.prepared.where(~F.col("is_test")).count()
+        return self.held_out().agg(*error_aggregates(S.LABEL, S.PREDICTION)).select(
+            F.lit(n_train).cast("bigint").alias("n_train"),
             F.col("n_test").cast("bigint").alias("n_test"),
             "rmse",
             "mae",
