@@ -198,3 +198,40 @@ def test_export_round_trip_keeps_texts(spark, odd):
     got = back.drop("id")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def write_line_table(lines_df, folder: str) -> None:
+    """Write each file of a line table back out as a text file under ``folder``."""
+    by_file: dict[str, list[tuple[int, str]]] = {}
+    for r in lines_df.collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+
+
+def test_files_land_as_the_same_line_table(spark, sf001):
+    table = read_table(spark, sf001, "trip_csv_lines")
+    root = new_dir()
+    write_line_table(table, root)
+    landed = csv_lines.read_lines(spark, os.path.join(root, "*", "*.csv"), root)
+    expected = table.select("file_name", "line_no", csv_lines.strip_cr("line").alias("line"))
+    assert landed.count() == expected.count()
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+
+
+def test_line_numbers_across_splits(spark):
+    root = new_dir()
+    # Made-up file, large enough to be read in several splits.
+    lines = [f"{i},{'x' * 50}" for i in range(1, 20001)]
+    write_file(root, "big.csv", "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert spark.read.text(os.path.join(root, "big.csv")).rdd.getNumPartitions() > 1
+        landed = csv_lines.read_lines(spark, os.path.join(root, "big.csv"), root)
+        bad = landed.where(F.split("line", ",")[0].cast("int") != F.col("line_no")).count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert bad == 0 and landed.count() == 20000

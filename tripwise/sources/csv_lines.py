@@ -1,5 +1,7 @@
 """Raw CSV files landed as a line table: one row per line of each file.
 
+Files on storage become such a table with :func:`read_lines`.
+
 A landing table ``(file_name, line_no, line)`` holds CSV files line by line,
 line 1 being each file's header. Parsing it with column functions keeps the
 whole job inside Spark: lines are split, unquoted and typed where they lie,
@@ -26,7 +28,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +40,45 @@ INTEGER_PATTERN = r"^-?\d+$"
 DECIMAL_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)$"
 
 
+def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:
+    """Land text files as a line table: file_name, line_no (from 1), line.
+
+    ``file_name`` is the path relative to ``root``. Spark reads each file in
+    splits, in parallel; a line's number is the count of lines in the earlier
+    splits of its file plus its place in its own split. Each split is counted
+    once (one small row per split), the counts become per-file offsets, and
+    the offsets are joined back to the lines, broadcast while the number of
+    splits is bounded; no line is sorted or moved to another task. Line
+    breaks are ``\n``, ``\r\n`` or ``\r``, and are not part of ``line``.
+    """
+    if not isinstance(paths, str):
+        paths = list(paths)
+    raw = (
+        spark.read.text(paths)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    splits = raw.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    prefix = re.escape(root.rstrip("/")) + "/"
+    lines = join_lookup(raw, offsets, ["_path", "_block"], "inner")
+    return lines.select(
+        F.regexp_extract("_path", f"{prefix}(.*)$", 1).alias("file_name"),
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
+    )
+
+
 def strip_cr(c: Column | str) -> Column:
     """The line without one trailing carriage return."""
     col = F.col(c) if isinstance(c, str) else c
