@@ -50,6 +50,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
     the offsets are joined back to the lines, broadcast while the number of
     splits is bounded; no line is sorted or moved to another task. Line
     breaks are ``\n``, ``\r\n`` or ``\r``, and are not part of ``line``.
+
+    The files are scanned twice (counting, then numbering) rather than
+    cached: a file scan splits and orders its rows the same way every time,
+    so each row gets the same position in both scans.
     """
     if not isinstance(paths, str):
         paths = list(paths)
@@ -61,15 +65,15 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
             F.monotonically_increasing_id().alias("_pos"),
             F.col("value").alias("line"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One short row per split, cached: it is counted, then broadcast.
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     prefix = re.escape(root.rstrip("/")) + "/"
     lines = join_lookup(raw, offsets, ["_path", "_block"], "inner")
     return lines.select(
@@ -233,8 +237,11 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
             if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.DoubleType, T.FloatType))
         ]
     expected = F.array(*[F.lit(n) for n in names])
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", (trimmed_names(strip_cr("line")) == expected).alias("header_ok")
+    # One short row per file, cached: it is counted, broadcast and reported.
+    headers = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", (trimmed_names(strip_cr("line")) == expected).alias("header_ok"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     data = (
         lines.where(F.col("line_no") > 1)
