@@ -8,6 +8,7 @@ are computed, collected as one small row set and returned as a table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -276,18 +277,27 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out error of the four duration models side by side."""
+    """Hold-out error of the four duration models side by side.
+
+    The four fits are independent, so they run concurrently: while one
+    model's small per-level jobs run, the others use the free task slots.
+    """
     filtered = _filtered(spark, folder)
     raw = raw_model_rows(read_table(spark, folder, TRIP_RECORDS))
-    out = []
-    for name, df, wf in (
+    runs = (
         ("linear", filtered, W.LINEAR),
         ("tuned_gbt", filtered, W.TUNED_GBT),
         ("raw_gbt", raw, W.RAW_GBT),
         ("baseline_gbt", filtered, W.BASELINE_GBT),
-    ):
+    )
+
+    def run(item):
+        name, df, wf = item
         _, s = _fit_and_summarise(df, wf)
-        out.append((name, s["n_test"], s["rmse"], s["mae"], s["r2"]))
+        return (name, s["n_test"], s["rmse"], s["mae"], s["r2"])
+
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        out = list(pool.map(run, runs))
     return spark.createDataFrame(out, "model string, n_test bigint, rmse double, mae double, r2 double")
 
 
