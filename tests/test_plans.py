@@ -77,3 +77,31 @@ def test_keyed_split_ignores_layout(spark, sf001):
     n = a.count()
     share = a.where("is_test").count() / n
     assert abs(share - 0.2) < 3 * (0.16 / n) ** 0.5 + 0.005
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    # Made-up requests: one request id holds a third of all rows.
+    rows = [(7, i, float(i)) for i in range(3000)] + [(k, k, 1.0) for k in range(8, 6008)]
+    df = spark.createDataFrame(rows, "request_id bigint, received_at bigint, x double").repartition(8)
+    from tripwise.operators.cleaning import latest_per_key
+
+    latest = latest_per_key(df, "request_id", "received_at")
+    text = plan(latest)
+    exchange = text.index("Exchange")
+    assert "Aggregate" in text[exchange:]  # a partial aggregate feeds the exchange
+    got = {r["request_id"]: (r["received_at"], r["x"]) for r in latest.collect()}
+    assert len(got) == 6001 and got[7] == (2999, 2999.0)
+
+
+def test_hot_file_header_check(spark):
+    from tripwise.sources import csv_lines
+
+    # Made-up line table: one file holds a third of all lines.
+    lines = [("big.csv", 1, "a,b")] + [("big.csv", i, "1,2") for i in range(2, 3001)]
+    lines += [(f"f{k}.csv", i, "a,b" if i == 1 else "3,4") for k in range(600) for i in range(1, 11)]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string").repartition(8)
+    out = csv_lines.classify_headers(df, [], ("t", ("a", "b")))
+    got = {r["file_name"]: (r["header_status"], r["data_lines"]) for r in out.collect()}
+    assert got["big.csv"] == ("exact", 2999) and len(got) == 601
+    text = plan(out)
+    assert text.count("HashAggregate") >= 2

@@ -142,21 +142,37 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_status(header: Column, layout: Sequence[str]) -> Column:
-    """'exact', 'padded', 'reordered' or 'other' for a header against a layout."""
+# Header verdicts, best first, with the codes they are aggregated as.
+HEADER_STATUSES = ("exact", "padded", "reordered", "other")
+
+
+def header_status_code(header: Column, layout: Sequence[str]) -> Column:
+    """0 'exact', 1 'padded', 2 'reordered' or 3 'other' for a header against a layout."""
     names = trimmed_names(header)
     expected = F.array(*[F.lit(n) for n in layout])
     return (
-        F.when(header == ",".join(layout), F.lit("exact"))
-        .when(names == expected, F.lit("padded"))
+        F.when(header == ",".join(layout), F.lit(0))
+        .when(names == expected, F.lit(1))
         .when(
             (F.size(names) == len(layout)) & (F.array_sort(names) == F.array_sort(expected)),
-            F.lit("reordered"),
+            F.lit(2),
         )
-        .otherwise(F.lit("other"))
+        .otherwise(F.lit(3))
     )
 
 
+def header_status(header: Column, layout: Sequence[str]) -> Column:
+    """'exact', 'padded', 'reordered' or 'other' for a header against a layout."""
+    return status_name(header_status_code(header, layout))
+
+
+def status_name(code: Column) -> Column:
+    out = F.lit("other")
+    for i, name in reversed(list(enumerate(HEADER_STATUSES))):
+        out = F.when(code == i, F.lit(name)).otherwise(out)
+    return out
+
+
 def classify_headers(
     lines: DataFrame,
     layouts: Sequence[tuple[str, str, Sequence[str]]],
@@ -166,25 +182,28 @@ def classify_headers(
 
     ``layouts`` lists ``(file-name prefix, layout name, columns)``; a file
     matching no prefix gets the ``default`` ``(layout name, columns)``.
-    ``data_lines`` counts non-blank lines after the header. A single grouped
-    aggregation: each task folds its lines into one partial row per file
-    before the shuffle, so a huge file costs no more network than a small one.
+    ``data_lines`` counts non-blank lines after the header.
+
+    The verdict is computed on the header line itself, as a small integer,
+    so the per-file aggregation only carries fixed-width values: Spark plans
+    it as a hash aggregate, partial before the shuffle and final after, and a
+    file holding a third of all lines costs one partial row per task.
     """
     text = strip_cr("line")
+    code = header_status_code(text, default[1])
+    for prefix, _, columns in reversed(list(layouts)):
+        code = F.when(F.col("file_name").startswith(prefix), header_status_code(text, columns)).otherwise(code)
     per_file = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 1, text)).alias("header"),
+        F.max(F.when(F.col("line_no") == 1, code)).alias("_code"),
         F.count_if((F.col("line_no") > 1) & (text != "")).alias("data_lines"),
     )
     layout = F.lit(default[0])
-    status = header_status(F.col("header"), default[1])
-    for prefix, name, columns in reversed(list(layouts)):
-        match = F.col("file_name").startswith(prefix)
-        layout = F.when(match, F.lit(name)).otherwise(layout)
-        status = F.when(match, header_status(F.col("header"), columns)).otherwise(status)
+    for prefix, name, _ in reversed(list(layouts)):
+        layout = F.when(F.col("file_name").startswith(prefix), F.lit(name)).otherwise(layout)
     return per_file.select(
         "file_name",
         layout.alias("layout"),
-        F.coalesce(status, F.lit("other")).alias("header_status"),
+        status_name(F.coalesce(F.col("_code"), F.lit(3))).alias("header_status"),
         F.col("data_lines").cast("bigint").alias("data_lines"),
     )
 
