@@ -33,6 +33,7 @@ from tripwise.models import stages as S
 from tripwise.models.metrics import error_aggregates
 from tripwise.operators import cleaning as C
 from tripwise.operators.splitting import fold_of, is_test
+from tripwise.storage import shared_folder
 
 # Features of the least-squares model, in vector order; Sunday is the base
 # day, so only six weekday indicators enter next to the intercept.
@@ -159,6 +160,7 @@ class Workflow:
     test_percent: int = 20
     parallelism: int = 8
     cache_node_ids: bool = False
+    checkpoint: bool = False
     extra_columns: tuple[str, ...] = field(default=())
 
     @property
@@ -195,6 +197,7 @@ RAW_GBT = Workflow(
     features=RAW_GBT_FEATURES,
     estimator="gbt",
     key="trip_id",
+    checkpoint=True,
 )
 
 
@@ -358,29 +361,44 @@ def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float
     return points
 
 
-# Rows per training partition below which a small input is not spread further.
+# Rows per training partition a small input is spread or gathered to.
 ROWS_PER_TRAINING_PARTITION = 20_000
 
 
-def _materialise(prepared: DataFrame) -> DataFrame:
-    """Persist the prepared rows, computing them once.
+def _materialise(prepared: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """Persist the prepared rows, computing them once, in sensibly sized partitions.
 
-    Tree training runs one job per tree level, each over every partition. A
-    small input read as a single file, or coalesced by adaptive execution,
-    would train on one core, so it is spread over up to the cluster's task
-    slots (about 20,000 rows each). A large input already has more partitions
-    than slots and is left alone: no extra shuffle.
+    Tree training runs one job per tree level over every partition, so the
+    partition count matters. A small input read as a single file would train
+    on one core: it is spread over up to the task slots. A small table coming
+    out of a shuffle keeps the shuffle's partition count (200 by default),
+    most of them nearly empty: it is gathered, without a shuffle, into
+    partitions of about 20,000 rows. A large input has more partitions than
+    slots and fewer than its row count calls for, and is left alone.
+
+    With ``checkpoint`` the rows are first written to the session's shared
+    checkpoint folder, cutting the lineage: a lost executor's cached blocks
+    are then re-read from those files instead of recomputed through the
+    cleaning and de-duplication shuffles.
     """
+    if checkpoint:
+        shared_folder(prepared.sparkSession)
+        prepared = prepared.checkpoint(eager=True)
     cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     rows = cached.count()
     slots = prepared.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(slots, rows // ROWS_PER_TRAINING_PARTITION))
-    if cached.rdd.getNumPartitions() >= target:
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    parts = cached.rdd.getNumPartitions()
+    if parts < min(slots, wanted):
+        resized = cached.repartition(min(slots, wanted))
+    elif parts > 4 * wanted:
+        resized = cached.coalesce(wanted)
+    else:
         return cached
-    spread = cached.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-    spread.count()
+    resized = resized.persist(StorageLevel.MEMORY_AND_DISK)
+    resized.count()
     cached.unpersist()
-    return spread
+    return resized
 
 
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
@@ -391,7 +409,7 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     """
     prepared = prepare(df, wf)
     if persist:
-        prepared = _materialise(prepared)
+        prepared = _materialise(prepared, wf.checkpoint)
     train = prepared.where(~F.col("is_test"))
     if wf.tuned:
         points = cross_validate(train, wf)
