@@ -132,3 +132,21 @@ def test_scoring_nulls_incomplete_requests(spark, odd):
         assert scored.where(F.isnan("prediction")).count() == 0
     finally:
         result.release()
+
+
+def test_training_partitions_are_sized(spark):
+    from tripwise.plans.workflows import _materialise
+
+    many = spark.range(0, 30_000, numPartitions=1).repartition(200)
+    gathered = _materialise(many)
+    try:
+        assert gathered.rdd.getNumPartitions() == 2 and gathered.count() == 30_000
+    finally:
+        gathered.unpersist()
+    one = spark.range(0, 60_000, numPartitions=1)
+    spread = _materialise(one)
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        assert spread.rdd.getNumPartitions() == min(slots, 3) and spread.count() == 60_000
+    finally:
+        spread.unpersist()
