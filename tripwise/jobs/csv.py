@@ -110,3 +110,21 @@ def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records exported to the filtered layout as CSV, as read back."""
     path = f"{new_run_folder(spark, 'clean_export')}/export"
     return export_trips(read_table(spark, folder, TRIP_RECORDS), path)
+
+
+def csv_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ingestion with quarantine of the raw CSV files under ``root/raw/``.
+
+    The files are landed as a numbered line table and parsed like
+    :func:`csv_ingest_quarantine`; accepted and quarantined lines are written
+    in one pass to a new run folder. Returns file_name (relative to
+    ``root``), line_no and reason for every non-blank data line.
+    """
+    lines = csv_lines.read_lines(spark, f"{root.rstrip('/')}/raw/*", root)
+    parsed = csv_lines.parse_lines(lines, RAW_SCHEMA, RAW_TYPE_CHECKED)
+    out = new_run_folder(spark, "csv_file_quarantine")
+    routed = parsed.lines.withColumn(
+        "route", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    )
+    routed.write.partitionBy("route").mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("file_name", "line_no", "reason")
