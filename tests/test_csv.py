@@ -235,3 +235,13 @@ def test_line_numbers_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert bad == 0 and landed.count() == 20000
+
+
+def test_file_quarantine_equals_line_table_quarantine(spark, sf01):
+    from tests.compare import assert_same_rows
+    from tripwise.jobs import reference_sql
+
+    root = new_dir()
+    write_line_table(read_table(spark, sf01, "trip_csv_lines"), root)
+    out = csv_jobs.csv_file_quarantine(spark, root)
+    assert_same_rows(out, reference_sql("csv_ingest_quarantine"), sf01)
