@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import near_dup, repeats
+from tripwise.llm import chat, near_dup, packing, repeats, sharding
 from tripwise.sources.tables import read_table
 
 
@@ -24,3 +29,39 @@ def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
         F.col("_n_removed").alias("n_removed"),
         F.sha2(words.cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokenise all documents and pack them into sequences of 2,048 ids, to train without padding."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, tables, "documents"), path, capacity=2048, end_id=0)
+
+
+def byte_balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Divide the documents into eight shards of near equal bytes, so that loaders finish together."""
+    placed = sharding.shard_documents(read_table(spark, tables, "documents"), shards=8)
+    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training on the assistant's texts; digest what the output says when read back."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                text = row["formatted"]
+                turns = chat.read_marked_turns(text)
+                learnt = "".join(
+                    chat.unescape(text[s["text_start"] : s["text_end"]]) for s in row["spans"] if s["role"] == "assistant"
+                )
+                said = "".join(f"{role}\n{text}\n" for role, text in turns)
+                rows.append((row["conv_id"], len(turns), sha(said), len(learnt), sha(learnt), len(text)))
+            columns = zip(*rows) if rows else [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return chat.format_conversations(turns).mapInArrow(digests, schema)
