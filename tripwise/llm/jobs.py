@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, near_dup, packing, repeats, sharding
+from tripwise.llm import chat, near_dup, near_vectors, packing, repeats, sharding, top_k
 from tripwise.sources.tables import read_table
 
 
@@ -65,3 +65,13 @@ def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return chat.format_conversations(turns).mapInArrow(digests, schema)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others, to inspect what the corpus repeats."""
+    return top_k.top_k(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.95 or more, to keep one of each group."""
+    return near_vectors.near_vectors(read_table(spark, tables, "embeddings"), threshold=0.95)
