@@ -7,10 +7,10 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, near_dup, near_vectors, packing, repeats, sharding, top_k
+from tripwise.llm import chat, near_dup, near_vectors, packing, quality, repeats, sharding, top_k, toxicity
 from tripwise.sources.tables import read_table
 
 
@@ -75,3 +75,33 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Group embeddings with a cosine of 0.95 or more, to keep one of each group."""
     return near_vectors.near_vectors(read_table(spark, tables, "embeddings"), threshold=0.95)
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def _labels(spark: SparkSession, tables: str, label: str) -> DataFrame:
+    return read_table(spark, tables, "labels").where(~_held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the quality of every document with a model of the labelled ones, to filter the corpus."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "n_chars")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, _labels(spark, tables, "quality")), "score")
+    return scored.select(
+        "doc_id",
+        _held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Grade how toxic every document is with a model of the labelled ones, to filter the corpus."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _labels(spark, tables, "toxic")))
+    return scored.select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "severity", F.col("toxic").cast("int").alias("predicted")
+    )
