@@ -39,13 +39,18 @@ class SparseRows:
 Features = Callable[[pa.RecordBatch], SparseRows]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, features: Features, most_rows: int) -> tuple[SparseRows, np.ndarray]:
-    """Features and labels of at most ``most_rows`` labelled documents, picked by a hash of their id.
+def pick_labelled(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` labelled documents, picked by a hash of their id, with an int ``label``.
 
     ``labels`` has doc_id and label; null labels and ids without a document are
     skipped. The sample is the same for any layout of the tables.
     """
     picked = labels.where("label is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
+    return docs.join(F.broadcast(picked), "doc_id").withColumn("label", F.col("label").cast("int"))
+
+
+def sparse_rows(sample: DataFrame, features: Features) -> tuple[SparseRows, np.ndarray]:
+    """Bring the features and labels of a bounded sample to the driver."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,9 +66,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, features: Features, most
                     }
                 )
 
-    found = docs.join(F.broadcast(picked), "doc_id").withColumn("label", F.col("label").cast("int"))
-    schema = f"doc_id {dict(found.dtypes)['doc_id']}, label int, ids array<int>, values array<float>"
-    table = found.mapInArrow(extract, schema).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    schema = f"doc_id {dict(sample.dtypes)['doc_id']}, label int, ids array<int>, values array<float>"
+    table = sample.mapInArrow(extract, schema).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
     if not table.num_rows:
         return SparseRows(np.empty(0, np.int32), np.empty(0, np.float32), np.zeros(1, np.int64)), np.empty(0, np.int64)
     lists = table["ids"].combine_chunks()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
-from tripwise.llm.labelled import Adam, SparseRows, labelled_sample, sigmoid
+from tripwise.llm.labelled import Adam, SparseRows, pick_labelled, sigmoid, sparse_rows
 
 #: Buckets for hashed words; structure and metadata follow, one feature per statistic and bin.
 WORD_BUCKETS, BINS = 1 << 16, 16
@@ -135,7 +135,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS
     Without labels, every text scores one half.
     """
     texts = _with_length(docs).select("doc_id", F.col("_text").alias("text"), F.col("_n_chars").alias("n_chars"))
-    return FactorisationMachine.fit(*labelled_sample(texts, labels, quality_features, most_rows))
+    return FactorisationMachine.fit(*sparse_rows(pick_labelled(texts, labels, most_rows), quality_features))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "quality_score") -> DataFrame:

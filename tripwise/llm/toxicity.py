@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
-from tripwise.llm.labelled import Adam, SparseRows, labelled_sample, sigmoid
+from tripwise.llm.labelled import Adam, SparseRows, pick_labelled, sigmoid, sparse_rows
 
 #: Buckets for hashed words and word beginnings.
 BUCKETS = 1 << 20
@@ -28,13 +28,12 @@ SAMPLE_ROWS = 20_000
 LEAST_Z = 5.0
 
 
-def toxicity_features(block: pa.RecordBatch) -> SparseRows:
-    """The distinct words and word beginnings of each text, lower-cased."""
-    return _features(W.split_words(block.column("text"), lower=True), None)
-
-
 def _features(words: W.Words, known: np.ndarray | None) -> SparseRows:
-    """Distinct features per text, only those marked in ``known`` if given."""
+    """The distinct words and word beginnings of each text, only those marked in ``known`` if given.
+
+    Each text's values have unit length, so that one clear word in a short remark
+    weighs as much as many in a long rant.
+    """
     owner, packed = np.repeat(np.arange(len(words.counts)), words.counts), []
     for i, size in enumerate((None, *BEGINNINGS)):
         ids = (W.mix(words.hashes(size) + np.uint64(i)) % np.uint64(BUCKETS)).astype(np.int64)
@@ -42,7 +41,9 @@ def _features(words: W.Words, known: np.ndarray | None) -> SparseRows:
         packed.append(owner[some] << 20 | ids[some])
     packed = np.unique(np.concatenate(packed))
     offsets = np.searchsorted(packed, np.arange(len(words.counts) + 1) << 20)
-    return SparseRows((packed & (BUCKETS - 1)).astype(np.int32), np.ones(len(packed), dtype=np.float32), offsets)
+    counts = np.diff(offsets)
+    values = np.repeat(1 / np.sqrt(np.maximum(counts, 1)), counts)
+    return SparseRows((packed & (BUCKETS - 1)).astype(np.int32), values.astype(np.float32), offsets)
 
 
 @dataclass
@@ -58,15 +59,11 @@ class OrdinalRegression:
 
     @staticmethod
     def fit(rows: SparseRows, grades: np.ndarray, steps: int = 1500, shrink: float = 1e-3) -> OrdinalRegression:
-        """Maximise the likelihood of the grades (0, 1, 2 ...), over features that tell grade 0 from the others."""
+        """Maximise the likelihood of the grades (0, 1, 2 ...)."""
         top = int(grades.max(initial=1))
         weights = np.zeros(BUCKETS)
-        used = np.flatnonzero(_differs(rows, grades > 0))
-        place = np.full(BUCKETS, -1)
-        place[used] = np.arange(len(used))
-        keep = place[rows.ids] >= 0
-        kept = np.append(0, np.cumsum(keep))[rows.offsets]
-        rows = SparseRows(place[rows.ids[keep]], rows.values[keep], kept)
+        used, ids = np.unique(rows.ids, return_inverse=True)
+        rows = SparseRows(ids, rows.values, rows.offsets)
         own, first, gaps = np.zeros(len(used)), np.zeros(1), np.zeros(top - 1)
         each = np.repeat(np.arange(len(rows)), np.diff(rows.offsets))
         adam = Adam(0.05, own, first, gaps)
@@ -90,22 +87,32 @@ class OrdinalRegression:
         return OrdinalRegression(weights, first + np.append(0, np.cumsum(np.exp(gaps))))
 
 
-def _differs(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
-    """Features whose share among toxic texts is clearly above their share among the others."""
-    each = np.repeat(toxic, np.diff(rows.offsets))
-    hits = [np.bincount(rows.ids[each == side], minlength=BUCKETS) for side in (False, True)]
-    sizes = np.maximum([(~toxic).sum(), toxic.sum()], 1)
-    pooled = (hits[0] + hits[1]) / sizes.sum()
-    error = np.sqrt(np.maximum(pooled * (1 - pooled), 1e-12) * (1 / sizes[0] + 1 / sizes[1]))
-    return (hits[1] / sizes[1] - hits[0] / sizes[0] > LEAST_Z * error) & (hits[1] >= 5)
+def telling_features(sample: DataFrame) -> np.ndarray:
+    """Marks the features whose share among toxic texts is clearly above their share among the others."""
 
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in W.blocks(batch):
+                rows = _features(W.split_words(block.column("text"), lower=True), None)
+                toxic = np.repeat(block.column("label").to_numpy() > 0, np.diff(rows.offsets))
+                ids, at = np.unique(rows.ids, return_inverse=True)
+                bad = np.bincount(at, weights=toxic, minlength=len(ids)).astype(np.int64)
+                yield pa.record_batch({"id": ids.astype(np.int64), "bad": bad, "good": np.bincount(at, minlength=len(ids)) - bad})
+
+    n = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") > 0)).first()
+    good, bad = max(n[0], 1), max(n[1], 1)
+    pooled = (F.col("good") + F.col("bad")) / (good + bad)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / good + 1 / bad))
+    counted = sample.mapInArrow(hits, "id long, bad long, good long").groupBy("id").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    clear = counted.where((F.col("bad") >= 5) & (F.col("bad") / bad - F.col("good") / good > LEAST_Z * error))
+    known = np.zeros(BUCKETS, dtype=bool)
+    known[[r[0] for r in clear.select("id").collect()]] = True
+    return known
 
-def grade_by_extent(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
-    """Turn 0/1 labels into grades: 0 not toxic, 1 toxic, 2 toxic in more places than half of the toxic texts.
 
-    A place is a feature that sets toxic texts apart.
-    """
-    places = rows.sums(_differs(rows, toxic > 0)[rows.ids].astype(float))
+def grade_by_extent(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """Turn 0/1 labels into grades: 0 not toxic, 1 toxic, 2 toxic with more telling features than half of the toxic texts."""
+    places = np.diff(rows.offsets)
     usual = np.median(places[toxic > 0]) if (toxic > 0).any() else 0
     return np.where(toxic > 0, 1 + (places > usual), 0)
 
@@ -117,7 +124,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROW
     the toxic ones in two. Without labels, all texts score alike.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows, grades = labelled_sample(texts, labels, toxicity_features, most_rows)
+    sample = pick_labelled(texts, labels, most_rows)
+    known = telling_features(sample)
+    rows, grades = sparse_rows(sample, lambda block: _features(W.split_words(block.column("text"), lower=True), known))
     return OrdinalRegression.fit(rows, grade_by_extent(rows, grades) if grades.max(initial=0) <= 1 else grades)
 
 
