@@ -9,6 +9,7 @@ units of a block at once, and only unseen ones are encoded.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,10 @@ def _units(texts: pa.Array) -> W.Words:
     return W.Words(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, at))
 
 
-class Encoder:
-    """Encodes texts, remembering the ids of units seen before."""
+class UnitMemory:
+    """Encodes texts unit by unit, remembering the ids of units seen before."""
 
-    def __init__(self, path: str) -> None:
-        ranks = load_ranks(path)
-        self.bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-        for token, i in ranks.items():
-            self.token_bytes[i] = len(token)
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
@@ -73,12 +69,9 @@ class Encoder:
         self.begin, self.count = np.empty((2, 0), dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
-    def _encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of several units and their number per unit; units cut at a space are encoded in one go."""
-        joined = np.array(self.bpe.encode_ordinary(b"".join(pieces).decode()), dtype=np.uint32)
-        ends = np.cumsum(self.token_bytes[joined])
-        upto = np.searchsorted(ends, np.cumsum([len(p) for p in pieces]), "right")
-        return joined, np.diff(upto, prepend=0)
+    def encode_units(self, pieces: list[bytes], leading: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct units in a row, and their number per unit; the first ``leading`` ones begin a text."""
+        raise NotImplementedError
 
     def _learn(self, units: W.Words, hashes: np.ndarray) -> None:
         fresh, where = np.unique(hashes, return_index=True)
@@ -89,23 +82,19 @@ class Encoder:
         fresh, where, at = fresh[new], where[new], at[new]
         if not len(fresh):
             return
-        leading = np.isin(where, units.offsets)  # begins its text, so nothing may stand before it
+        leading = np.isin(where, units.offsets)
         order = np.concatenate((np.flatnonzero(leading), np.flatnonzero(~leading)))
         pieces = [units.data[units.starts[i] : units.ends[i]].tobytes() for i in where[order]]
-        alone = int(leading.sum())
-        parts = [self._encode_new([p]) for p in pieces[:alone]] + ([self._encode_new(pieces[alone:])] if pieces[alone:] else [])
-        counts = np.empty(len(fresh), dtype=np.int64)
-        counts[order] = np.concatenate([c for _, c in parts])
-        begin = np.empty(len(fresh), dtype=np.int64)
-        begin[order] = len(self.ids) + np.cumsum(counts[order]) - counts[order]
-        self.ids = np.concatenate([self.ids, *(i for i, _ in parts)])
+        ids, found = self.encode_units(pieces, int(leading.sum()))
+        counts, begin = np.empty((2, len(fresh)), dtype=np.int64)
+        counts[order], begin[order] = found, len(self.ids) + np.cumsum(found) - found
+        self.ids = np.concatenate((self.ids, ids))
         self.known = np.insert(self.known, at, fresh)
         self.begin = np.insert(self.begin, at, begin)
         self.count = np.insert(self.count, at, counts)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the offset of each text; a null text has none."""
-        units = _units(texts)
+    def encode(self, units: W.Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the offset of each text."""
         hashes = units.hashes()
         if len(self.known) > UNITS or len(self.ids) > IDS:
             self._forget()
@@ -114,3 +103,38 @@ class Encoder:
         counts = self.count[at]
         offsets = np.append(0, np.cumsum(counts))[units.offsets]
         return self.ids[W.runs(self.begin[at], counts)], offsets
+
+
+class Encoder(UnitMemory):
+    """Encodes texts with the vocabulary of a byte-level BPE file; a null text has no ids."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        ranks = load_ranks(path)
+        self.bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        for token, i in ranks.items():
+            self.token_bytes[i] = len(token)
+
+    def _together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        joined = np.array(self.bpe.encode_ordinary(b"".join(pieces).decode()), dtype=np.uint32)
+        ends = np.cumsum(self.token_bytes[joined])
+        upto = np.searchsorted(ends, np.cumsum([len(p) for p in pieces]), "right")
+        return joined, np.diff(upto, prepend=0)
+
+    def encode_units(self, pieces: list[bytes], leading: int) -> tuple[np.ndarray, np.ndarray]:
+        """Units cut at a space are encoded in one go; one that begins a text could merge with what precedes it."""
+        parts = [self._together([p]) for p in pieces[:leading]]
+        if pieces[leading:]:
+            parts.append(self._together(pieces[leading:]))
+        return np.concatenate([i for i, _ in parts]), np.concatenate([c for _, c in parts])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the offset of each text."""
+        return super().encode(_units(texts))
+
+
+@lru_cache(maxsize=1)
+def byte_encoder(path: str) -> Encoder:
+    """The encoder for a file, kept with its memory for the next task of the same worker."""
+    return Encoder(path)

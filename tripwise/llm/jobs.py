@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, near_dup, near_vectors, packing, quality, repeats, sharding, top_k, toxicity
+from tripwise.llm import chat, near_dup, near_vectors, packing, pieces, quality, repeats, sharding, top_k, toxicity
 from tripwise.sources.tables import read_table
 
 
@@ -105,3 +105,15 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "severity", F.col("toxic").cast("int").alias("predicted")
     )
+
+
+def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, with the size and checksum of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_pieces(read_table(spark, tables, "documents"), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.octet_length("decoded").cast("long").alias("decoded_bytes"),
+        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
-from tripwise.llm.byte_bpe import Encoder
+from tripwise.llm.byte_bpe import byte_encoder
 from tripwise.llm.ranks import TASK_ROWS, number_rows
 from tripwise.llm.scratch import Scratch
 
@@ -25,7 +25,7 @@ def token_pieces(path: str, length: int, end_id: int):
     """Tokenise texts and cut them into pieces of at most ``length`` ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path)
+        encoder = byte_encoder(path)
         for batch in batches:
             for block in W.blocks(batch):
                 ids, offsets = encoder.encode(block.column("text"))

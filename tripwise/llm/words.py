@@ -17,7 +17,7 @@ import pyarrow as pa
 #: Texts are hashed in blocks of about this many bytes, so that the work arrays stay in cache.
 BLOCK_BYTES = 1 << 20
 #: Texts in one block at most; callers may pack a text's number into ten bits.
-BLOCK_TEXTS = 1 << 10
+BLOCK_TEXTS = (1 << 10) - 1
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
