@@ -76,7 +76,7 @@ def test_inference_and_padded_headers(spark):
     folder = new_dir()
     write_file(folder, "a.csv", "k,f,t,x\n1,2.5,2013-01-01 10:00:00,a\n")
     typed = csv_files.read_csv_inferred(spark, os.path.join(folder, "a.csv"))
-    assert [f.dataType.typeName() for f in typed.schema] == ["integer", "double", "timestamp", "string"]
+    assert [f.dataType.typeName() for f in typed.schema] == ["integer", "double", "timestamp_ntz", "string"]
     write_file(folder, "b.csv", "k, f, t, x\n2,3.5,2013-01-02 10:00:00,b\n")
     both = csv_files.read_csv_inferred(spark, folder)
     assert both.count() == 2
@@ -245,3 +245,36 @@ def test_file_quarantine_equals_line_table_quarantine(spark, sf01):
     write_line_table(read_table(spark, sf01, "trip_csv_lines"), root)
     out = csv_jobs.csv_file_quarantine(spark, root)
     assert_same_rows(out, reference_sql("csv_ingest_quarantine"), sf01)
+
+
+def test_sink_keeps_line_breaks_and_backslashes(spark, tmp_path):
+    rows = spark.createDataFrame([("a\nb", 1), ("c\r", 2), ("\\n\\s\\", 3), ("\r\n", 4)], "t string, k int")
+    csv_files.write_csv(rows, f"{tmp_path}/out")
+    back = csv_files.read_csv(spark, f"{tmp_path}/out", rows.schema, escaped_breaks=True)
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize(("rows", "files"), [(2, 5), (40, 20)])
+def test_sink_writes_as_many_files_as_asked(spark, tmp_path, rows, files):
+    csv_files.write_csv(spark.range(rows).repartition(40), f"{tmp_path}/out", files)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == files
+    assert csv_files.read_csv(spark, f"{tmp_path}/out", spark.range(1).schema).count() == rows
+
+
+def test_lines_survive_another_split_size(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("".join(f"{i}\n" for i in range(1, 400_001)))
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        lines = csv_lines.read_lines(spark, f"file:{tmp_path}/big.csv", f"file://{tmp_path}")
+        spark.conf.set("spark.sql.files.minPartitionNum", "64")
+        assert lines.where("line_no = cast(line as int)").count() == 400_000
+    finally:
+        spark.conf.set("spark.sql.files.minPartitionNum", before) if before else spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_quarantine_keeps_the_text_and_the_accepted_table_no_reason(spark, sf001, tmp_path):
+    csv_jobs.csv_ingest_quarantine(spark, sf001, f"{tmp_path}/q").collect()
+    bad = spark.read.parquet(f"{tmp_path}/q/quarantine")
+    assert bad.columns == ["file_name", "line_no", "reason", "line"] and bad.where("line is null").count() == 0
+    assert "reason" not in spark.read.parquet(f"{tmp_path}/q/accepted").columns

@@ -134,19 +134,22 @@ def test_scoring_nulls_incomplete_requests(spark, odd):
         result.release()
 
 
-def test_training_partitions_are_sized(spark):
-    from tripwise.plans.workflows import _materialise
+def test_trees_do_not_depend_on_the_input_layout(spark, sf001):
+    trips = spark.read.parquet(f"{sf001}/filtered_trips.parquet")
+    errors = []
+    for layout in (trips.coalesce(1), trips.repartition(7)):
+        result = W.fit(layout, W.BASELINE_GBT)
+        errors.append(result.summary().first()["rmse"])
+        result.release()
+    assert abs(errors[0] - errors[1]) < 1e-9
 
-    many = spark.range(0, 30_000, numPartitions=1).repartition(200)
-    gathered = _materialise(many)
-    try:
-        assert gathered.rdd.getNumPartitions() == 2 and gathered.count() == 30_000
-    finally:
-        gathered.unpersist()
-    one = spark.range(0, 60_000, numPartitions=1)
-    spread = _materialise(one)
-    try:
-        slots = spark.sparkContext.defaultParallelism
-        assert spread.rdd.getNumPartitions() == min(slots, 3) and spread.count() == 60_000
-    finally:
-        spread.unpersist()
+
+def test_scoring_uses_the_saved_model(spark, sf001, tmp_path, monkeypatch):
+    J.linear_duration_model(spark, sf001, f"{tmp_path}/model").collect()
+
+    def no_fit(*_, **__):
+        raise AssertionError("a saved model was given")
+
+    monkeypatch.setattr(W, "fit", no_fit)
+    scored = J.score_pending_trips(spark, sf001, f"{tmp_path}/model", f"{tmp_path}/scored")
+    assert scored.count() == spark.read.parquet(f"{sf001}/pending_trips.parquet").count()

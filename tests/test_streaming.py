@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tripwise.plans.export import export_selection
 from tripwise.schema import EXPORT_SCHEMA
 from tripwise.sources.csv_files import read_csv
-from tripwise.sources.tables import read_table
+from tripwise.sources.tables import read_table, table_path
+from tripwise.storage import file_glob
 from tripwise.streaming import streams as ST
 
 
@@ -74,3 +75,21 @@ def test_export_stream_restart_matches_batch(spark, odd):
     rows = got.drop("id")
     assert rows.count() == expected.count()
     assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
+
+
+def test_replayed_batch_without_marker_is_not_doubled(spark, odd, tmp_path):
+    """Two runs with fresh checkpoints write the same batch into one folder."""
+    schema = read_table(spark, odd, "trip_records").schema
+    source = file_glob(table_path(odd, "trip_records"))
+    for run in ("one", "two"):
+        ST.run_to_completion(ST.start_export_stream(spark, source, schema, f"{tmp_path}/out", f"{tmp_path}/{run}"))
+        for marker in (tmp_path / "out").glob("*/_SUCCESS"):
+            marker.unlink()
+    rows = read_csv(spark, f"{tmp_path}/out", EXPORT_SCHEMA, escaped_breaks=True)
+    assert rows.count() == rows.select("id").distinct().count() > 0
+
+
+def test_digest_tells_microseconds_apart(spark):
+    times = spark.sql("select explode(array(timestamp_ntz'2013-01-01 00:00:00.123456', timestamp_ntz'2013-01-01 00:00:00.123457')) t")
+    digests = [r[0] for r in times.select(ST.row_digest(times)).collect()]
+    assert len(set(digests)) == 2 and all(len(d) == 32 for d in digests)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.functions.time import local_time
 from tripwise.operators import cleaning as C
@@ -121,17 +122,18 @@ def column_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.column_null_counts(_raw(spark, folder))
 
 
-def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_invalid_trips(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Route raw records failing the boosted-tree rules to a quarantine.
 
     Passing rows go unchanged to a clean table and failing rows, with the
-    first failing rule, to a quarantine table; both are written in one pass
-    to a new run folder. Returns trip_id and reason (null when clean) for
+    first failing rule, to a quarantine table, both under ``output`` or a new
+    run folder. Returns trip_id and reason (null when clean) for
     every input row, read back from the two tables.
     """
-    out = new_run_folder(spark, "quarantine_invalid_trips")
-    P.route_by_reason(P.tag_gbt_failures(_raw(spark, folder)), out)
-    return spark.read.parquet(out).select("trip_id", "reason")
+    out = output or new_run_folder(spark, "quarantine_invalid_trips")
+    clean, quarantine = P.route_by_reason(P.tag_gbt_failures(_raw(spark, folder)), out)
+    passed = spark.read.parquet(clean).select("trip_id", F.lit(None).cast("string").alias("reason"))
+    return passed.union(spark.read.parquet(quarantine).select("trip_id", "reason"))
 
 
 def latest_pending_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,22 +76,27 @@ def csv_scan_multi_file(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.rows
 
 
-def csv_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def _route_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write accepted lines as typed rows and rejected ones as text with their reason; list both as read back."""
+    spark, place = lines.sparkSession, ["file_name", "line_no"]
+    lines.where("reason is null").drop("reason", "line").write.mode("errorifexists").parquet(f"{folder}/accepted")
+    lines.where("reason is not null").select(*place, "reason", "line").write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    accepted = spark.read.parquet(f"{folder}/accepted").select(*place, F.lit(None).cast("string").alias("reason"))
+    return accepted.union(spark.read.parquet(f"{folder}/quarantine").select(*place, "reason"))
+
+
+def csv_ingest_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed ingestion of the raw CSV files with a quarantine of unreadable lines.
 
     Accepted lines are written as typed rows and rejected lines, with their
-    reason ('header', 'width' or 'type'), to a quarantine table, both in one
-    pass to a new run folder. Returns file_name, line_no and reason for every
+    text and reason ('header', 'width' or 'type'), to a quarantine table, under
+    ``output`` or a new run folder. Returns file_name, line_no and reason for every
     non-blank data line, read back from the two tables.
     """
     lines = csv_lines.select_prefix(_lines(spark, folder), "raw/")
     parsed = csv_lines.parse_lines(lines, RAW_SCHEMA, RAW_TYPE_CHECKED)
-    out = new_run_folder(spark, "csv_ingest_quarantine")
-    routed = parsed.lines.withColumn(
-        "route", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
-    )
-    routed.write.partitionBy("route").mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("file_name", "line_no", "reason")
+    out = output or new_run_folder(spark, "csv_ingest_quarantine")
+    return _route_lines(parsed.lines, out)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +108,7 @@ def csv_sink(spark: SparkSession, folder: str, num_files: int | None = None) ->
     """Write filtered trips as CSV to a new folder and read them back exactly."""
     path = f"{new_run_folder(spark, 'csv_sink')}/trips"
     csv_files.write_csv(read_table(spark, folder, FILTERED_TRIPS), path, num_files)
-    return csv_files.read_csv(spark, path, FILTERED_SCHEMA)
+    return csv_files.read_csv(spark, path, FILTERED_SCHEMA, escaped_breaks=True)
 
 
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,19 +117,15 @@ def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_trips(read_table(spark, folder, TRIP_RECORDS), path)
 
 
-def csv_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def csv_file_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Typed ingestion with quarantine of the raw CSV files under ``root/raw/``.
 
     The files are landed as a numbered line table and parsed like
     :func:`csv_ingest_quarantine`; accepted and quarantined lines are written
-    in one pass to a new run folder. Returns file_name (relative to
+    under ``output`` or a new run folder. Returns file_name (relative to
     ``root``), line_no and reason for every non-blank data line.
     """
     lines = csv_lines.read_lines(spark, f"{root.rstrip('/')}/raw/*", root)
     parsed = csv_lines.parse_lines(lines, RAW_SCHEMA, RAW_TYPE_CHECKED)
-    out = new_run_folder(spark, "csv_file_quarantine")
-    routed = parsed.lines.withColumn(
-        "route", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
-    )
-    routed.write.partitionBy("route").mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("file_name", "line_no", "reason")
+    out = output or new_run_folder(spark, "csv_file_quarantine")
+    return _route_lines(parsed.lines, out)

@@ -66,9 +66,14 @@ def raw_model_rows(raw: DataFrame) -> DataFrame:
 # ---- least squares -------------------------------------------------------
 
 
-def linear_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Least-squares duration model on filtered trips: hold-out size and error."""
-    _, summary = _fit_and_summarise(_filtered(spark, folder), W.LINEAR)
+def linear_duration_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Least-squares duration model on filtered trips: hold-out size and error.
+
+    The fitted pipeline is saved for scoring at ``model_path``, which must be new,
+    or in a new run folder.
+    """
+    result, summary = _fit_and_summarise(_filtered(spark, folder), W.LINEAR)
+    S.save_model(result.model, model_path or f"{new_run_folder(spark, 'linear_duration_model')}/model")
     return spark.createDataFrame([summary], SUMMARY_SCHEMA)
 
 
@@ -150,18 +155,21 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([tuple(row)], "n_test bigint, max_abs_diff double")
 
 
-def score_pending_trips(spark: SparkSession, folder: str) -> DataFrame:
+def score_pending_trips(
+    spark: SparkSession, folder: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Score pending trip requests with the saved least-squares model.
 
-    The model is fitted on filtered trips and saved; scoring loads the saved
-    pipeline (no refit), scores every request in one pass and writes the
-    scored rows, which are returned as read back.
+    The pipeline saved at ``model_path`` scores every request in one pass;
+    without a path, one is fitted on filtered trips and saved first. The scored
+    rows are written to ``output`` or a new run folder and returned as read back.
     """
     run = new_run_folder(spark, "score_pending_trips")
-    model_path = train_and_save_linear(spark, folder, f"{run}/model")
+    model_path = model_path or train_and_save_linear(spark, folder, f"{run}/model")
+    output = output or f"{run}/scored"
     scored = score_requests(S.load_model(model_path), read_table(spark, folder, PENDING_TRIPS))
-    scored.write.mode("errorifexists").parquet(f"{run}/scored")
-    return spark.read.parquet(f"{run}/scored")
+    scored.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
 
 
 def train_and_save_linear(spark: SparkSession, folder: str, path: str) -> str:

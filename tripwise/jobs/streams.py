@@ -27,7 +27,7 @@ def stream_clean_export(spark: SparkSession, folder: str) -> DataFrame:
         spark, file_glob(table_path(folder, TRIP_RECORDS)), schema, f"{run}/export", f"{run}/checkpoint"
     )
     ST.run_to_completion(query)
-    return read_csv(spark, f"{run}/export", EXPORT_SCHEMA).select(*[f.name for f in EXPORT_SCHEMA.fields])
+    return read_csv(spark, f"{run}/export", EXPORT_SCHEMA, escaped_breaks=True).select(*[f.name for f in EXPORT_SCHEMA.fields])
 
 
 def stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +41,14 @@ def stream_dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{run}/distinct")
 
 
-def stream_score_pending_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Continuous scoring of pending requests with the saved least-squares model."""
+def stream_score_pending_trips(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Continuous scoring of pending requests with the saved least-squares model.
+
+    The pipeline saved at ``model_path`` is loaded once; without a path, one is
+    fitted and saved first.
+    """
     run = new_run_folder(spark, "stream_score_pending_trips")
-    model_path = train_and_save_linear(spark, folder, f"{run}/model")
+    model_path = model_path or train_and_save_linear(spark, folder, f"{run}/model")
     model = S.load_model(model_path)
     schema = read_table(spark, folder, PENDING_TRIPS).schema
     query = ST.start_scoring_stream(

@@ -117,14 +117,13 @@ def tag_gbt_failures(df: DataFrame, name: str = "reason") -> DataFrame:
 
 
 def route_by_reason(tagged: DataFrame, folder: str, reason: str = "reason") -> tuple[str, str]:
-    """Write passing and failing rows as two Parquet tables in one pass.
+    """Write passing and failing rows as two Parquet tables and return their paths.
 
-    Rows are written once, partitioned by a route column, so the input is
-    read a single time. Returns the paths of the clean and quarantine tables;
-    the clean table holds the rows unchanged, the quarantine adds the reason.
+    The clean table holds the passing rows unchanged, the quarantine the failing
+    ones with their reason. Two filtered writes read the input twice but spare
+    the sort by route that one partitioned write needs.
     """
-    routed = tagged.withColumn(
-        "route", F.when(F.col(reason).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    routed.write.partitionBy("route").mode("errorifexists").parquet(folder)
-    return f"{folder}/route=clean", f"{folder}/route=quarantine"
+    clean, quarantine = f"{folder}/clean", f"{folder}/quarantine"
+    tagged.where(F.col(reason).isNull()).drop(reason).write.mode("errorifexists").parquet(clean)
+    tagged.where(F.col(reason).isNotNull()).write.mode("errorifexists").parquet(quarantine)
+    return clean, quarantine

@@ -30,4 +30,4 @@ def export_rows(raw: DataFrame) -> DataFrame:
 def export_trips(raw: DataFrame, path: str, num_files: int | None = None) -> DataFrame:
     """Write the export to ``path`` (which must not exist) and read it back."""
     write_csv(export_rows(raw), path, num_files)
-    return read_csv(raw.sparkSession, path, EXPORT_SCHEMA)
+    return read_csv(raw.sparkSession, path, EXPORT_SCHEMA, escaped_breaks=True)

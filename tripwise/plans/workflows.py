@@ -161,6 +161,7 @@ class Workflow:
     parallelism: int = 8
     cache_node_ids: bool = False
     checkpoint: bool = False
+    training_partitions: int | None = None
     extra_columns: tuple[str, ...] = field(default=())
 
     @property
@@ -168,6 +169,9 @@ class Workflow:
         return bool(self.depths) and bool(self.iters)
 
 
+#: Partitions that boosted trees are trained on. Trees depend on them, so they are fixed; raise them for larger tables.
+TREE_PARTITIONS = 16
+
 LINEAR = Workflow(
     name="linear",
     features=LINEAR_FEATURES,
@@ -184,12 +188,14 @@ TUNED_GBT = Workflow(
     cleaning=(C.clean_for_gbt,),
     depths=(5, 10),
     iters=(10, 20),
+    training_partitions=TREE_PARTITIONS,
 )
 
 BASELINE_GBT = Workflow(
     name="baseline_gbt",
     features=BASELINE_GBT_FEATURES,
     estimator="gbt",
+    training_partitions=TREE_PARTITIONS,
 )
 
 RAW_GBT = Workflow(
@@ -198,6 +204,7 @@ RAW_GBT = Workflow(
     estimator="gbt",
     key="trip_id",
     checkpoint=True,
+    training_partitions=TREE_PARTITIONS,
 )
 
 
@@ -361,44 +368,28 @@ def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float
     return points
 
 
-# Rows per training partition a small input is spread or gathered to.
-ROWS_PER_TRAINING_PARTITION = 20_000
-
+def _materialise(prepared: DataFrame, wf: Workflow) -> DataFrame:
+    """Persist the prepared rows, computing them once.
 
-def _materialise(prepared: DataFrame, checkpoint: bool = False) -> DataFrame:
-    """Persist the prepared rows, computing them once, in sensibly sized partitions.
-
-    Tree training runs one job per tree level over every partition, so the
-    partition count matters. A small input read as a single file would train
-    on one core: it is spread over up to the task slots. A small table coming
-    out of a shuffle keeps the shuffle's partition count (200 by default),
-    most of them nearly empty: it is gathered, without a shuffle, into
-    partitions of about 20,000 rows. A large input has more partitions than
-    slots and fewer than its row count calls for, and is left alone.
+    Spark samples the trees' split points per partition and in row order. With
+    ``training_partitions`` set, rows are dealt by key and sorted inside each
+    partition, so a fit gives the same trees whatever the input's own layout;
+    unset, the layout stays as it is.
 
     With ``checkpoint`` the rows are first written to the session's shared
     checkpoint folder, cutting the lineage: a lost executor's cached blocks
     are then re-read from those files instead of recomputed through the
     cleaning and de-duplication shuffles.
     """
-    if checkpoint:
+    if wf.training_partitions:
+        order = [wf.key, S.LABEL, *wf.features]
+        prepared = prepared.repartition(wf.training_partitions, wf.key).sortWithinPartitions(*order)
+    if wf.checkpoint:
         shared_folder(prepared.sparkSession)
         prepared = prepared.checkpoint(eager=True)
     cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    slots = prepared.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    parts = cached.rdd.getNumPartitions()
-    if parts < min(slots, wanted):
-        resized = cached.repartition(min(slots, wanted))
-    elif parts > 4 * wanted:
-        resized = cached.coalesce(wanted)
-    else:
-        return cached
-    resized = resized.persist(StorageLevel.MEMORY_AND_DISK)
-    resized.count()
-    cached.unpersist()
-    return resized
+    cached.count()
+    return cached
 
 
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
@@ -409,15 +400,20 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     """
     prepared = prepare(df, wf)
     if persist:
-        prepared = _materialise(prepared, wf.checkpoint)
+        prepared = _materialise(prepared, wf)
     train = prepared.where(~F.col("is_test"))
-    if wf.tuned:
-        points = cross_validate(train, wf)
-        depth, iters, _ = best_point(points)
-        pipeline, _ = build_pipeline(replace(wf, max_depth=depth, max_iter=iters, depths=(), iters=()))
+    points: list[tuple[int, int, float]] = []
+    try:
+        if wf.tuned:
+            points = cross_validate(train, wf)
+            depth, iters, _ = best_point(points)
+            pipeline, _ = build_pipeline(replace(wf, max_depth=depth, max_iter=iters, depths=(), iters=()))
+        else:
+            pipeline, _ = build_pipeline(wf)
         return FitResult(wf, pipeline.fit(train), prepared, points)
-    pipeline, _ = build_pipeline(wf)
-    return FitResult(wf, pipeline.fit(train), prepared)
+    except BaseException:
+        prepared.unpersist()
+        raise
 
 
 def points_frame(spark: SparkSession, points: Sequence[tuple[int, int, float]]) -> DataFrame:

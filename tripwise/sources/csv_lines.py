@@ -28,13 +28,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.functions.time import local_time, strip_outer_space
 from tripwise.operators.joins import join_lookup
+from tripwise.storage import new_run_folder
 
 INTEGER_PATTERN = r"^-?\d+$"
 DECIMAL_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)$"
@@ -51,9 +51,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
     splits is bounded; no line is sorted or moved to another task. Line
     breaks are ``\n``, ``\r\n`` or ``\r``, and are not part of ``line``.
 
-    The files are scanned twice (counting, then numbering) rather than
-    cached: a file scan splits and orders its rows the same way every time,
-    so each row gets the same position in both scans.
+    Where Spark splits a file depends on the task slots at hand, so the lines
+    are stored once, with their split and place, in a new run folder;
+    counting and numbering both read that table.
     """
     if not isinstance(paths, str):
         paths = list(paths)
@@ -66,14 +66,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
             F.col("value").alias("line"),
         )
     )
+    landed = f"{new_run_folder(spark, 'read_lines')}/lines"
+    raw.write.mode("errorifexists").parquet(landed)
+    raw = spark.read.schema(raw.schema).parquet(landed)
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One short row per split, cached: it is counted, then broadcast.
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     prefix = re.escape(root.rstrip("/")) + "/"
     lines = join_lookup(raw, offsets, ["_path", "_block"], "inner")
     return lines.select(
@@ -114,7 +116,8 @@ def glob_regex(pattern: str) -> str:
 
 def select_files(lines: DataFrame, pattern: str) -> DataFrame:
     """Lines of the files whose name matches a glob such as ``raw/*.csv``."""
-    return lines.where(F.col("file_name").rlike(glob_regex(pattern)))
+    fixed = re.split(r"[*?]", pattern, maxsplit=1)[0]  # a prefix test reaches the scan, a pattern does not
+    return lines.where(F.col("file_name").startswith(fixed) & F.col("file_name").rlike(glob_regex(pattern)))
 
 
 def select_prefix(lines: DataFrame, prefix: str) -> DataFrame:
@@ -256,26 +259,25 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
             if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.DoubleType, T.FloatType))
         ]
     expected = F.array(*[F.lit(n) for n in names])
-    # One short row per file, cached: it is counted, broadcast and reported.
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", (trimmed_names(strip_cr("line")) == expected).alias("header_ok"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    # Only rejected files are joined: those whose first line is another header or missing.
+    wrong = lines.where(F.col("line_no") == 1).where(trimmed_names(strip_cr("line")) != expected).select("file_name")
+    headless = lines.groupBy("file_name").agg(F.min("line_no").alias("_first")).where(F.col("_first") > 1)
+    bad = wrong.union(headless.select("file_name")).distinct().withColumn("bad_header", F.lit(True))
     data = (
         lines.where(F.col("line_no") > 1)
-        .select("file_name", "line_no", strip_cr("line").alias("text"))
+        .select("file_name", "line_no", "line", strip_cr("line").alias("text"))
         .where(F.col("text") != "")
     )
-    joined = join_lookup(data, headers, "file_name", "left")
+    joined = join_lookup(data, bad, "file_name", "left").withColumn("header_ok", F.col("bad_header").isNull())
     # Staged projections: split each line once, unquote each cell once, then
     # type the cells. Catalyst keeps a non-trivial expression that is used
     # several times in its own projection, so each stage stays small enough
     # for whole-stage code generation.
-    split = joined.select("file_name", "line_no", "header_ok", F.split("text", ",", -1).alias("_fields"))
+    split = joined.select("file_name", "line_no", "line", "header_ok", F.split("text", ",", -1).alias("_fields"))
     cells = split.select(
         "file_name",
         "line_no",
+        "line",
         "header_ok",
         F.size("_fields").alias("_width"),
         *[unquote(F.get(F.col("_fields"), i)).alias(f"_c{i}") for i in range(len(names))],
@@ -291,17 +293,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
     for ok in checks:
         type_ok = type_ok & ok
     reason = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("header"))
+        F.when(~F.col("header_ok"), F.lit("header"))
         .when(F.col("_width") != len(names), F.lit("width"))
         .when(~type_ok, F.lit("type"))
     )
     parsed = cells.select(
-        "file_name", "line_no", reason.alias("reason"), *[typed[n].alias(n) for n in names]
+        "file_name", "line_no", "line", reason.alias("reason"), *[typed[n].alias(n) for n in names]
     )
     # Readable lines are chosen on the cheap header and width tests before
     # any cell is typed, so the typing is not repeated inside a filter.
-    readable = cells.where(F.coalesce(F.col("header_ok"), F.lit(False)) & (F.col("_width") == len(names)))
+    readable = cells.where(F.col("header_ok") & (F.col("_width") == len(names)))
     rows = readable.select(*[typed[n].alias(n) for n in names])
     accepted = readable.where(type_ok).select(*[typed[n].alias(n) for n in names])
-    rejected = headers.where(~F.col("header_ok")).select("file_name")
-    return ParsedLines(lines=parsed, rows=rows, accepted=accepted, rejected_files=rejected)
+    return ParsedLines(lines=parsed, rows=rows, accepted=accepted, rejected_files=bad.select("file_name"))

@@ -55,6 +55,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file on any Hadoop-compatible file system."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def count_data_files(spark: SparkSession, folder: str, suffix: str = "") -> int:
     """Number of visible data files (not starting with '_' or '.') in a folder."""
     fs, hpath = _fs_and_path(spark, folder)

@@ -32,8 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwise.operators.ids import with_batch_ids
 from tripwise.plans.export import export_selection
 from tripwise.plans.scoring import score_requests
-from tripwise.sources.csv_files import ROUND_TRIP_OPTIONS
-from tripwise.storage import path_exists
+from tripwise.sources.csv_files import ROUND_TRIP_OPTIONS, hide_breaks
 
 # Files per micro-batch when catching up on a backlog.
 MAX_FILES_PER_TRIGGER = 1000
@@ -70,11 +69,10 @@ def start_export_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{output}/batch_id={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
-            return
         numbered, backing = with_batch_ids(batch, batch_id, "id")
         try:
-            numbered.write.mode("append").options(**ROUND_TRIP_OPTIONS).csv(target)
+            # a replayed batch replaces what an earlier try left in its own folder
+            hide_breaks(numbered).write.mode("overwrite").options(**ROUND_TRIP_OPTIONS).csv(target)
         finally:
             backing.unpersist()
 
@@ -86,15 +84,18 @@ def row_digest(df: DataFrame) -> F.Column:
     """SHA-256 of the whole row; null equals null, NaN equals NaN, -0.0 equals 0.0.
 
     Floating zeros are normalised first so that rows equal as values share a
-    digest, as they share a group in a batch ``distinct``.
+    digest, as they share a group in a batch ``distinct``. Times keep their
+    microseconds.
     """
     fields = []
     for field in df.schema.fields:
         col = F.col(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             col = F.when(col == 0, F.lit(0.0).cast(field.dataType)).otherwise(col)
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            col = col.cast("string")
         fields.append(col.alias(field.name))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
 def start_dedupe_stream(
