@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("trip_records", "filtered_trips", "trip_csv_lines", "pending_trips")
+TABLES = ("trip_records", "filtered_trips", "trip_csv_lines", "pending_trips", "trip_deliveries")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

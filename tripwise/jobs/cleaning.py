@@ -9,7 +9,7 @@ from tripwise.functions.time import local_time
 from tripwise.operators import cleaning as C
 from tripwise.operators import profiling as P
 from tripwise.schema import RAW_COLUMNS, UNUSED_COLUMNS
-from tripwise.sources.tables import FILTERED_TRIPS, PENDING_TRIPS, TRIP_RECORDS, read_table
+from tripwise.sources.tables import FILTERED_TRIPS, PENDING_TRIPS, TRIP_DELIVERIES, TRIP_RECORDS, read_table
 from tripwise.storage import new_run_folder
 
 
@@ -144,3 +144,24 @@ def latest_pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     request is scored once with its newest details.
     """
     return C.latest_per_key(read_table(spark, folder, PENDING_TRIPS), "request_id", "received_at")
+
+
+def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The last correction of each delivered trip, so that models train on corrected values."""
+    return C.last_correction(read_table(spark, folder, TRIP_DELIVERIES), "trip_id", "delivery_no", ["received_at"])
+
+
+def area_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The city's travel-time matrix: trips and median duration between every two areas.
+
+    An area is a square of a hundredth of a degree. Rides pass the boosted-tree
+    cleaning rules first.
+    """
+    areas = [
+        F.floor(F.col(f"{end}_{axis}") * 100).cast("int").alias(f"{end}_{axis[:3]}")
+        for end in ("pickup", "dropoff")
+        for axis in ("latitude", "longitude")
+    ]
+    return C.clean_for_gbt(read_table(spark, folder, FILTERED_TRIPS)).groupBy(*areas).agg(
+        F.count("*").alias("trips"), F.median("trip_time_in_secs").alias("median_secs")
+    )

@@ -214,3 +214,16 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     others = [c for c in df.columns if c not in (key, order)]
     latest = df.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_latest"))
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in [order, *others]]).select(*df.columns)
+
+
+def last_correction(df: DataFrame, key: str, sequence: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the last in ``sequence`` that does not repeat an earlier one.
+
+    Rows repeat each other if they agree in all columns but ``sequence``, which
+    is unique, and the ignored ones. An original sent again after its correction
+    therefore does not undo the correction.
+    """
+    content = [c for c in df.columns if c != sequence and c not in ignored]
+    versions = df.groupBy(*content).agg(F.min(sequence).alias(sequence))
+    latest = versions.groupBy(key).agg(F.max(sequence).alias(sequence)).select(sequence)
+    return df.join(latest, sequence, "left_semi")

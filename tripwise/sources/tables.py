@@ -8,6 +8,7 @@ TRIP_RECORDS = "trip_records"
 FILTERED_TRIPS = "filtered_trips"
 TRIP_CSV_LINES = "trip_csv_lines"
 PENDING_TRIPS = "pending_trips"
+TRIP_DELIVERIES = "trip_deliveries"
 
 
 def table_path(folder: str, name: str) -> str:
