@@ -32,6 +32,9 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Pieces:
     """A SentencePiece vocabulary that merges by rank and spells unknown characters in bytes."""
 
+    #: Places for remembered pairs; a newer pair takes the place of an older one.
+    SLOTS = 1 << 22
+
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
         self.size = model.get_piece_size()
@@ -45,7 +48,7 @@ class Pieces:
         whole = sorted((int(_hash(np.array([[*map(ord, self.text_of[i])]]))[0, -1]), i) for i in self.edges)
         self.keys = np.array([k for k, _ in whole], dtype=np.uint64)
         self.values = np.array([i for _, i in whole])
-        self.pairs, self.fits = np.empty(0, dtype=np.int64), np.empty(0, dtype=bool)
+        self.pairs, self.fits = np.full(self.SLOTS, -1, dtype=np.int64), np.zeros(self.SLOTS, dtype=bool)
         spelled = [b""] * self.size
         for piece, i in self.id_of.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
@@ -91,17 +94,13 @@ class Pieces:
         """Whether each second piece may follow the first; -1 is the start, ``size`` an unknown character."""
         free = (before < 0) | (before == self.size) | (after == self.size)
         pairs = (before * self.size + after)[~free]
-        at = np.searchsorted(self.pairs, pairs)
-        missing = np.ones(len(pairs), dtype=bool)
-        inside = at < len(self.pairs)
-        missing[inside] = self.pairs[at[inside]] != pairs[inside]
+        slot = (W.mix(pairs.astype(np.uint64)) % np.uint64(self.SLOTS)).astype(np.int64)
+        fits, missing = self.fits[slot], self.pairs[slot] != pairs
         if missing.any():
-            new = np.unique(pairs[missing])
-            fits = np.array([self._stay_apart(*divmod(p, self.size)) for p in new.tolist()])
-            where = np.searchsorted(self.pairs, new)
-            self.pairs, self.fits = np.insert(self.pairs, where, new), np.insert(self.fits, where, fits)
-            at = np.searchsorted(self.pairs, pairs)
-        free[~free] = self.fits[at]
+            new, which = np.unique(pairs[missing], return_inverse=True)
+            fits[missing] = np.array([self._stay_apart(*divmod(p, self.size)) for p in new.tolist()])[which]
+            self.pairs[slot[missing]], self.fits[slot[missing]] = pairs[missing], fits[missing]
+        free[~free] = fits
         return free
 
     def segment(self, chars: np.ndarray) -> np.ndarray:
