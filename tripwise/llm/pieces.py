@@ -32,8 +32,10 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 class Pieces:
     """A SentencePiece vocabulary that merges by rank and spells unknown characters in bytes."""
 
-    #: Places for remembered pairs; a newer pair takes the place of an older one.
-    SLOTS = 1 << 22
+    #: Remembered pairs have 2**22 places; a newer pair takes the place of an older one.
+    SLOT_BITS = 22
+    #: Beginnings of the sorted keys are marked in 2**20 places, so that most substrings without a piece need no search.
+    MARK_BITS = 20
 
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
@@ -45,10 +47,12 @@ class Pieces:
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.uint32)
         self.longest = max(map(len, self.id_of))
         self.edges = {i: edges for p, i in self.id_of.items() if (edges := self._grow(p))}
-        whole = sorted((int(_hash(np.array([[*map(ord, self.text_of[i])]]))[0, -1]), i) for i in self.edges)
+        whole = sorted((_hash(self.text_of[i]), i) for i in self.edges)
         self.keys = np.array([k for k, _ in whole], dtype=np.uint64)
         self.values = np.array([i for _, i in whole])
-        self.pairs, self.fits = np.full(self.SLOTS, -1, dtype=np.int64), np.zeros(self.SLOTS, dtype=bool)
+        self.marks = np.zeros(1 << self.MARK_BITS, dtype=bool)
+        self.marks[self.keys >> np.uint64(64 - self.MARK_BITS)] = True
+        self.pairs, self.fits = np.full(1 << self.SLOT_BITS, -1, dtype=np.int64), np.zeros(1 << self.SLOT_BITS, dtype=bool)
         spelled = [b""] * self.size
         for piece, i in self.id_of.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
@@ -93,8 +97,8 @@ class Pieces:
     def admissible(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each second piece may follow the first; -1 is the start, ``size`` an unknown character."""
         free = (before < 0) | (before == self.size) | (after == self.size)
-        pairs = (before * self.size + after)[~free]
-        slot = (W.mix(pairs.astype(np.uint64)) % np.uint64(self.SLOTS)).astype(np.int64)
+        pairs = (before.astype(np.int64) * self.size + after)[~free]
+        slot = ((pairs.astype(np.uint64) * _FACTOR) >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
         fits, missing = self.fits[slot], self.pairs[slot] != pairs
         if missing.any():
             new, which = np.unique(pairs[missing], return_inverse=True)
@@ -103,35 +107,59 @@ class Pieces:
         free[~free] = fits
         return free
 
-    def segment(self, chars: np.ndarray) -> np.ndarray:
-        """Ids of equally long words given as code points, one row each, right-aligned and filled with -1."""
-        n, length = chars.shape
-        ending = np.full((n, length + 1), -1, dtype=np.int64)  # the piece that ends at each place
-        back = np.zeros((n, length + 1), dtype=np.int64)
-        found = np.full((n, length, min(self.longest, length)), -1, dtype=np.int64)
-        for size in range(1, found.shape[2] + 1):
-            keys = _hash(np.lib.stride_tricks.sliding_window_view(chars, size, axis=1))[..., -1]
+    def _ending(self, chars: np.ndarray) -> np.ndarray:
+        """The piece of each size that ends at each character; -1 if there is none, ``size`` for an unknown character."""
+        length, n = chars.shape
+        found = np.full((min(self.longest, length), length, n), -1, dtype=np.int32)
+        codes = chars.astype(np.uint64) + np.uint64(1)
+        sums = np.zeros((length + 1, n), dtype=np.uint64)
+        for size, power in enumerate(W.powers(len(found)), start=1):
+            sums = sums[:-1] + codes[size - 1 :] * power
+            keys = W.mix(sums * _FACTOR)
+            maybe = np.nonzero(self.marks[keys >> np.uint64(64 - self.MARK_BITS)])
+            keys = keys[maybe]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            found[:, size - 1 :, size - 1] = np.where(self.keys[at] == keys, self.values[at], -1)
-        found[..., 0] = np.where(found[..., 0] < 0, self.size, found[..., 0])
+            found[size - 1, size - 1 :][maybe] = np.where(self.keys[at] == keys, self.values[at], -1)
+        found[0][found[0] < 0] = self.size
+        return found
+
+    def segment(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of equally long words, given as one column of code points each, and their number per word."""
+        length, n = chars.shape
+        found, every = self._ending(chars), np.arange(n)
+        ending = np.full((length + 1, n), -1, dtype=np.int32)  # the piece that ends at each place
+        back = np.zeros((length + 1, n), dtype=np.int32)  # and its size
         for place in range(1, length + 1):
-            sizes = np.arange(1, min(place, found.shape[2]) + 1)
-            piece, before = found[:, place - 1, : len(sizes)], ending[:, place - sizes]
-            rows, which = np.nonzero((piece >= 0) & ((before >= 0) | (sizes == place)))
-            fits = self.admissible(before[rows, which], piece[rows, which])
-            np.maximum.at(back[:, place], rows[fits], sizes[which[fits]])
-            ending[:, place] = np.where(back[:, place] > 0, piece[np.arange(n), back[:, place] - 1], -1)
-        out, place, every = np.full((n, length), -1, dtype=np.int64), np.full(n, length), np.arange(n)
-        for column in range(length - 1, -1, -1):
-            out[:, column] = np.where(place > 0, ending[every, place], -1)
-            place = place - np.where(place > 0, back[every, place], 0)
-        return out
-
-
-def _hash(chars: np.ndarray) -> np.ndarray:
-    """Hashes of the beginnings of each run of code points, along the last axis."""
-    powers = W.powers(chars.shape[-1])
-    return W.mix(np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * powers, axis=-1) * _FACTOR)
+            sizes = np.arange(1, min(place, len(found)) + 1, dtype=np.int32)
+            piece, before = found[: len(sizes), place - 1], ending[place - sizes]
+            which, words = np.nonzero((piece >= 0) & ((before >= 0) | (sizes == place)[:, None]))
+            reach = np.zeros(piece.shape, dtype=np.int32)
+            reach[which, words] = sizes[which] * self.admissible(before[which, words], piece[which, words])
+            back[place] = reach.max(axis=0)
+            ending[place] = np.where(back[place] > 0, piece[back[place] - 1, every], -1)
+        out, place = np.full((n, length), -1, dtype=np.int64), np.full(n, length)
+        while len(every):
+            out[every, place - 1] = ending[place, every]
+            place = place - back[place, every]
+            every, place = every[place > 0], place[place > 0]
+        return self._spell_unknown(out, chars.T)
+
+    def _spell_unknown(self, ids: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Drop the gaps (-1) between the ids of each row, and put the bytes of a character where it has no piece."""
+        unknown = ids == self.size
+        width = (ids >= 0).astype(np.int64)
+        code = chars[unknown]
+        width[unknown] += (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
+        flat = np.repeat(ids.ravel(), width.ravel())
+        spelled = code.astype("<u4").tobytes().decode("utf-32-le").encode()
+        flat[flat == self.size] = self.byte_ids[np.frombuffer(spelled, dtype=np.uint8)]
+        return flat, width.sum(axis=1)
+
+
+def _hash(piece: str) -> int:
+    """The key of a piece: its code points weighted by place, scattered."""
+    codes = np.array([*map(ord, piece)], dtype=np.uint64) + np.uint64(1)
+    return int(W.mix((codes * W.powers(len(codes))).sum(keepdims=True) * _FACTOR)[0])
 
 
 class PieceEncoder(UnitMemory):
@@ -146,26 +174,25 @@ class PieceEncoder(UnitMemory):
 
     def encode_units(self, pieces: list[bytes], leading: int) -> tuple[np.ndarray, np.ndarray]:
         """Segment distinct words, those of one length together."""
-        words = [p.decode().replace(" ", SPACE) for p in pieces]
-        lengths, result = np.array([len(w) for w in words]), [None] * len(words)
-        for length in np.unique(lengths):
-            rows, step = np.flatnonzero(lengths == length), max(self.CELLS // int(length), 1)
-            for part in (rows[i : i + step] for i in range(0, len(rows), step)):
-                joined = "".join([words[i] for i in part]).encode("utf-32-le")
-                chars = np.frombuffer(joined, dtype=np.uint32).reshape(len(part), -1)
-                for i, ids in zip(part, self.pieces.segment(chars)):
-                    result[i] = ids[ids >= 0]
-                    if (ids == self.pieces.size).any():
-                        result[i] = self._with_bytes(words[i], result[i])
-        return np.concatenate(result).astype(np.uint32), np.array([len(r) for r in result])
-
-    def _with_bytes(self, word: str, ids: np.ndarray) -> np.ndarray:
-        out, at = [], 0
-        for i in ids.tolist():
-            size = 1 if i == self.pieces.size else len(self.pieces.text_of[i])
-            out += self.pieces.byte_ids[list(word[at].encode())].tolist() if i == self.pieces.size else [i]
-            at += size
-        return np.array(out)
+        text = b"".join(pieces)
+        chars = np.frombuffer(text.decode().encode("utf-32-le"), dtype="<u4")
+        chars = np.where(chars == ord(" "), ord(SPACE), chars)
+        begins_char = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
+        ends = np.cumsum(begins_char)[np.cumsum([len(p) for p in pieces]) - 1]
+        lengths = np.diff(ends, prepend=0)
+        order = np.argsort(lengths, kind="stable")
+        ordered = lengths[order]
+        ids, counts, first = [], np.zeros(len(pieces), dtype=np.int64), 0
+        while first < len(order):
+            length = ordered[first]
+            last = min(np.searchsorted(ordered, length, "right"), first + max(self.CELLS // length, 1))
+            words = order[first:last]
+            found, counts[words] = self.pieces.segment(chars[(ends - lengths)[words] + np.arange(length)[:, None]])
+            ids.append(found)
+            first = last
+        begins = np.empty_like(counts)
+        begins[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(ids)[W.runs(begins, counts)].astype(np.uint32), counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text; null and empty texts have none."""
