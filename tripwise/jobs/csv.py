@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwise.plans.export import export_trips
 from tripwise.schema import FILTERED_COLUMNS, FILTERED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from tripwise.sources import archive as A
 from tripwise.sources import csv_files, csv_lines
 from tripwise.sources.tables import FILTERED_TRIPS, TRIP_CSV_LINES, TRIP_RECORDS, read_table
 from tripwise.storage import new_run_folder
@@ -129,3 +130,17 @@ def csv_file_quarantine(spark: SparkSession, root: str, output: str | None = Non
     parsed = csv_lines.parse_lines(lines, RAW_SCHEMA, RAW_TYPE_CHECKED)
     out = output or new_run_folder(spark, "csv_file_quarantine")
     return _route_lines(parsed.lines, out)
+
+
+def monthly_trip_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """File the raw CSV trips under the month in which they began, so that training reads only the months it needs.
+
+    Files that the archive already holds are skipped. Returns the trips and source
+    files of each archived month.
+    """
+    archive = archive or f"{new_run_folder(spark, 'monthly_trip_archive')}/archive"
+    lines = csv_lines.select_files(_lines(spark, folder), "raw/*.csv")
+    readable = csv_lines.parse_lines(lines, RAW_SCHEMA).lines.where("reason is null or reason = 'type'")
+    A.deliver(readable.select("file_name", *RAW_COLUMNS), archive)
+    trips = A.read_archive(spark, archive, RAW_SCHEMA)
+    return trips.groupBy("month").agg(F.count("*").alias("trips"), F.count_distinct("file_name").alias("files"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripwise.functions import features as FX
 from tripwise.models import stages as S
 from tripwise.operators import cleaning as C
+from tripwise.operators.traffic import recent_traffic
 from tripwise.plans import workflows as W
 from tripwise.sources.tables import FILTERED_TRIPS, read_table
 
@@ -130,3 +131,8 @@ def standard_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
     std = model.std.toArray()
     out = [(f, i + 1, float(std[i])) for i, f in enumerate(features)]
     return spark.createDataFrame(out, "feature string, position int, std double")
+
+
+def recent_traffic_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that ended in the hour before each pickup, and their pace: the traffic known when a ride begins."""
+    return recent_traffic(read_table(spark, folder, FILTERED_TRIPS))

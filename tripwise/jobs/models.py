@@ -17,13 +17,29 @@ from pyspark.sql import functions as F
 from tripwise.functions.time import local_time
 from tripwise.models import stages as S
 from tripwise.operators import cleaning as C
+from tripwise.operators.drift import distribution_drift
+from tripwise.operators.splitting import is_test
 from tripwise.plans import workflows as W
+from tripwise.plans.backtest import monthly_backtest
 from tripwise.plans.export import export_trips
 from tripwise.plans.scoring import score_requests
 from tripwise.schema import UNUSED_COLUMNS
 from tripwise.sources.tables import FILTERED_TRIPS, PENDING_TRIPS, TRIP_RECORDS, read_table
 from tripwise.storage import new_run_folder
 
+#: What a request is compared by; the weekday stands for its indicators.
+DRIFT_FEATURES = (
+    "passenger_count",
+    "pickup_longitude",
+    "pickup_latitude",
+    "dropoff_longitude",
+    "dropoff_latitude",
+    "trip_distance",
+    "pickup_month",
+    "pickup_hour",
+    "pickup_minute",
+    "day_of_week",
+)
 SUMMARY_SCHEMA = "n_train bigint, n_test bigint, rmse double, mae double, r2 double"
 
 
@@ -354,3 +370,18 @@ def holdout_error_by_segment(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err).alias("mean_error"),
     )
+
+
+def monthly_retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per month of a least-squares model that knows only the months before, as in live use."""
+    return monthly_backtest(_filtered(spark, folder))
+
+
+def request_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the pending requests has drifted from the duration model's training trips."""
+    names = [*DRIFT_FEATURES]
+    trips = W.with_features(C.clean_for_linear(_filtered(spark, folder)), names)
+    trips = C.drop_null_rows(trips, names).where(~is_test("id", W.LINEAR.seed, W.LINEAR.test_percent))
+    requests = W.with_features(read_table(spark, folder, PENDING_TRIPS), names)
+    report = distribution_drift(trips, requests, names)
+    return report.withColumnsRenamed({"n_before": "n_train", "n_after": "n_pending"})
