@@ -40,7 +40,8 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def byte_balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Divide the documents into eight shards of near equal bytes, so that loaders finish together."""
     placed = sharding.shard_documents(read_table(spark, tables, "documents"), shards=8)
-    return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
