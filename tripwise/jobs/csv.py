@@ -140,7 +140,7 @@ def monthly_trip_archive(spark: SparkSession, folder: str, archive: str | None =
     """
     archive = archive or f"{new_run_folder(spark, 'monthly_trip_archive')}/archive"
     lines = csv_lines.select_files(_lines(spark, folder), "raw/*.csv")
-    readable = csv_lines.parse_lines(lines, RAW_SCHEMA).lines.where("reason is null or reason = 'type'")
+    readable = csv_lines.parse_lines(lines, RAW_SCHEMA, type_checked=()).lines.where("reason is null")
     A.deliver(readable.select("file_name", *RAW_COLUMNS), archive)
     trips = A.read_archive(spark, archive, RAW_SCHEMA)
     return trips.groupBy("month").agg(F.count("*").alias("trips"), F.count_distinct("file_name").alias("files"))
