@@ -34,9 +34,22 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (five-word shingles, similarity 0.8 or more)."""
-    extra = near_dup.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(extra, docs.doc_id == extra["_copy"], "left_anti")
+    """Keep one row of each group of near duplicates (five-word shingles, similarity 0.8 or more).
+
+    Rows are told apart by a number of their own, since a doc_id may be null or
+    stand in several rows. The row with the smallest doc_id stays.
+    """
+    with Scratch(spark, "one-of-each") as scratch:
+        rows = scratch.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", keep=True)
+        alike = near_dup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+        members = alike.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+        groups = members.where("_row <> _group").select("_group").distinct()
+        members = members.join(groups, "_group").join(rows.select("_row", "doc_id"), "_row")
+        members = scratch.save(members, "members")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+        stay = members.groupBy("_group").agg(first.alias("_row")).select("_row")
+        extra = scratch.save(members.select("_row").join(stay, "_row", "left_anti"), "extra", keep=True)
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
