@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tripwise.llm import toxicity
 
 
 def made_up_text(name: str, words: int = 60) -> str:
@@ -22,3 +23,14 @@ def test_one_row_of_each_group_keeps_its_text(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted((r["doc_id"] for r in packed), key=str) == [i for i, _ in expected]
     assert all(r["length"] > 60 for r in packed)
+
+
+def test_filters_without_labels_keep_all(spark, tmp_path):
+    docs = spark.createDataFrame([(i, made_up_text(f"t{i}x", i)) for i in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None, None) for i in range(50)], "doc_id long, quality int, toxic int")
+    for name, some in (("none", labels.limit(0)), ("null", labels)):
+        some.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.keep_good_quality(spark, docs, f"{tmp_path}/{name}").count() == 50
+        assert corpus_pipeline.keep_harmless(spark, docs, f"{tmp_path}/{name}").count() == 50
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.selectExpr("doc_id", "toxic label")))
+    assert {(r["severity"], r["toxic"]) for r in scored.collect()} == {(0.0, False)}

@@ -96,9 +96,14 @@ class FactorisationMachine:
 
     @staticmethod
     def fit(rows: SparseRows, labels: np.ndarray, epochs: int = 6, batch: int = 400, shrink: float = 1e-5) -> FactorisationMachine:
-        """Minimise the logistic loss; the result depends only on the rows and their order."""
+        """Minimise the logistic loss; the result depends only on the rows and their order.
+
+        Without rows, all margins are zero.
+        """
+        if not len(labels):
+            return FactorisationMachine(np.zeros(1), np.zeros(N_FEATURES), np.zeros((N_FEATURES, RANK)))
         random = np.random.default_rng(0)
-        start = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)) if len(labels) else 0.0
+        start = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         model = FactorisationMachine(
             np.array([start]), np.zeros(N_FEATURES), random.normal(0, 0.01, (N_FEATURES, RANK))
         )

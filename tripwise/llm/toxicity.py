@@ -59,7 +59,9 @@ class OrdinalRegression:
 
     @staticmethod
     def fit(rows: SparseRows, grades: np.ndarray, steps: int = 1500, shrink: float = 1e-3) -> OrdinalRegression:
-        """Maximise the likelihood of the grades (0, 1, 2 ...)."""
+        """Maximise the likelihood of the grades (0, 1, 2 ...); without rows there is no threshold, and no grade above 0."""
+        if not len(grades):
+            return OrdinalRegression(np.zeros(BUCKETS), np.empty(0))
         top = int(grades.max(initial=1))
         weights = np.zeros(BUCKETS)
         used, ids = np.unique(rows.ids, return_inverse=True)
@@ -67,7 +69,7 @@ class OrdinalRegression:
         own, first, gaps = np.zeros(len(used)), np.zeros(1), np.zeros(top - 1)
         each = np.repeat(np.arange(len(rows)), np.diff(rows.offsets))
         adam = Adam(0.05, own, first, gaps)
-        for _ in range(steps if len(grades) else 0):
+        for _ in range(steps):
             thresholds = first + np.append(0, np.cumsum(np.exp(gaps)))
             place_on_scale = rows.sums(own[rows.ids] * rows.values)
             above = np.column_stack((np.ones(len(grades)), sigmoid(place_on_scale[:, None] - thresholds), np.zeros(len(grades))))
@@ -121,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROW
     """Learn severity from documents with labels (doc_id, label), from at most ``most_rows`` of them.
 
     Labels are grades from 0; if they are only 0 and 1, ``grade_by_extent`` splits
-    the toxic ones in two. Without labels, all texts score alike.
+    the toxic ones in two. Without labels, every text has severity 0 and is not toxic.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = pick_labelled(texts, labels, most_rows)
@@ -150,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
             for block in W.blocks(batch, "_text"):
                 above = model.exceed(_features(W.split_words(block.column("_text"), lower=True), known))
                 columns = {n: block.column(n) for n in names}
-                yield pa.record_batch(columns | {"severity": above.sum(axis=1), "toxic": above[:, 0] >= 0.5})
+                yield pa.record_batch(columns | {"severity": above.sum(axis=1), "toxic": (above[:, :1] >= 0.5).any(axis=1)})
 
     schema = docs.withColumns({"severity": F.lit(0.0), "toxic": F.lit(True)}).schema
     return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(run, schema)
