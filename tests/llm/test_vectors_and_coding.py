@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from tripwise.llm import chat, near_vectors, pieces, top_k
+from tripwise.llm import byte_bpe, chat, near_vectors, pieces, top_k
 
 
 def made_up_vectors(spark):
@@ -67,3 +68,14 @@ def test_pieces_equal_the_library_and_round_trip():
     ids, offsets = encoder.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [library.encode(t or "") for t in texts]
     assert encoder.decode(ids, offsets).to_pylist() == [t or "" for t in texts]
+
+
+def test_token_ids_equal_the_library_where_texts_hold_added_tokens():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = byte_bpe.Encoder(path), Tokenizer.from_file(path)
+    end = "<|endoftext|>"  # made-up texts that spell out the end mark
+    texts = [f"{end}a b", f"a {end} b", f"a  {end}  b\n{end}", f"one{end}{end}two", None, "", end, "plain text", f"<|endoftext{end}|>  "]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [
+        library.encode(t or "", add_special_tokens=False).ids for t in texts
+    ]

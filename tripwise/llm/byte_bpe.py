@@ -3,16 +3,20 @@
 The ids equal those of the ``tokenizers`` library for the same file. They are
 found per distinct text unit, a stretch that starts at a lone space: such a
 vocabulary never joins the two sides of one. Units are looked up by hash, all
-units of a block at once, and only unseen ones are encoded.
+units of a block at once, and only unseen ones are encoded. The file's added
+tokens, such as an end-of-text mark, have one id wherever a text spells them out,
+and what stands between them is encoded as texts of their own.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from tripwise.llm import words as W
@@ -38,6 +42,16 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+def load_added_tokens(path: str) -> dict[str, int]:
+    """The tokens that a byte-level BPE file adds to its vocabulary, and their ids."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens") or ()
+    for token in added:
+        if any(token.get(option) for option in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"added token {token['content']!r} depends on its surroundings, which is not supported")
+    return {token["content"]: token["id"] for token in added}
+
+
 def _units(texts: pa.Array) -> W.Words:
     """Cut texts before each lone space that stands between two visible characters.
 
@@ -115,6 +129,8 @@ class Encoder(UnitMemory):
         self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, i in ranks.items():
             self.token_bytes[i] = len(token)
+        self.added = load_added_tokens(path)
+        self.any_added = "|".join(re.escape(token) for token in sorted(self.added, key=len, reverse=True))
 
     def _together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = np.array(self.bpe.encode_ordinary(b"".join(pieces).decode()), dtype=np.uint32)
@@ -131,7 +147,15 @@ class Encoder(UnitMemory):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text."""
-        return super().encode(_units(texts))
+        if not self.added or not pc.any(pc.match_substring_regex(texts, self.any_added)).as_py():
+            return super().encode(_units(texts))
+        parts = [re.split(f"({self.any_added})", text or "") for text in texts.to_pylist()]  # every second part is an added token
+        tokens = [i % 2 == 1 for text in parts for i in range(len(text))]
+        flat = [part for text in parts for part in text]
+        ids, offsets = super().encode(_units(pa.array(["" if t else part for part, t in zip(flat, tokens)], pa.large_string())))
+        ids = np.insert(ids, offsets[:-1][tokens], [self.added[part] for part, t in zip(flat, tokens) if t])
+        offsets = offsets + np.append(0, np.cumsum(tokens))
+        return ids, offsets[np.append(0, np.cumsum([len(text) for text in parts]))]
 
 
 @lru_cache(maxsize=1)
