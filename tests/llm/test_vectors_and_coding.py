@@ -79,3 +79,19 @@ def test_token_ids_equal_the_library_where_texts_hold_added_tokens():
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [
         library.encode(t or "", add_special_tokens=False).ids for t in texts
     ]
+
+
+def test_top_k_with_repeated_query_rows(spark):
+    vectors, table = made_up_vectors(spark)
+    again = [(0, vectors[0].tolist())] * 30 + [(50, vectors[50].tolist()), (100, (-vectors[100]).tolist())]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + again
+    ids = np.array([i for i, _ in rows])
+    codes = np.floor(np.array([v for _, v in rows]) * 1024).astype(np.int64)
+    found = top_k.top_k(spark.createDataFrame(rows, table.schema), F.col("vec_id") % 50 == 0, k=10).collect()
+    expected = []
+    for query, code in {(int(i), tuple(c)) for i, c in zip(ids, codes.tolist()) if i % 50 == 0}:
+        scores = codes @ np.array(code)
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:10]
+        expected += [(query, rank, ids[i], scores[i]) for rank, i in enumerate(best, 1)]
+    assert len(expected) == 70  # 100 has two different vectors
+    assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == sorted(expected)

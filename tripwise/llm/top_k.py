@@ -83,9 +83,9 @@ class _Sum:
         return [np.zeros_like(some) if p is None else p for p in out]
 
 
-def _kth_value(planes: list[np.ndarray], valid: np.ndarray, k: int) -> np.ndarray:
-    """Each query's k-th highest sum, found from the most significant slice downward."""
-    tied = np.repeat(valid[None], len(planes[0]), axis=0)
+def _kth_value(planes: list[np.ndarray], valid: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Each query's k-th highest sum among its valid rows, found from the most significant slice downward."""
+    tied = valid
     above = np.zeros(len(tied), dtype=np.int64)
     value = np.zeros(len(tied), dtype=np.int64)
     for weight in range(len(planes) - 1, -1, -1):
@@ -99,8 +99,8 @@ def _kth_value(planes: list[np.ndarray], valid: np.ndarray, k: int) -> np.ndarra
 
 
 def _at_least(planes: list[np.ndarray], valid: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """Bitmaps of the rows whose sum reaches each query's bound."""
-    equal, above = np.repeat(valid[None], len(least), axis=0), np.zeros_like(planes[0])
+    """Bitmaps of the valid rows whose sum reaches each query's bound."""
+    equal, above = valid.copy(), np.zeros_like(planes[0])
     for weight in range(len(planes) - 1, -1, -1):
         wanted = (least >> weight & 1).astype(bool)[:, None]
         above |= np.where(wanted, 0, equal & planes[weight])
@@ -109,9 +109,11 @@ def _at_least(planes: list[np.ndarray], valid: np.ndarray, least: np.ndarray) ->
 
 
 def _search_block(ids, values, low, shift, slices, query_ids, queries, k):
-    """The k best rows of an index block for each query, never the query's own row."""
+    """The k best rows of an index block for each query, never one with the query's own id."""
     n, dims = values.shape
-    valid = np.packbits(np.arange(slices.shape[2] * 64) < n, bitorder="little").view(np.uint64)
+    others = np.zeros((len(queries), slices.shape[2] * 64), dtype=bool)
+    others[:, :n] = ids != query_ids[:, None]
+    valid = np.packbits(others, axis=1, bitorder="little").view(np.uint64)
     drop = max(int(np.abs(queries).max()).bit_length() - WEIGHT_BITS, 0)
     weights = np.sign(queries) * ((np.abs(queries) + (1 << drop >> 1)) >> drop)
     total = _Sum()
@@ -130,14 +132,13 @@ def _search_block(ids, values, low, shift, slices, query_ids, queries, k):
     error = (1 << shift) * np.linalg.norm(queries - (weights << drop), axis=1) * np.linalg.norm(codes - middle, axis=1).max()
     error += np.linalg.norm(queries, axis=1) * np.linalg.norm(rest, axis=1).max()
     slack = np.ceil(2 * error / (1 << (shift + drop))).astype(np.int64) + 1
-    least = np.maximum(_kth_value(planes, valid, min(k + 1, n)) - slack, 0)
+    least = np.maximum(_kth_value(planes, valid, np.minimum(k, others.sum(axis=1))) - slack, 0)
     near = _at_least(planes, valid, least)
     for i, query in enumerate(queries):
         rows = np.flatnonzero(np.unpackbits(near[i].view(np.uint8), bitorder="little"))
-        rows = rows[ids[rows] != query_ids[i]]
         scores = (values[rows] * query).sum(axis=1)
         best = np.lexsort((ids[rows], -scores))[:k]
-        yield query_ids[i], ids[rows[best]], scores[best]
+        yield ids[rows[best]], scores[best]
 
 
 def _search(k: int):
@@ -147,6 +148,7 @@ def _search(k: int):
                 row = {name: batch.column(name)[r].as_py() for name in batch.schema.names}
                 dims = row["dims"]
                 read = lambda name, kind=np.int64: np.frombuffer(row[name], dtype=kind)
+                query_ids, query_keys = read("query_ids"), read("query_keys")
                 found = list(
                     _search_block(
                         read("ids"),
@@ -154,20 +156,22 @@ def _search(k: int):
                         read("low"),
                         row["shift"],
                         read("slices", np.uint64).reshape(SLICES, dims, -1),
-                        read("query_ids"),
+                        query_ids,
                         read("queries").reshape(-1, dims),
                         k,
                     )
                 )
+                counts = [len(v) for v, _ in found]
                 yield pa.record_batch(
                     {
-                        "query_id": np.repeat([q for q, _, _ in found], [len(v) for _, v, _ in found]).astype(np.int64),
-                        "vec_id": np.concatenate([v for _, v, _ in found]),
-                        "score": np.concatenate([s for _, _, s in found]),
+                        "query_id": np.repeat(query_ids, counts),
+                        "query_key": np.repeat(query_keys, counts),
+                        "vec_id": np.concatenate([v for v, _ in found]),
+                        "score": np.concatenate([s for _, s in found]),
                     }
                 )
 
-    return run, "query_id long, vec_id long, score long"
+    return run, "query_id long, query_key long, vec_id long, score long"
 
 
 def _pack_queries(table: pa.Table) -> pa.Table:
@@ -175,6 +179,7 @@ def _pack_queries(table: pa.Table) -> pa.Table:
         {
             "dims": table["dims"][:1],
             "query_ids": [table["vec_id"].to_numpy().tobytes()],
+            "query_keys": [table["key"].to_numpy().tobytes()],
             "queries": [matrix(table["values"]).tobytes()],
         }
     )
@@ -190,8 +195,10 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
 
     Vectors that are null, empty, or hold a null or non-finite component take no
     part; only vectors of one length are compared. Rows that repeat a vec_id are
-    candidates each, but not for a query with that id. An empty table gives an
-    empty result. Blocks of queries meet blocks of rows; each meeting returns k rows a query.
+    candidates each, but not for a query with that id. Query rows that agree in
+    vec_id and components are one query; if only the vec_id agrees, each has its
+    own k rows. An empty table gives an empty result. Blocks of queries meet blocks
+    of rows; each meeting returns k rows a query.
     """
     with Scratch(embeddings.sparkSession, "top-k") as scratch:
         rows = usable_vectors(embeddings).withColumn("values", F.transform("vector", lambda x: F.floor(x * scale))).drop("vector")
@@ -202,10 +209,12 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
         index = index.applyInArrow(
             _slice_block, "dims int, block int, ids binary, rows binary, low binary, shift int, slices binary"
         )
-        queries = rows.where(is_query).withColumn("part", dealt(asked)).groupBy("dims", "part")
-        queries = queries.applyInArrow(_pack_queries, "dims int, query_ids binary, queries binary")
+        queries = rows.where(is_query).distinct().withColumns({"part": dealt(asked), "key": F.xxhash64("values")})
+        queries = queries.groupBy("dims", "part").applyInArrow(
+            _pack_queries, "dims int, query_ids binary, query_keys binary, queries binary"
+        )
         queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         found = index.join(queries, ["dims", "block"]).mapInArrow(*_search(k))
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
         best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         return scratch.save(best.select("query_id", "rank", "vec_id", "score"), "best", keep=True)
