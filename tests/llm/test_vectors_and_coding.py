@@ -95,3 +95,13 @@ def test_top_k_with_repeated_query_rows(spark):
         expected += [(query, rank, ids[i], scores[i]) for rank, i in enumerate(best, 1)]
     assert len(expected) == 70  # 100 has two different vectors
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == sorted(expected)
+
+
+def test_near_vectors_of_a_rare_length_among_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "TILE", 60)
+    vectors, table = made_up_vectors(spark)
+    rare = spark.createDataFrame([(1000 + i, [1.0, 2.0 + i / 100]) for i in range(4)], table.schema)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(table.where("vec_id < 900").union(rare)).collect()}
+    assert [found[i] for i in range(300)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert [found[1000 + i] for i in range(4)] == [3] * 4

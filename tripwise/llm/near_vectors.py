@@ -70,16 +70,21 @@ def _forest(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _compare(threshold: float, axes: dict[int, np.ndarray]):
-    """Compare two tiles, or one with itself: links per vector, and a spanning forest of the links."""
+    """Compare two tiles, or one with itself: links per vector, and a spanning forest of the links.
+
+    Of two tiles, one may have no vectors of the group's length; then there is nothing to compare.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
         ids, copies, tile = (table[c].to_numpy() for c in ("vec_id", "copies", "tile"))
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        same, split = low == high, int(np.searchsorted(tile, low, "right"))
+        if not same and split in (0, len(ids)):
+            return pa.table({"a": ids[:0], "b": ids[:0], "links": ids[:0]})
         unit = matrix(table["vector"])
         unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
         turned = unit @ axes[unit.shape[1]]
-        split = int(np.searchsorted(tile, tile[0], "right"))
-        same = split == len(ids)
         first, second = np.arange(split), np.arange(0 if same else split, len(ids))
         leads = sorted({max(1, int(unit.shape[1] * s)) for s in STEPS})
         # the length of what is left stands in as one more coordinate, so one product gives the bound
