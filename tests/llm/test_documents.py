@@ -103,3 +103,17 @@ def test_empty_tables(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     results = (near_dup.near_duplicates(none), repeats.remove_repeats(none), packing.pack_documents(none, path), sharding.shard_documents(none, 8))
     assert [r.count() for r in results] == [0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("percent", [10, 30, 50, 60, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    rows, bands = near_dup.band_layout(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 2e-6
+
+
+def test_near_duplicates_at_a_low_threshold(spark):
+    # made up: pairs that share 60 of 100 words, so 60 % of all one-word shingles
+    text = lambda pair, side: " ".join([f"s{pair}x{i}" for i in range(60)] + [f"o{pair}{side}{i}" for i in range(20)])
+    pairs = spark.createDataFrame([(2 * p + s, text(p, "ab"[s])) for p in range(200) for s in (0, 1)], "doc_id long, text string")
+    found = near_dup.near_duplicates(pairs, width=1, percent=60).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)

@@ -8,6 +8,7 @@ two documents differ; the pairs that remain are compared on their full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,15 +21,32 @@ from tripwise.llm import words as W
 from tripwise.llm.components import connected_components
 from tripwise.llm.scratch import Scratch
 
-#: MinHash samples per band and bands: two sets of similarity 0.85 share a band but for one case in 500,000.
-ROWS, BANDS = 6, 28
-SAMPLES = ROWS * BANDS
+#: Chance at most that two sets whose similarity is just the threshold share no band.
+MISS = 2e-6
+#: MinHash samples per document, unless bands of a single sample already need more.
+MOST_SAMPLES = 192
 #: Bits of an odd sketch.
 SKETCH_BITS = 256
 #: Documents and shingles that one comparison task holds on each side.
 TILE_DOCS, TILE_SHINGLES = 2_000, 1_500_000
 
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def band_layout(percent: int) -> tuple[int, int]:
+    """Samples per band and number of bands for a threshold: the longest bands that keep to ``MISS``."""
+
+    def bands(rows: int) -> int:
+        apart = 1 - (percent / 100) ** rows
+        return math.ceil(math.log(MISS) / math.log(apart)) if apart > 0 else 1
+
+    rows = 1
+    while (rows + 1) * bands(rows + 1) <= MOST_SAMPLES:
+        rows += 1
+    return rows, bands(rows)
+
+
+def _factors(samples: int) -> np.ndarray:
+    """The odd factors that tell MinHash samples apart."""
+    return np.random.default_rng(7).integers(1, 1 << 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
@@ -69,12 +87,12 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(packed & np.uint64((1 << 54) - 1), at)
 
 
-def minhash(sets: ShingleSets) -> np.ndarray:
-    """MinHash samples of non-empty sets, one row per sample."""
+def minhash(sets: ShingleSets, factors: np.ndarray) -> np.ndarray:
+    """MinHash samples of non-empty sets, one row per factor."""
     items, starts = W.mix(sets.items), sets.offsets[:-1]
-    out = np.empty((SAMPLES, len(starts)), dtype=np.uint64)
+    out = np.empty((len(factors), len(starts)), dtype=np.uint64)
     work = np.empty_like(items)
-    for i, factor in enumerate(_FACTORS):
+    for i, factor in enumerate(factors):
         np.multiply(items, factor, out=work)
         np.minimum.reduceat(work, starts, out=out[i])
     return W.mix(out)
@@ -90,18 +108,23 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return out
 
 
-def most_differing_bits(similarity: float, sigmas: float = 6.0) -> int:
+def most_differing_bits(similarity: float, samples: int, sigmas: float = 6.0) -> int:
     """Sketch bits in which two sets of at least this similarity may differ, but for chances below 1e-8.
 
     The samples in which the sets disagree are binomial; each flips two bits at
-    random, which leaves n/2 * (1 - exp(-2 * flips / n)) odd ones on average.
+    random, which leaves n/2 * (1 - exp(-2 * flips / n)) odd ones on average, with
+    a deviation of at most sqrt(n) / 2.
     """
-    differ = SAMPLES * (1 - similarity) + sigmas * np.sqrt(SAMPLES * similarity * (1 - similarity))
-    odd = SKETCH_BITS / 2 * (1 - np.exp(-4 * min(differ, SAMPLES) / SKETCH_BITS))
-    return int(np.ceil(odd + 2 * np.sqrt(odd)))
+    odd = lambda differ: SKETCH_BITS / 2 * (1 - np.exp(-4 * min(differ, samples) / SKETCH_BITS))
+    usual = samples * (1 - similarity)
+    many = odd(usual + sigmas * np.sqrt(usual * similarity))
+    return int(np.ceil(max(many + 2 * np.sqrt(many), odd(usual) + sigmas * np.sqrt(SKETCH_BITS) / 2)))
 
 
-def _signatures(width: int):
+def _signatures(width: int, percent: int):
+    rows, n_bands = band_layout(percent)
+    factors = _factors(rows * n_bands)
+    numbers = np.arange(n_bands, dtype=np.uint64)[:, None]
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +139,9 @@ def _signatures(width: int):
                     filled = ShingleSets(sets.items, at)
                     for row, seed in zip(marks, (1, 2)):
                         row[some] = np.add.reduceat(W.mix(sets.items + np.uint64(seed << 60)), at[:-1])
-                    samples = minhash(filled)
-                    keys = samples.reshape(BANDS, ROWS, -1)
-                    keys = W.mix((keys * _FACTORS[:ROWS, None]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)[:, None])
+                    samples = minhash(filled, factors)
+                    keys = samples.reshape(n_bands, rows, -1)
+                    keys = W.mix((keys * factors[:rows, None]).sum(axis=1) + numbers)
                     for t, key, sketch in zip(some, keys.T.astype(np.int64), odd_sketches(samples)):
                         bands[t], sketches[t] = key, sketch.tobytes()
                 yield pa.record_batch(
@@ -146,7 +169,7 @@ def _linked_pairs(sets: ShingleSets, sketches: np.ndarray, side: np.ndarray, per
     label, found = np.arange(n), []
     _, local = np.unique(sets.items, return_inverse=True)
     marked = np.zeros(len(sets.items) + 1, dtype=bool)
-    most = most_differing_bits(percent / 100)
+    most = most_differing_bits(percent / 100, math.prod(band_layout(percent)))
     for i in range(n - 1):
         rest = np.arange(i + 1, n)
         able = (label[i + 1 :] != label[i]) & (100 * np.minimum(sizes[i + 1 :], sizes[i]) >= percent * np.maximum(sizes[i + 1 :], sizes[i]))
@@ -204,7 +227,10 @@ def _confirm(width: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100 (1 to 100).
+
+    The bands fit the threshold: of the pairs with just that similarity, at most 2
+    in a million (``MISS``) are not compared, and fewer of those more alike.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Words are lower-cased (A-Z) runs of non-blank characters. Returns one row per
@@ -224,7 +250,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with Scratch(spark, "near-duplicates") as scratch:
-        signed = scratch.save(texts.mapInArrow(*_signatures(width)), "signatures")
+        signed = scratch.save(texts.mapInArrow(*_signatures(width, percent)), "signatures")
         some = signed.where("n_shingles > 0 and doc_id is not null")
         firsts = scratch.save(
             some.groupBy("set_a", "set_b", "n_shingles")
