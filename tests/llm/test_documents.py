@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripwise.llm import near_dup, packing, quality, repeats, sharding, toxicity
+from tripwise.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, shard string, component string"
 LONG = " ".join(f"w{i}" for i in range(3000))
@@ -117,3 +118,10 @@ def test_near_duplicates_at_a_low_threshold(spark):
     pairs = spark.createDataFrame([(2 * p + s, text(p, "ab"[s])) for p in range(200) for s in (0, 1)], "doc_id long, text string")
     found = near_dup.near_duplicates(pairs, width=1, percent=60).collect()
     assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
+def test_repeated_rows_share_one_list_of_passages(spark):
+    many = spark.createDataFrame([(None, PASSAGE)] * 20 + [(1, f"{PASSAGE} more")], "doc_id long, text string")
+    with Scratch(spark, "passages") as scratch:
+        found = repeats.repeated_passages(many, 35, scratch).collect()
+    assert len(found) == 2 and all(len(r["passages"]) == len(set(r["passages"])) for r in found)

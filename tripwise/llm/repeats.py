@@ -196,7 +196,8 @@ def repeated_passages(docs: DataFrame, width: int, scratch: Scratch) -> DataFram
     """Maximal word spans of each text whose every run of ``width`` words occurs elsewhere too.
 
     Returns (_row_key, passages), passages being an array of (first, last) word
-    numbers from 0, unordered and possibly overlapping; texts without any have no row.
+    numbers from 0, unordered and possibly overlapping, each once however many rows
+    share the key; texts without any have no row.
     """
     texts = _keyed(docs).select(F.col("_row_key").alias("key"), F.col("text").cast("string").alias("text"))
     seen = scratch.save(texts.mapInArrow(*_prefixes(width)), "prefixes")
@@ -207,7 +208,7 @@ def repeated_passages(docs: DataFrame, width: int, scratch: Scratch) -> DataFram
     spans = stretches.select("content", "key", "start").join(_repeated_runs(stretches, width, scratch), "content")
     return scratch.save(
         spans.groupBy(F.col("key").alias("_row_key")).agg(
-            F.collect_list(
+            F.collect_set(
                 F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + width - 1).alias("last"))
             ).alias("passages")
         ),
