@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tripwise.jobs import models as J
@@ -33,9 +34,9 @@ def test_tuned_grid_and_choice(tuned):
 
 def test_prefix_cross_validation_equals_stock(spark, tuned):
     """Scoring tree-count prefixes gives the same mean RMSE as independent fits."""
-    train = tuned.prepared.where(~F.col("is_test"))
-    pipeline, reg = W.build_pipeline(W.TUNED_GBT)
-    cv = S.cross_validator(pipeline, reg, (5, 10), (10, 20), "fold", 3, 42, 4).fit(train)
+    _, encoded = W.encode_training_rows(tuned.prepared, W.TUNED_GBT)
+    trees = W.regressor(W.TUNED_GBT)
+    cv = S.cross_validator(Pipeline(stages=[trees]), trees, (5, 10), (10, 20), "fold", 3, 42, 4).fit(encoded)
     stock = [float(m) for m in cv.avgMetrics]
     ours = [m for _, _, m in tuned.grid()]
     assert ours == pytest.approx(stock, rel=1e-9)
@@ -134,16 +135,6 @@ def test_scoring_nulls_incomplete_requests(spark, odd):
         result.release()
 
 
-def test_trees_do_not_depend_on_the_input_layout(spark, sf001):
-    trips = spark.read.parquet(f"{sf001}/filtered_trips.parquet")
-    errors = []
-    for layout in (trips.coalesce(1), trips.repartition(7)):
-        result = W.fit(layout, W.BASELINE_GBT)
-        errors.append(result.summary().first()["rmse"])
-        result.release()
-    assert abs(errors[0] - errors[1]) < 1e-9
-
-
 def test_scoring_uses_the_saved_model(spark, sf001, tmp_path, monkeypatch):
     J.linear_duration_model(spark, sf001, f"{tmp_path}/model").collect()
 

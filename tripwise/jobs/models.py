@@ -40,6 +40,34 @@ DRIFT_FEATURES = (
     "pickup_minute",
     "day_of_week",
 )
+#: Training and held-out rows of ``raw_gbt_duration_model``, in DuckDB SQL over trip_records.
+RAW_MODEL_COUNTS_SQL = r"""
+WITH distinct_trips AS (
+    SELECT DISTINCT * EXCLUDE (medallion, hack_license, rate_code, store_and_fwd_flag) FROM trip_records
+), kept AS (
+    SELECT ('0x' || substr(md5('42:' || trip_id), 1, 8))::BIGINT % 100 >= 80 AS held_out
+    FROM distinct_trips t
+    WHERE NOT EXISTS (SELECT 1 FROM (SELECT unnest([t.trip_distance, t.pickup_longitude, t.pickup_latitude,
+                                                    t.dropoff_longitude, t.dropoff_latitude]) AS x) WHERE x IS NULL OR isnan(x))
+      AND vendor_id IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_time_in_secs IS NOT NULL
+      AND passenger_count <> 0 AND trip_distance <> 0
+      AND regexp_full_match(trim(pickup_datetime), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+      AND TRY_CAST(replace(trim(pickup_datetime), 'T', ' ') AS TIMESTAMP) IS NOT NULL
+)
+SELECT count(*) FILTER (NOT held_out) AS n_train, count(*) FILTER (held_out) AS n_test FROM kept
+"""
+#: Rows of ``raw_to_tuned_gbt`` in DuckDB SQL over trip_records; which of them are held out depends on the export's numbers.
+EXPORTED_MODEL_COUNT_SQL = r"""
+SELECT count(*) AS n_rows
+FROM trip_records
+WHERE trip_distance <> 0 AND NOT isnan(trip_distance)
+  AND trip_time_in_secs > 60 AND trip_time_in_secs <= 7200
+  AND passenger_count > 0 AND passenger_count <= 6
+  AND pickup_latitude BETWEEN 40.4774 AND 40.9176 AND pickup_longitude BETWEEN -74.2591 AND -73.7004
+  AND dropoff_latitude BETWEEN 40.4774 AND 40.9176 AND dropoff_longitude BETWEEN -74.2591 AND -73.7004
+  AND regexp_full_match(trim(pickup_datetime), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+  AND TRY_CAST(replace(trim(pickup_datetime), 'T', ' ') AS TIMESTAMP) IS NOT NULL
+"""
 SUMMARY_SCHEMA = "n_train bigint, n_test bigint, rmse double, mae double, r2 double"
 
 
@@ -221,12 +249,28 @@ def fit_gbt(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "tree_index int, weight double, depth int, leaves int")
 
 
-def raw_gbt_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees on cleaned raw records with calendar features; model saved."""
-    rows = raw_model_rows(read_table(spark, folder, TRIP_RECORDS))
-    result = W.fit(rows, W.RAW_GBT)
+def write_raw_model_rows(raw: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned, numbered records to a new path and read them back.
+
+    The numbers depend on how the rows were partitioned, so they are settled by
+    writing them once. Training and later looks at a prediction then mean the same
+    row by the same number.
+    """
+    rows = raw_model_rows(raw)
+    rows.write.parquet(path)
+    return raw.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def raw_gbt_duration_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Boosted trees on cleaned raw records with calendar features.
+
+    ``output``, which must be new, or a new run folder gets the cleaned and
+    numbered rows as ``rows`` and the whole fitted pipeline as ``model``.
+    """
+    output = output or new_run_folder(spark, "raw_gbt_duration_model")
+    result = W.fit(write_raw_model_rows(read_table(spark, folder, TRIP_RECORDS), f"{output}/rows"), W.RAW_GBT)
     try:
-        S.save_model(result.model, f"{new_run_folder(spark, 'raw_gbt_duration_model')}/model")
+        S.save_model(result.model, f"{output}/model")
         summary = _summary(result)
     finally:
         result.release()
@@ -307,7 +351,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     model's small per-level jobs run, the others use the free task slots.
     """
     filtered = _filtered(spark, folder)
-    raw = raw_model_rows(read_table(spark, folder, TRIP_RECORDS))
+    raw = write_raw_model_rows(read_table(spark, folder, TRIP_RECORDS), f"{new_run_folder(spark, 'model_comparison')}/rows")
     runs = (
         ("linear", filtered, W.LINEAR),
         ("tuned_gbt", filtered, W.TUNED_GBT),
@@ -325,20 +369,22 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, n_test bigint, rmse double, mae double, r2 double")
 
 
-def raw_to_tuned_gbt(spark: SparkSession, folder: str) -> DataFrame:
+def raw_to_tuned_gbt(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export raw records to the filtered layout as CSV, then tune boosted trees on it.
 
-    The export is written and read back; rows whose pickup time does not
-    parse are left out before the tuned model's cleaning and features.
+    The export is written as ``export`` below ``output``, which must be new, or a
+    new run folder, and read back; the fitted pipeline goes beside it as ``model``.
+    Rows whose pickup time does not parse are left out before the tuned model's
+    cleaning and features.
     """
-    run = new_run_folder(spark, "raw_to_tuned_gbt")
-    exported = export_trips(read_table(spark, folder, TRIP_RECORDS), f"{run}/export")
+    output = output or new_run_folder(spark, "raw_to_tuned_gbt")
+    exported = export_trips(read_table(spark, folder, TRIP_RECORDS), f"{output}/export")
     rows = exported.withColumn("pickup_datetime", local_time("pickup_datetime")).where(
         F.col("pickup_datetime").isNotNull()
     )
     result = W.fit(rows, W.TUNED_GBT)
     try:
-        S.save_model(result.model, f"{run}/model")
+        S.save_model(result.model, f"{output}/model")
         s = _summary(result)
     finally:
         result.release()

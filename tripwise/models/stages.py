@@ -57,9 +57,9 @@ def standard_scaler(input_col: str = FEATURES, output: str = SCALED) -> Standard
     return StandardScaler(inputCol=input_col, outputCol=output, withMean=False, withStd=True)
 
 
-def min_max_scaler(input_col: str = FEATURES, output: str = SCALED) -> MinMaxScaler:
-    """(x - min) / (max - min) per feature into [0, 1]; max = min gives 0.5."""
-    return MinMaxScaler(inputCol=input_col, outputCol=output, min=0.0, max=1.0)
+def min_max_scaler(input_col: str = FEATURES, output: str = SCALED, lowest: float = 0.0) -> MinMaxScaler:
+    """(x - min) / (max - min) per feature into [``lowest``, 1]; max = min gives the middle."""
+    return MinMaxScaler(inputCol=input_col, outputCol=output, min=lowest, max=1.0)
 
 
 def linear_regression(features_col: str = SCALED) -> LinearRegression:
@@ -87,8 +87,9 @@ def gbt_regression(
     max_bins: int = 32,
     seed: int = 42,
     cache_node_ids: bool = False,
+    min_leaf_rows: int = 1,
 ) -> GBTRegressor:
-    """Gradient-boosted regression trees under squared error.
+    """Gradient-boosted regression trees under squared error; no leaf holds fewer than ``min_leaf_rows`` rows.
 
     ``cache_node_ids`` keeps each row's tree node in a cached column instead
     of walking the tree from the root at every level; on large inputs with
@@ -103,6 +104,7 @@ def gbt_regression(
         maxDepth=max_depth,
         stepSize=step_size,
         maxBins=max_bins,
+        minInstancesPerNode=min_leaf_rows,
         seed=seed,
         lossType="squared",
         subsamplingRate=1.0,

@@ -12,28 +12,31 @@ slots), the scaler, the regressor and an optional tuning grid. The runner
 6. scores the held-out rows and reports counts and hold-out error.
 
 The prepared table is narrow (key, label, features, flags) and is persisted
-for the duration of the fit, since tree training and cross-validation scan
-it many times; it is released afterwards.
+until the result is released. Boosted trees learn from bins of the features
+(``models.binning``): a second, still narrower table holds the binned vectors,
+which all folds, all grid points and the last fit share.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.functions import features as FX
 from tripwise.functions.time import local_time
 from tripwise.models import stages as S
+from tripwise.models.binning import BINS, quantile_bins
 from tripwise.models.metrics import error_aggregates
 from tripwise.operators import cleaning as C
 from tripwise.operators.splitting import fold_of, is_test
-from tripwise.storage import shared_folder
 
 # Features of the least-squares model, in vector order; Sunday is the base
 # day, so only six weekday indicators enter next to the intercept.
@@ -160,8 +163,8 @@ class Workflow:
     test_percent: int = 20
     parallelism: int = 8
     cache_node_ids: bool = False
-    checkpoint: bool = False
-    training_partitions: int | None = None
+    #: Several features often split a handful of rows alike, and rounding would choose between them.
+    min_leaf_rows: int = 20
     extra_columns: tuple[str, ...] = field(default=())
 
     @property
@@ -169,8 +172,8 @@ class Workflow:
         return bool(self.depths) and bool(self.iters)
 
 
-#: Partitions that boosted trees are trained on. Trees depend on them, so they are fixed; raise them for larger tables.
-TREE_PARTITIONS = 16
+#: Training rows below which a task costs more to start than to run.
+TASK_ROWS = 20_000
 
 LINEAR = Workflow(
     name="linear",
@@ -188,14 +191,12 @@ TUNED_GBT = Workflow(
     cleaning=(C.clean_for_gbt,),
     depths=(5, 10),
     iters=(10, 20),
-    training_partitions=TREE_PARTITIONS,
 )
 
 BASELINE_GBT = Workflow(
     name="baseline_gbt",
     features=BASELINE_GBT_FEATURES,
     estimator="gbt",
-    training_partitions=TREE_PARTITIONS,
 )
 
 RAW_GBT = Workflow(
@@ -203,8 +204,6 @@ RAW_GBT = Workflow(
     features=RAW_GBT_FEATURES,
     estimator="gbt",
     key="trip_id",
-    checkpoint=True,
-    training_partitions=TREE_PARTITIONS,
 )
 
 
@@ -233,30 +232,42 @@ def prepare(df: DataFrame, wf: Workflow) -> DataFrame:
     )
 
 
-def build_pipeline(wf: Workflow) -> tuple[Pipeline, object]:
-    """The unfitted pipeline and its regressor stage.
+def encoder(wf: Workflow, train: DataFrame) -> PipelineModel:
+    """The fitted stages that turn a row's features into the vector that the regressor reads.
 
     The assembler keeps invalid values as NaN so that a saved model can score
     incomplete requests; training rows are already complete.
     """
-    stages = [S.assembler(wf.features, S.FEATURES, handle_invalid="keep")]
-    features_col = S.FEATURES
+    stages, columns = [], list(wf.features)
+    if wf.estimator == "gbt":
+        bins = quantile_bins(train, columns)
+        stages, columns = [bins], bins.getOutputCols()
+    stages.append(S.assembler(columns, S.FEATURES, handle_invalid="keep"))
     if wf.scaler == "standard":
         stages.append(S.standard_scaler(S.FEATURES, S.SCALED))
-        features_col = S.SCALED
     elif wf.scaler == "min_max":
-        stages.append(S.min_max_scaler(S.FEATURES, S.SCALED))
-        features_col = S.SCALED
+        # Spark infers how many zeros its samples hold, and may miss that there are any: binned features have none.
+        stages.append(S.min_max_scaler(S.FEATURES, S.SCALED, lowest=1 / BINS if wf.estimator == "gbt" else 0.0))
+    return Pipeline(stages=stages).fit(train)
+
+
+def regressor(wf: Workflow) -> Estimator:
+    """The unfitted regressor of a workflow."""
+    vector = S.SCALED if wf.scaler else S.FEATURES
     if wf.estimator == "linear":
-        reg = S.linear_regression(features_col)
-    elif wf.estimator == "gbt":
-        reg = S.gbt_regression(
-            features_col, wf.max_iter, wf.max_depth, wf.step_size, seed=wf.seed, cache_node_ids=wf.cache_node_ids
+        return S.linear_regression(vector)
+    if wf.estimator == "gbt":
+        return S.gbt_regression(
+            vector,
+            wf.max_iter,
+            wf.max_depth,
+            wf.step_size,
+            max_bins=BINS + 1,  # one for the zeros that Spark may suppose
+            seed=wf.seed,
+            cache_node_ids=wf.cache_node_ids,
+            min_leaf_rows=wf.min_leaf_rows,
         )
-    else:
-        raise ValueError(f"unknown estimator {wf.estimator!r}")
-    stages.append(reg)
-    return Pipeline(stages=stages), reg
+    raise ValueError(f"unknown estimator {wf.estimator!r}")
 
 
 @dataclass
@@ -309,7 +320,7 @@ def best_point(points: Sequence[tuple[int, int, float]]) -> tuple[int, int, floa
     return min(points, key=lambda t: (t[2], t[0], t[1]))
 
 
-def prefix_rmse(model: PipelineModel, rows: DataFrame, counts: Sequence[int]) -> dict[int, float]:
+def prefix_rmse(model: GBTRegressionModel, rows: DataFrame, counts: Sequence[int]) -> dict[int, float]:
     """RMSE on ``rows`` of the first ``k`` trees of a fitted boosted ensemble, per k.
 
     Boosting is sequential and each tree's seed depends only on its position,
@@ -317,15 +328,12 @@ def prefix_rmse(model: PipelineModel, rows: DataFrame, counts: Sequence[int]) ->
     ``k`` iterations would grow. Each tree scores the rows once; the prefix
     sums for every ``k`` come out of a single aggregate pass.
     """
-    *feature_stages, gbt = model.stages
-    df = PipelineModel(stages=feature_stages).transform(rows) if feature_stages else rows
-    weights = gbt.treeWeights
-    deepest = max(counts)
-    for i, tree in enumerate(gbt.trees[:deepest]):
+    weights = model.treeWeights
+    for i, tree in enumerate(model.trees[: max(counts)]):
         scorer = tree.copy()
-        scorer.setFeaturesCol(gbt.getFeaturesCol())
+        scorer.setFeaturesCol(model.getFeaturesCol())
         scorer.setPredictionCol(f"_tree{i}")
-        df = scorer.transform(df)
+        rows = scorer.transform(rows)
     aggs = []
     for k in counts:
         p = F.lit(0.0)
@@ -333,63 +341,66 @@ def prefix_rmse(model: PipelineModel, rows: DataFrame, counts: Sequence[int]) ->
             p = p + F.col(f"_tree{i}") * F.lit(float(weights[i]))
         err = F.col(S.LABEL) - p
         aggs.append(F.sqrt(F.avg(err * err)).alias(f"k{k}"))
-    row = df.agg(*aggs).first()
+    row = rows.agg(*aggs).first()
     return {k: float(row[f"k{k}"]) for k in counts}
 
 
-def cross_validate(train: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
+def cross_validate(encoded: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
     """Mean k-fold RMSE of every (depth, tree count) point of the workflow's grid.
 
     For each fold and depth one ensemble with the largest tree count is fitted
-    on the other folds (the scaler too) and scored on the held fold for every
-    tree count by its prefixes: ``folds x depths`` fits instead of ``folds x
-    depths x counts``, with the same results. Up to ``parallelism`` fits run
-    at once (all six of the default grid) so the cluster stays busy while each
-    tree level's job is small.
+    on the other folds and scored on the held fold for every tree count by its
+    prefixes: ``folds x depths`` fits instead of ``folds x depths x counts``,
+    with the same results. Up to ``parallelism`` fits run at once (all six of
+    the default grid) so the cluster stays busy while each tree level's job is
+    small.
     """
     counts = sorted(set(wf.iters))
     depths = sorted(set(wf.depths))
 
     def run(task: tuple[int, int]) -> tuple[int, int, dict[int, float]]:
-        fold, depth = task
-        fit_wf = replace(wf, max_depth=depth, max_iter=max(counts), depths=(), iters=())
-        pipeline, _ = build_pipeline(fit_wf)
-        model = pipeline.fit(train.where(F.col("fold") != fold))
-        return fold, depth, prefix_rmse(model, train.where(F.col("fold") == fold), counts)
+        depth, fold = task
+        trees = regressor(replace(wf, max_depth=depth, max_iter=max(counts)))
+        model = trees.fit(encoded.where(F.col("fold") != fold))
+        return fold, depth, prefix_rmse(model, encoded.where(F.col("fold") == fold), counts)
 
-    tasks = [(fold, depth) for fold in range(wf.folds) for depth in depths]
+    # The deepest trees take longest and start first.
+    tasks = [(depth, fold) for depth in reversed(depths) for fold in range(wf.folds)]
     with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), wf.parallelism))) as pool:
         results = list(pool.map(run, tasks))
     points = []
     for depth in depths:
         for k in counts:
-            scores = [r[k] for f, d, r in results if d == depth]
+            scores = [r[k] for _, d, r in results if d == depth]
             points.append((depth, k, sum(scores) / len(scores)))
     return points
 
 
-def _materialise(prepared: DataFrame, wf: Workflow) -> DataFrame:
-    """Persist the prepared rows, computing them once.
-
-    Spark samples the trees' split points per partition and in row order. With
-    ``training_partitions`` set, rows are dealt by key and sorted inside each
-    partition, so a fit gives the same trees whatever the input's own layout;
-    unset, the layout stays as it is.
+def _persist(rows: DataFrame) -> DataFrame:
+    """Keep rows for several passes, in partitions that are neither too few for the cores nor tiny.
 
-    With ``checkpoint`` the rows are first written to the session's shared
-    checkpoint folder, cutting the lineage: a lost executor's cached blocks
-    are then re-read from those files instead of recomputed through the
-    cleaning and de-duplication shuffles.
+    Only tables of less than ``TASK_ROWS`` rows a core change their partitions;
+    a large table keeps those that it was read or shuffled in.
     """
-    if wf.training_partitions:
-        order = [wf.key, S.LABEL, *wf.features]
-        prepared = prepared.repartition(wf.training_partitions, wf.key).sortWithinPartitions(*order)
-    if wf.checkpoint:
-        shared_folder(prepared.sparkSession)
-        prepared = prepared.checkpoint(eager=True)
-    cached = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = max(1, math.ceil(kept.count() / TASK_ROWS))
+    spread = min(wanted, kept.sparkSession.sparkContext.defaultParallelism)
+    partitions = kept.rdd.getNumPartitions()
+    if spread <= partitions <= wanted:
+        return kept
+    fitted = kept.coalesce(wanted) if partitions > wanted else kept.repartition(spread)
+    fitted = fitted.persist(StorageLevel.MEMORY_AND_DISK)
+    fitted.count()
+    kept.unpersist()
+    return fitted
+
+
+def encode_training_rows(prepared: DataFrame, wf: Workflow) -> tuple[PipelineModel, DataFrame]:
+    """The fitted encoder, and the training rows as label, fold and vector."""
+    train = prepared.where(~F.col("is_test"))
+    stages = encoder(wf, train)
+    vector = S.SCALED if wf.scaler else S.FEATURES
+    return stages, stages.transform(train).select(S.LABEL, "fold", vector)
 
 
 def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
@@ -400,20 +411,26 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     """
     prepared = prepare(df, wf)
     if persist:
-        prepared = _materialise(prepared, wf)
-    train = prepared.where(~F.col("is_test"))
-    points: list[tuple[int, int, float]] = []
+        prepared = _persist(prepared)
+    encoded, points = None, []
     try:
+        stages, encoded = encode_training_rows(prepared, wf)
+        if wf.estimator == "gbt":
+            encoded = _persist(encoded)
         if wf.tuned:
-            points = cross_validate(train, wf)
+            points = cross_validate(encoded, wf)
             depth, iters, _ = best_point(points)
-            pipeline, _ = build_pipeline(replace(wf, max_depth=depth, max_iter=iters, depths=(), iters=()))
+            wf_fit = replace(wf, max_depth=depth, max_iter=iters)
         else:
-            pipeline, _ = build_pipeline(wf)
-        return FitResult(wf, pipeline.fit(train), prepared, points)
+            wf_fit = wf
+        model = PipelineModel([*stages.stages, regressor(wf_fit).fit(encoded)])
+        return FitResult(wf, model, prepared, points)
     except BaseException:
         prepared.unpersist()
         raise
+    finally:
+        if encoded is not None:
+            encoded.unpersist()
 
 
 def points_frame(spark: SparkSession, points: Sequence[tuple[int, int, float]]) -> DataFrame:
