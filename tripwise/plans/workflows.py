@@ -173,7 +173,7 @@ class Workflow:
 
 
 #: Training rows below which a task costs more to start than to run.
-TASK_ROWS = 20_000
+TASK_ROWS = 100_000
 
 LINEAR = Workflow(
     name="linear",

@@ -289,20 +289,23 @@ def parse_lines(lines: DataFrame, schema: T.StructType, type_checked: Sequence[s
         typed[field.name] = value.cast(field.dataType)
         if field.name in type_checked:
             checks.append(ok)
-    type_ok = F.lit(True)
-    for ok in checks:
-        type_ok = type_ok & ok
+    # Spark does not fuse an operator that holds a lambda into one generated method. It generates many small
+    # ones instead, which the JVM compiles; a method for all cells would be too long for that.
+    type_ok = F.forall(F.array(*checks), lambda ok: ok) if checks else F.lit(True)
     reason = (
         F.when(~F.col("header_ok"), F.lit("header"))
         .when(F.col("_width") != len(names), F.lit("width"))
         .when(~type_ok, F.lit("type"))
     )
-    parsed = cells.select(
-        "file_name", "line_no", "line", reason.alias("reason"), *[typed[n].alias(n) for n in names]
+    # A filter on the reason would take a copy of all the tests above it to wherever it is pushed. It does not
+    # pass a generator, so each line is typed once, into a list of one row. (The outer form adds no filter of its own.)
+    outcome = F.array(F.struct(reason.alias("reason"), *[typed[n].alias(n) for n in names]))
+    parsed = cells.select("file_name", "line_no", "line", outcome.alias("_row")).select(
+        "file_name", "line_no", "line", F.inline_outer("_row")
     )
     # Readable lines are chosen on the cheap header and width tests before
     # any cell is typed, so the typing is not repeated inside a filter.
     readable = cells.where(F.col("header_ok") & (F.col("_width") == len(names)))
     rows = readable.select(*[typed[n].alias(n) for n in names])
-    accepted = readable.where(type_ok).select(*[typed[n].alias(n) for n in names])
+    accepted = parsed.where(F.col("reason").isNull()).select(*names)
     return ParsedLines(lines=parsed, rows=rows, accepted=accepted, rejected_files=bad.select("file_name"))
