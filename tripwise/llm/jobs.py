@@ -10,7 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import chat, near_dup, near_vectors, packing, pieces, quality, repeats, sharding, top_k, toxicity
+from tripwise.llm import (
+    chat,
+    fill_in_middle,
+    licenses,
+    near_dup,
+    near_vectors,
+    packing,
+    pieces,
+    prefix_trie,
+    quality,
+    repeats,
+    sharding,
+    top_k,
+    toxicity,
+)
 from tripwise.sources.tables import read_table
 
 
@@ -118,3 +132,42 @@ def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
         F.octet_length("decoded").cast("long").alias("decoded_bytes"),
         F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"),
     )
+
+
+def fill_in_middle_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut every document between its lines to train on filling gaps; digest the outputs and what they restore to."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    restored = fill_in_middle.original_texts(fill_in_middle.fill_in_middle(docs, rate=100, spm=50, seed=7))
+    return restored.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def shared_conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Count the conversations behind every distinct beginning, and the text that sharing it saves at inference."""
+    nodes = prefix_trie.conversation_trie(turns, conversations)
+    return nodes.withColumnRenamed("saved_bytes", "saved_tokens")
+
+
+def licensed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences named or quoted in every document, so that text under unwanted terms can be left out."""
+    found = licenses.scan_licenses(read_table(spark, tables, "documents"))
+    named = F.filter("matches", lambda m: m["phrase"])
+    places = F.flatten(F.transform(named, lambda m: m["places"]))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(F.filter(named, lambda m: F.size(m["places"]) > 0)).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )

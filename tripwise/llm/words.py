@@ -109,13 +109,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z, and nothing else, to lower case."""
+def split_words(texts: pa.Array, lower: bool = False, blank: np.ndarray = _SPACE) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z, and nothing else, to lower case.
+
+    ``blank`` says of each of the 256 byte values whether it parts words.
+    """
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)  # with a blank on either side
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(blank[data], out=inside[1:-1])
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = at[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
