@@ -34,3 +34,15 @@ def test_filters_without_labels_keep_all(spark, tmp_path):
         assert corpus_pipeline.keep_harmless(spark, docs, f"{tmp_path}/{name}").count() == 50
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.selectExpr("doc_id", "toxic label")))
     assert {(r["severity"], r["toxic"]) for r in scored.collect()} == {(0.0, False)}
+
+
+def test_columns_with_the_names_that_stages_use(spark, tmp_path):
+    names = ["passages", "_text", "_row_key", "severity", "toxic", "_quality", "quality_score", "row_number", "_n_removed", "words_removed"]
+    docs = spark.createDataFrame([(i, made_up_text(f"t{i}x"), *names) for i in range(30)], ["doc_id", "text", *names])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(4)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path)).collect()
+        assert kept and {tuple(row[name] for name in names) for row in kept} == {tuple(names)}
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0

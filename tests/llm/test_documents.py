@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -125,3 +129,82 @@ def test_repeated_rows_share_one_list_of_passages(spark):
     with Scratch(spark, "passages") as scratch:
         found = repeats.repeated_passages(many, 35, scratch).collect()
     assert len(found) == 2 and all(len(r["passages"]) == len(set(r["passages"])) for r in found)
+
+
+@pytest.mark.parametrize("width", range(1, 9))
+def test_short_repeats(spark, width):
+    texts = ["a b c d e f g h i j", "x a b c d e f g h y", "a b x c d", "c d e", "lone", None, "", "z z z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    starts = {}
+    for row, text in enumerate(texts):
+        for i in range(len(words(text)) - width + 1):
+            starts.setdefault(tuple(words(text)[i : i + width]), []).append((row, i))
+    gone = {(r, i + k) for places in starts.values() if len(places) > 1 for r, i in places for k in range(width)}
+    for row in repeats.remove_repeats(docs, width).collect():
+        kept = [w for i, w in enumerate(words(texts[row["doc_id"]])) if (row["doc_id"], i) not in gone]
+        assert words(row["text"]) == kept
+
+
+def test_few_labels_condemn_nothing(spark):
+    # made up: more than half of the few labelled texts are toxic, but no word tells them apart
+    docs = spark.createDataFrame([(i, f"plain text number {i} of many") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 4)) for i in range(7)], "doc_id long, label int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    assert {(r["severity"], r["toxic"]) for r in scored.collect()} == {(0.0, False)}
+    one_kind = quality.fit_quality(docs, labels.where("label = 0"))
+    assert {r["quality_score"] for r in quality.score_quality(docs, one_kind).collect()} == {0.5}
+
+
+def test_quality_margins_equal_explicit_pair_sums():
+    texts = pa.record_batch({"text": ["some words, SOME words 12", "", None, "x"], "n_chars": pa.array([25, 0, None, -3], pa.int64())})
+    rows, draw = quality.quality_features(texts), np.random.default_rng(1)
+    model = quality.FactorisationMachine(
+        np.array([0.3]), draw.normal(size=quality.N_FEATURES), draw.normal(size=(quality.N_FEATURES, quality.RANK))
+    )
+    for row, margin in enumerate(model.margins(rows)):
+        part = slice(rows.offsets[row], rows.offsets[row + 1])
+        features = list(zip(rows.ids[part].tolist(), rows.values[part].tolist()))
+        expected = 0.3 + sum(model.weights[i] * x for i, x in features)
+        expected += sum(model.factors[i] @ model.factors[j] * x * y for (i, x), (j, y) in combinations(features, 2))
+        assert margin == pytest.approx(expected)
+
+
+def test_severity_grades(spark):
+    # made-up texts whose marked words say how severe they are
+    marks = ["", "mild1 mild2", "harsh1 harsh2", "vile1 vile2"]
+    docs = spark.createDataFrame([(i, f"words {i % 7} and {marks[i % 4]} more") for i in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 4) for i in range(600)], "doc_id long, label int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 600").collect()
+    assert all(r["toxic"] == (r["doc_id"] % 4 > 0) for r in scored)
+    mean = [np.mean([r["severity"] for r in scored if r["doc_id"] % 4 == grade]) for grade in range(4)]
+    assert mean == sorted(mean) and mean[3] - mean[1] > 1
+
+
+def test_packed_pieces_equal_the_tokenizer(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, expected = Tokenizer.from_file(path), []
+    for doc_id, text, *_ in ROWS:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        short = (len(ids) - 1) % 64 + 1
+        for piece, (start, end) in enumerate(zip([0, *range(short, len(ids), 64)], range(short, len(ids) + 1, 64))):
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4"))))
+    names = ("doc_id", "piece", "start", "length", "ids_crc32")
+    found = [tuple(r[n] for n in names) for r in packing.pack_documents(docs, path, capacity=64).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("percent", [60, 80])
+def test_near_duplicates_equal_brute_force(spark, percent):
+    draw, texts = np.random.default_rng(percent), []
+    for group in range(12):  # made-up texts, each with variants that differ in more and more words
+        base = [f"g{group}w{i}" for i in range(60)]
+        texts += [" ".join(w if draw.random() > change else "new" for w in base) for change in np.linspace(0, 0.2, 12)]
+    shingles = [{tuple(words(t)[i : i + 5]) for i in range(56)} for t in texts]
+    root = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if 100 * len(shingles[i] & shingles[j]) >= percent * len(shingles[i] | shingles[j]):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["component_id"] for r in near_dup.near_duplicates(docs, 5, percent).collect()}
+    assert [found[i] for i in range(len(texts))] == root

@@ -105,3 +105,21 @@ def test_near_vectors_of_a_rare_length_among_many_tiles(spark, monkeypatch):
     found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_vectors(table.where("vec_id < 900").union(rare)).collect()}
     assert [found[i] for i in range(300)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
     assert [found[1000 + i] for i in range(4)] == [3] * 4
+
+
+def test_long_runs_of_blanks_have_the_library_s_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = byte_bpe.Encoder(path), Tokenizer.from_file(path)
+    texts = [" " * 2_000_000, "\n" * 2_000_000, "a b" + " " * 300_000 + "c d", f"one two{'x' * 300_000} three"]
+    ids, offsets = encoder.encode(pa.array(texts))
+    for text, begin, end in zip(texts, offsets, offsets[1:]):
+        assert ids[begin:end].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_near_vectors_of_extreme_size(spark):
+    rows = [(i, [scale * x for x in direction]) for i, (scale, direction) in enumerate(
+        [(1e-200, [1.0, 1.0]), (1e200, [1.0, 1.0]), (1.0, [1.0, 1.01]), (1e-310, [0.0, 1.0]), (1e300, [0.0, 1.0]), (1.0, [1.0, -1.0])]
+    )]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+    assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0

@@ -13,16 +13,20 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
 from tripwise.llm import words as W
 
 #: How this family of vocabularies splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer units are encoded by ``tokenizers``: the faster library fails on a million blanks in a row.
+LONG_UNIT = 250_000
 #: Units and ids remembered at most; beyond that, the memory starts anew.
 UNITS, IDS = 3_000_000, 15_000_000
 
@@ -126,6 +130,7 @@ class Encoder(UnitMemory):
         super().__init__()
         ranks = load_ranks(path)
         self.bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.path = path
         self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, i in ranks.items():
             self.token_bytes[i] = len(token)
@@ -138,11 +143,18 @@ class Encoder(UnitMemory):
         upto = np.searchsorted(ends, np.cumsum([len(p) for p in pieces]), "right")
         return joined, np.diff(upto, prepend=0)
 
+    def _alone(self, piece: bytes) -> tuple[np.ndarray, np.ndarray]:
+        if len(piece) <= LONG_UNIT:
+            return self._together([piece])
+        ids = np.array(Tokenizer.from_file(self.path).encode(piece.decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        return ids, np.array([len(ids)])
+
     def encode_units(self, pieces: list[bytes], leading: int) -> tuple[np.ndarray, np.ndarray]:
         """Units cut at a space are encoded in one go; one that begins a text could merge with what precedes it."""
-        parts = [self._together([p]) for p in pieces[:leading]]
-        if pieces[leading:]:
-            parts.append(self._together(pieces[leading:]))
+        parts = []
+        for alone, some in groupby(enumerate(pieces), key=lambda unit: unit[0] < leading or len(unit[1]) > LONG_UNIT):
+            some = [piece for _, piece in some]
+            parts += [self._alone(piece) for piece in some] if alone else [self._together(some)]
         return np.concatenate([i for i, _ in parts]), np.concatenate([c for _, c in parts])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

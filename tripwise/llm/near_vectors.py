@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.components import connected_components
 from tripwise.llm.scratch import Scratch
-from tripwise.llm.vectors import matrix, usable_vectors
+from tripwise.llm.vectors import matrix, unit_rows, usable_vectors
 
 #: Vectors per tile, and rows of a tile that are compared at once.
 TILE, STRIP = 8_192, 512
@@ -32,8 +32,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
         for batch in batches:
             dims = batch.column("dims").to_numpy()
             for d in np.unique(dims):
-                part = matrix(batch.filter(pa.array(dims == d)).column("vector"))
-                unit = part / np.linalg.norm(part, axis=1, keepdims=True)
+                unit = unit_rows(matrix(batch.filter(pa.array(dims == d)).column("vector")))
                 sums[int(d)] = sums.get(int(d), 0) + unit.T @ unit
         for d, total in sums.items():
             at = np.arange(d * d, dtype=np.int64)
@@ -82,8 +81,7 @@ def _compare(threshold: float, axes: dict[int, np.ndarray]):
         same, split = low == high, int(np.searchsorted(tile, low, "right"))
         if not same and split in (0, len(ids)):
             return pa.table({"a": ids[:0], "b": ids[:0], "links": ids[:0]})
-        unit = matrix(table["vector"])
-        unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = unit_rows(matrix(table["vector"]))
         turned = unit @ axes[unit.shape[1]]
         first, second = np.arange(split), np.arange(0 if same else split, len(ids))
         leads = sorted({max(1, int(unit.shape[1] * s)) for s in STEPS})

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
 from tripwise.llm.labelled import Adam, SparseRows, pick_labelled, sigmoid, sparse_rows
+from tripwise.llm.names import free_names
 
 #: Buckets for hashed words; structure and metadata follow, one feature per statistic and bin.
 WORD_BUCKETS, BINS = 1 << 16, 16
@@ -98,9 +99,9 @@ class FactorisationMachine:
     def fit(rows: SparseRows, labels: np.ndarray, epochs: int = 6, batch: int = 400, shrink: float = 1e-5) -> FactorisationMachine:
         """Minimise the logistic loss; the result depends only on the rows and their order.
 
-        Without rows, all margins are zero.
+        Unless both labels occur, all margins are zero.
         """
-        if not len(labels):
+        if len(np.unique(labels)) < 2:
             return FactorisationMachine(np.zeros(1), np.zeros(N_FEATURES), np.zeros((N_FEATURES, RANK)))
         random = np.random.default_rng(0)
         start = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
@@ -123,23 +124,19 @@ class FactorisationMachine:
         return model
 
 
-def _with_length(docs: DataFrame) -> DataFrame:
-    """The columns that a score may use."""
+def _scored_columns(docs: DataFrame) -> list[Column]:
+    """The text and the recorded length, which are all that a score may use."""
     chars = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
-    return docs.select("*", F.col("text").cast("string").alias("_text"), chars.alias("_n_chars"))
-
-
-def _renamed(batch: pa.RecordBatch) -> pa.RecordBatch:
-    kept = {"_text": "text", "_n_chars": "n_chars", "_label": "label", "_id": "doc_id"}
-    return pa.record_batch({new: batch.column(old) for old, new in kept.items() if old in batch.schema.names})
+    return [F.col("text").cast("string"), chars]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS) -> FactorisationMachine:
     """Learn quality from documents with labels (doc_id, label 0 or 1), from at most ``most_rows`` of them.
 
-    Without labels, every text scores one half.
+    Unless both labels occur, every text scores one half.
     """
-    texts = _with_length(docs).select("doc_id", F.col("_text").alias("text"), F.col("_n_chars").alias("n_chars"))
+    text, chars = _scored_columns(docs)
+    texts = docs.select("doc_id", text.alias("text"), chars.alias("n_chars"))
     return FactorisationMachine.fit(*sparse_rows(pick_labelled(texts, labels, most_rows), quality_features))
 
 
@@ -147,18 +144,20 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "qua
     """Add the probability that a text is of good quality.
 
     ``docs`` needs ``text``; ``n_chars`` is used if there. All columns pass
-    through. Null and empty texts are scored as texts without words.
+    through, but one called ``name`` is replaced. Null and empty texts are scored as
+    texts without words.
     """
     narrow = FactorisationMachine(model.bias, model.weights.astype(np.float32), model.factors.astype(np.float32))
     shared = docs.sparkSession.sparkContext.broadcast(narrow)
 
-    names = docs.columns
+    names, (text, chars) = docs.columns, free_names(docs, "text_to_score", "n_chars_to_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch, "_text"):
-                scores = sigmoid(shared.value.margins(quality_features(_renamed(block))))
+            for block in W.blocks(batch, text):
+                scored = pa.record_batch({"text": block.column(text), "n_chars": block.column(chars)})
+                scores = sigmoid(shared.value.margins(quality_features(scored)))
                 columns = {n: block.column(n) for n in names}
                 yield pa.record_batch(columns | {name: pa.array(scores, pa.float64())})
 
-    return _with_length(docs).mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
+    return docs.withColumns(dict(zip((text, chars), _scored_columns(docs)))).mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)

@@ -16,13 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
+from tripwise.llm.names import free_names
 from tripwise.llm.scratch import Scratch
 
-#: Words in the short prefix.
+#: Words in the short prefix, or as many as the run has.
 PREFIX_WORDS = 8
 #: Runs stored together in one stretch of words at most.
 STRETCH = 64
@@ -46,8 +47,10 @@ class _Runs:
     def __init__(self, texts: pa.Array, width: int) -> None:
         words = W.split_words(texts)
         self.offsets, self.hashes = words.offsets, words.hashes()
-        self.grams = W.ngram_hashes(self.hashes, PREFIX_WORDS) >> np.uint64(10)
-        self.prefix = _smallest(self.grams, width - PREFIX_WORDS + 1)
+        #: Places at which a run's prefix may stand.
+        self.span = max(width - PREFIX_WORDS, 0) + 1
+        self.grams = W.ngram_hashes(self.hashes, width - self.span + 1) >> np.uint64(10)
+        self.prefix = _smallest(self.grams, self.span)
         self.text = np.repeat(np.arange(len(texts)), words.counts)[: len(self.prefix)]
         self.whole = np.arange(len(self.prefix)) + width <= self.offsets[self.text + 1]
 
@@ -60,12 +63,12 @@ def _prefixes(width: int):
     """Per text: the prefixes of its runs, and at how many places each stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = width - PREFIX_WORDS + 1
         for batch in batches:
             for block in W.blocks(batch):
                 runs = _Runs(block.column("text"), width)
                 if not runs.whole.any():
                     continue
+                span = runs.span
                 reach = np.zeros(len(runs.grams) + span - 1, dtype=np.uint64)
                 reach[span - 1 : span - 1 + len(runs.prefix)] = np.where(runs.whole, runs.prefix, 0)
                 chosen = np.flatnonzero(_smallest(reach, span, np.maximum) == runs.grams)
@@ -187,19 +190,19 @@ def _repeated_runs(stretches: DataFrame, width: int, scratch: Scratch) -> DataFr
     return trees.union(counted)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _row_key() -> Column:
     """Rows that agree in doc_id and text share a key, and so all their repeats."""
-    return docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string")))
+    return F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string"))
 
 
 def repeated_passages(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Maximal word spans of each text whose every run of ``width`` words occurs elsewhere too.
 
-    Returns (_row_key, passages), passages being an array of (first, last) word
+    Returns (key, passages), the key being that of ``_row_key`` and passages an array of (first, last) word
     numbers from 0, unordered and possibly overlapping, each once however many rows
     share the key; texts without any have no row.
     """
-    texts = _keyed(docs).select(F.col("_row_key").alias("key"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(_row_key().alias("key"), F.col("text").cast("string").alias("text"))
     seen = scratch.save(texts.mapInArrow(*_prefixes(width)), "prefixes")
     often = seen.groupBy("prefix").agg(F.sum("places").alias("n")).where("n > 1").select("prefix")
     lists = scratch.save(seen.join(often, "prefix").groupBy("key").agg(F.collect_set("prefix").alias("prefixes")), "lists")
@@ -207,7 +210,7 @@ def repeated_passages(docs: DataFrame, width: int, scratch: Scratch) -> DataFram
     stretches = scratch.save(texts.join(lists, "key").mapInArrow(*_stretches(width)), "stretches")
     spans = stretches.select("content", "key", "start").join(_repeated_runs(stretches, width, scratch), "content")
     return scratch.save(
-        spans.groupBy(F.col("key").alias("_row_key")).agg(
+        spans.groupBy("key").agg(
             F.collect_set(
                 F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + width - 1).alias("last"))
             ).alias("passages")
@@ -236,32 +239,42 @@ def _cut(text: str | None, passages: list | None) -> tuple[str | None, int, int]
     return (lead + b"".join(kept)).decode("utf-8", "replace"), len(gone), int(gone.sum())
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cut = [_cut(t.as_py(), p.as_py()) for t, p in zip(batch.column("text"), batch.column("_passages"))]
-        text, words, removed = zip(*cut) if cut else ((), (), ())
-        columns = {n: batch.column(n) for n in batch.schema.names if n != "_passages"}
-        columns |= {"text": pa.array(text, pa.string()), "_n_words": pa.array(words, pa.int64()), "_n_removed": pa.array(removed, pa.int64())}
-        yield pa.record_batch(columns)
+def _remove(passages: str, n_words: str, n_removed: str):
+    """Cut the passages named by one column out of the texts, and count words in two new ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = [_cut(t.as_py(), p.as_py()) for t, p in zip(batch.column("text"), batch.column(passages))]
+            text, words, removed = zip(*cut) if cut else ((), (), ())
+            columns = {n: batch.column(n) for n in batch.schema.names if n != passages}
+            columns |= {"text": pa.array(text, pa.string())}
+            columns |= {n_words: pa.array(words, pa.int64()), n_removed: pa.array(removed, pa.int64())}
+            yield pa.record_batch(columns)
+
+    return run
 
 
-def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = 35, n_words: str = "_n_words", n_removed: str = "_n_removed"
+) -> DataFrame:
     """Remove every passage of ``width`` or more words that occurs more than once in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through. A word is
     a run of non-blank characters, taken as it is. It goes if it lies in a run of
-    ``width`` words that also starts anywhere else, in the same text or another,
-    so all copies of a passage go. White space between the remaining words stays.
+    ``width`` words (at least 1) that also starts anywhere else, in the same text or
+    another, so all copies of a passage go. White space between the remaining words stays.
 
     Returns the rows of ``docs`` with the shortened text and two more columns,
-    ``_n_words`` (before) and ``_n_removed``. A null text stays null with zero
-    words; a text that is all repeats becomes empty. Repeated rows are copies of
-    each other like any other texts. An empty table gives an empty result.
+    ``n_words`` (before) and ``n_removed``, which replace columns of these names. A null
+    text stays null with zero words; a text that is all repeats becomes empty. Repeated
+    rows are copies of each other like any other texts. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    with Scratch(spark, "repeats") as scratch:
-        passages = repeated_passages(docs, width, scratch)
-    joined = _keyed(docs).join(passages, "_row_key", "left").drop("_row_key").withColumnRenamed("passages", "_passages")
-    joined = joined.withColumn("text", F.col("text").cast("string"))
-    schema = joined.drop("_passages").withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(_remove, schema)
+    docs = docs.drop(n_words, n_removed)
+    with Scratch(docs.sparkSession, "repeats") as scratch:
+        found = repeated_passages(docs, width, scratch)
+    key, passages = free_names(docs, "row_key", "row_passages")
+    joined = docs.withColumns({key: _row_key(), "text": F.col("text").cast("string")})
+    joined = joined.join(found.toDF(key, passages), key, "left").drop(key)
+    count = F.lit(0).cast("long")
+    schema = joined.drop(passages).withColumns({n_words: count, n_removed: count}).schema
+    return joined.mapInArrow(_remove(passages, n_words, n_removed), schema)

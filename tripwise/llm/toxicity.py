@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
 from tripwise.llm.labelled import Adam, SparseRows, pick_labelled, sigmoid, sparse_rows
+from tripwise.llm.names import free_names
 
 #: Buckets for hashed words and word beginnings.
 BUCKETS = 1 << 20
@@ -132,16 +133,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROW
     return OrdinalRegression.fit(rows, grade_by_extent(rows, grades) if grades.max(initial=0) <= 1 else grades)
 
 
-def score_toxicity(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
-    """Add ``severity``, the expected grade, and ``toxic``, whether a grade above 0 is likelier than not.
+def score_toxicity(
+    docs: DataFrame, model: OrdinalRegression, severity: str = "severity", toxic: str = "toxic"
+) -> DataFrame:
+    """Add the expected grade as ``severity``, and as ``toxic`` whether a grade above 0 is likelier than not.
 
-    ``docs`` needs ``text``; all columns pass through. Null and empty texts have
-    no features and get the lowest severity.
+    ``docs`` needs ``text``; all columns pass through, but for those with one of the
+    two names, which are replaced. Texts without any telling feature, null and empty
+    ones among them, have severity 0 and are not toxic, however many of the labelled texts were.
     """
     used = np.flatnonzero(model.weights)
     shared = docs.sparkSession.sparkContext.broadcast((used, model.weights[used], model.thresholds))
 
-    names = docs.columns
+    names, [text] = docs.columns, free_names(docs, "text_to_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, values, thresholds = shared.value
@@ -149,10 +153,11 @@ def score_toxicity(docs: DataFrame, model: OrdinalRegression) -> DataFrame:
         model.weights[used] = values
         known = model.weights != 0
         for batch in batches:
-            for block in W.blocks(batch, "_text"):
-                above = model.exceed(_features(W.split_words(block.column("_text"), lower=True), known))
+            for block in W.blocks(batch, text):
+                rows = _features(W.split_words(block.column(text), lower=True), known)
+                above = model.exceed(rows) * (np.diff(rows.offsets) > 0)[:, None]
                 columns = {n: block.column(n) for n in names}
-                yield pa.record_batch(columns | {"severity": above.sum(axis=1), "toxic": (above[:, :1] >= 0.5).any(axis=1)})
+                yield pa.record_batch(columns | {severity: above.sum(axis=1), toxic: (above[:, :1] >= 0.5).any(axis=1)})
 
-    schema = docs.withColumns({"severity": F.lit(0.0), "toxic": F.lit(True)}).schema
-    return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = docs.withColumns({severity: F.lit(0.0), toxic: F.lit(True)}).schema
+    return docs.withColumn(text, F.col("text").cast("string")).mapInArrow(run, schema)

@@ -23,3 +23,9 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Stack a list column whose lists have one length."""
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return values.flatten().to_numpy().reshape(len(values), -1)
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Scale rows, none of them zero, to length 1, however small or large their components are."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
