@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import near_dup, packing, quality, repeats, toxicity
+from tripwise.llm.names import free_names
 from tripwise.llm.scratch import Scratch
 from tripwise.sources.tables import read_table
 
@@ -23,14 +24,15 @@ def _labels(spark: SparkSession, tables: str, label: str) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are more likely of poor than of good quality."""
     model = quality.fit_quality(docs, _labels(spark, tables, "quality"))
-    scored = quality.score_quality(docs, model, "_quality")
-    return scored.where(F.col("_quality") >= 0.5).select(*docs.columns)
+    [score] = free_names(docs, "quality_score")
+    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit_toxicity(docs, _labels(spark, tables, "toxic"))
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    severity, toxic = free_names(docs, "severity", "toxic")
+    return toxicity.score_toxicity(docs, model, severity, toxic).where(~F.col(toxic)).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,25 +41,28 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     Rows are told apart by a number of their own, since a doc_id may be null or
     stand in several rows. The row with the smallest doc_id stays.
     """
+    [number] = free_names(docs, "row_number")
     with Scratch(spark, "one-of-each") as scratch:
-        rows = scratch.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", keep=True)
-        alike = near_dup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-        members = alike.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
-        groups = members.where("_row <> _group").select("_group").distinct()
-        members = members.join(groups, "_group").join(rows.select("_row", "doc_id"), "_row")
-        members = scratch.save(members, "members")
-        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-        stay = members.groupBy("_group").agg(first.alias("_row")).select("_row")
-        extra = scratch.save(members.select("_row").join(stay, "_row", "left_anti"), "extra", keep=True)
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+        rows = scratch.save(docs.withColumn(number, F.monotonically_increasing_id()), "rows", keep=True)
+        alike = near_dup.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+        members = alike.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+        groups = members.where("row <> group").select("group").distinct()
+        ids = rows.select(F.col(number).alias("row"), "doc_id")
+        members = scratch.save(members.join(groups, "group").join(ids, "row"), "members")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+        stay = members.groupBy("group").agg(first.alias("row")).select("row")
+        extra = members.select("row").join(stay, "row", "left_anti").withColumnRenamed("row", number)
+        extra = scratch.save(extra, "extra", keep=True)
+    return rows.join(extra, number, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that recur in the corpus out of the texts."""
-    cut = repeats.remove_repeats(docs)
+    words, removed = free_names(docs, "words_before", "words_removed")
+    cut = repeats.remove_repeats(docs, n_words=words, n_removed=removed)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        shorter = F.when(F.col("_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        shorter = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", shorter.cast(kind))
     return cut.select(*docs.columns)
 
