@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tripwise.jobs import csv, models, publishing
+from tripwise.operators import cleaning as C
 from tripwise.operators.drift import distribution_drift
+from tripwise.operators.splitting import is_test
+from tripwise.operators.traffic import recent_traffic
+from tripwise.plans import workflows as W
+from tripwise.plans.ablation import DURATION_GROUPS, errors_without_groups
 from tripwise.schema import RAW_SCHEMA, RAW_COLUMNS
 from tripwise.sources import archive as A
 from tripwise.sources.tables import read_table
@@ -77,3 +82,30 @@ def test_drift_of_equal_and_missing_columns(spark):
     got = {r.feature: r for r in distribution_drift(a, a, ["x", "y"]).collect()}
     assert tuple(got["x"]) == ("x", 2, 2, 1, 0.0)
     assert tuple(got["y"]) == ("y", 0, 0, 3, None)
+
+
+def test_errors_without_each_group_equal_separate_fits(spark, sf01):
+    got = {r.left_out: r for r in models.feature_value_report(spark, sf01).collect()}
+    names = [f for group in DURATION_GROUPS.values() for f in group]
+    trips = read_table(spark, sf01, "filtered_trips")
+    rows = C.clean_for_linear(C.clean_for_gbt(trips)).join(recent_traffic(trips).where("recent_pace is not null"), "id")
+    rows = W.with_features(rows, names).select("trip_time_in_secs", is_test("id", 42, 20).alias("held_out"), *names).toPandas()
+    test, y = rows.held_out.to_numpy(), rows.trip_time_in_secs.to_numpy(float)
+    assert set(got) == {"nothing", *DURATION_GROUPS}
+    for left_out, row in got.items():
+        kept = [n for n in names if n not in DURATION_GROUPS.get(left_out, ())]
+        x = np.column_stack([np.ones(len(rows)), rows[kept].to_numpy(float)])
+        x[:, 1:] -= x[:, 1:].mean(axis=0)
+        miss = y - x @ np.linalg.lstsq(x[~test], y[~test], rcond=None)[0]
+        assert (row.n_train, row.n_test) == ((~test).sum(), test.sum())
+        assert row.train_rmse == pytest.approx(np.sqrt(np.mean(miss[~test] ** 2)), rel=1e-7)
+        assert row.test_rmse == pytest.approx(np.sqrt(np.mean(miss[test] ** 2)), rel=1e-6)
+        assert row.train_rmse >= got["nothing"].train_rmse * (1 - 1e-9)
+
+
+def test_feature_report_without_rows(spark):
+    rows = spark.createDataFrame([], "a double, y double, held_out boolean")
+    assert {tuple(r) for r in errors_without_groups(rows, {"a": ("a",)}, "y", "held_out").collect()} == {
+        ("nothing", 0, 0, None, None),
+        ("a", 0, 0, None, None),
+    }

@@ -5,9 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripwise.jobs.cleaning import latest_trip_versions
+from tripwise.jobs.models import train_and_save_linear
+from tripwise.jobs.streams import live_model_error
+from tripwise.models.stages import load_model
+from tripwise.operators.digest import row_digest
 from tripwise.plans.export import export_selection
+from tripwise.plans.monitoring import daily_errors, score_deliveries
+from tripwise.plans.scoring import score_requests
 from tripwise.schema import EXPORT_SCHEMA
 from tripwise.sources.csv_files import read_csv
 from tripwise.sources.tables import read_table, table_path
@@ -91,5 +99,41 @@ def test_replayed_batch_without_marker_is_not_doubled(spark, odd, tmp_path):
 
 def test_digest_tells_microseconds_apart(spark):
     times = spark.sql("select explode(array(timestamp_ntz'2013-01-01 00:00:00.123456', timestamp_ntz'2013-01-01 00:00:00.123457')) t")
-    digests = [r[0] for r in times.select(ST.row_digest(times)).collect()]
+    digests = [r[0] for r in times.select(row_digest(times)).collect()]
     assert len(set(digests)) == 2 and all(len(d) == 32 for d in digests)
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, sf001, tmp_path_factory) -> str:
+    return train_and_save_linear(spark, sf001, f"{tmp_path_factory.mktemp('model')}/model")
+
+
+def test_scoring_stream_restart_matches_batch(spark, odd, tmp_path, model_path):
+    pending, model = read_table(spark, odd, "pending_trips"), load_model(model_path)
+    parts, inbox = split_into_files(pending, f"{tmp_path}/parts", 3), f"{tmp_path}/inbox"
+    os.makedirs(inbox)
+    for upto in (1, 3, 3):
+        landed(parts, inbox, upto)
+        ST.run_to_completion(ST.start_scoring_stream(spark, model, inbox, pending.schema, f"{tmp_path}/out", f"{tmp_path}/ck"))
+    got, expected = spark.read.parquet(f"{tmp_path}/out"), score_requests(model, pending)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_live_error_follows_corrections_in_any_order(spark, odd, tmp_path, model_path):
+    deliveries, model = read_table(spark, odd, "trip_deliveries"), load_model(model_path)
+    scored = score_deliveries(model, latest_trip_versions(spark, odd)).where("prediction is not null").toPandas()
+    scored["miss"] = scored.prediction - scored.secs
+    expected = {
+        day: (len(rows), rows.secs.mean(), rows.prediction.mean(), (rows.miss**2).mean() ** 0.5, rows.miss.abs().mean())
+        for day, rows in scored.groupby("pickup_date")
+    }
+    parts, inbox = split_into_files(deliveries.orderBy(F.xxhash64("delivery_no")), f"{tmp_path}/parts", 3), f"{tmp_path}/inbox"
+    os.makedirs(inbox)
+    for upto in (2, 3):  # stop in between, then resume
+        landed(parts, inbox, upto)
+        ST.run_to_completion(ST.start_monitoring_stream(spark, model, inbox, deliveries.schema, f"{tmp_path}/out", f"{tmp_path}/ck", 1))
+    for report in (daily_errors(spark.read.parquet(f"{tmp_path}/out")), live_model_error(spark, odd, model_path)):
+        got = {r[0]: tuple(r)[1:] for r in report.collect()}
+        assert got.keys() == expected.keys() and len(got) > 1
+        assert all(got[day] == pytest.approx(expected[day]) for day in got)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.time import local_time
 from tripwise.operators import cleaning as C
 from tripwise.operators import profiling as P
+from tripwise.operators.clashes import count_clashes
 from tripwise.schema import RAW_COLUMNS, UNUSED_COLUMNS
 from tripwise.sources.tables import FILTERED_TRIPS, PENDING_TRIPS, TRIP_DELIVERIES, TRIP_RECORDS, read_table
 from tripwise.storage import new_run_folder
@@ -151,6 +152,12 @@ def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
     return C.last_correction(read_table(spark, folder, TRIP_DELIVERIES), "trip_id", "delivery_no", ["received_at"])
 
 
+def taxi_time_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips of the same taxi each delivered trip overlaps, to leave out durations from wrong clocks."""
+    trips = latest_trip_versions(spark, folder)
+    return count_clashes(trips, "trip_id", "medallion", local_time("pickup_datetime"), local_time("dropoff_datetime"))
+
+
 def area_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """The city's travel-time matrix: trips and median duration between every two areas.
 

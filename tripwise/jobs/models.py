@@ -19,7 +19,9 @@ from tripwise.models import stages as S
 from tripwise.operators import cleaning as C
 from tripwise.operators.drift import distribution_drift
 from tripwise.operators.splitting import is_test
+from tripwise.operators.traffic import recent_traffic
 from tripwise.plans import workflows as W
+from tripwise.plans.ablation import DURATION_GROUPS, errors_without_groups
 from tripwise.plans.backtest import monthly_backtest
 from tripwise.plans.export import export_trips
 from tripwise.plans.scoring import score_requests
@@ -423,6 +425,19 @@ def monthly_retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_backtest(_filtered(spark, folder))
 
 
+def feature_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the least-squares model without each group of features, to see which ones are worth collecting.
+
+    Recent traffic is among the groups, so trips with none before them are left out.
+    """
+    trips = _filtered(spark, folder)
+    rows = C.clean_for_gbt(C.clean_for_linear(trips)).join(recent_traffic(trips).drop("recent_trips"), "id")
+    names = [f for group in DURATION_GROUPS.values() for f in group]
+    rows = C.drop_null_rows(W.with_features(rows, names), names)
+    rows = rows.withColumn("is_test", is_test("id", W.LINEAR.seed, W.LINEAR.test_percent))
+    return errors_without_groups(rows, DURATION_GROUPS, W.LINEAR.label, "is_test")
+
+
 def request_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature of the pending requests has drifted from the duration model's training trips."""
     names = [*DRIFT_FEATURES]

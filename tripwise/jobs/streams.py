@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.jobs.models import train_and_save_linear
 from tripwise.models import stages as S
+from tripwise.plans.monitoring import daily_errors
 from tripwise.schema import EXPORT_SCHEMA
 from tripwise.sources.csv_files import read_csv
-from tripwise.sources.tables import PENDING_TRIPS, TRIP_RECORDS, read_table, table_path
+from tripwise.sources.tables import PENDING_TRIPS, TRIP_DELIVERIES, TRIP_RECORDS, read_table, table_path
 from tripwise.storage import file_glob, new_run_folder
 from tripwise.streaming import streams as ST
 
@@ -56,3 +57,23 @@ def stream_score_pending_trips(spark: SparkSession, folder: str, model_path: str
     )
     ST.run_to_completion(query)
     return spark.read.parquet(f"{run}/scored")
+
+
+def live_model_error(
+    spark: SparkSession, folder: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Daily error of the saved least-squares model on delivered trips, to see when it needs retraining.
+
+    The pipeline saved at ``model_path`` is loaded; without a path, one is fitted on
+    filtered trips and saved first. Scored deliveries and the stream's progress are
+    kept under ``output`` or a new run folder; called again with the same folder, the
+    job goes on from there.
+    """
+    run = output or new_run_folder(spark, "live_model_error")
+    model = S.load_model(model_path or train_and_save_linear(spark, folder, f"{new_run_folder(spark, 'live_model')}/model"))
+    schema = read_table(spark, folder, TRIP_DELIVERIES).schema
+    query = ST.start_monitoring_stream(
+        spark, model, file_glob(table_path(folder, TRIP_DELIVERIES)), schema, f"{run}/scored", f"{run}/checkpoint"
+    )
+    ST.run_to_completion(query)
+    return daily_errors(spark.read.parquet(f"{run}/scored"))

@@ -13,22 +13,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.models.least_squares import design, product_sums, solve
 from tripwise.operators import cleaning as C
 from tripwise.plans import workflows as W
-from tripwise.schema import CITY_BOX
 
 #: A month's model knows only one or a few calendar months, so the month is no feature.
 BACKTEST_FEATURES = tuple(f for f in W.LINEAR_FEATURES if f != "pickup_month")
 
 
-def _solve(products: np.ndarray) -> list[float]:
-    """Weights of the best fit of the last column by the others; the smallest ones if several fit equally well."""
-    size = np.sqrt(np.diag(products)[:-1])
-    size[size == 0] = 1
-    left, right = products[:-1, :-1] / np.outer(size, size), products[:-1, -1] / size
-    return (np.linalg.lstsq(left, right, rcond=1e-13)[0] / size).tolist()
-
-
 def monthly_backtest(
     trips: DataFrame, features: Sequence[str] = BACKTEST_FEATURES, label: str = "trip_time_in_secs"
 ) -> DataFrame:
@@ -37,25 +29,17 @@ def monthly_backtest(
     The earliest month has no past and no row. The driver receives one row of
     sums per month.
     """
-    # Coordinates are measured from the city's centre, which keeps their sums of squares exact enough.
-    centre = {"longitude": (CITY_BOX["lon_min"] + CITY_BOX["lon_max"]) / 2, "latitude": (CITY_BOX["lat_min"] + CITY_BOX["lat_max"]) / 2}
     rows = W.with_features(C.clean_for_linear(trips), features)
     rows = C.drop_null_rows(rows, [label, "pickup_datetime", *features])
-    columns = [F.lit(1.0), *[F.col(f).cast("double") - centre.get(f.split("_")[-1], 0.0) for f in features], F.col(label).cast("double")]
-    names = [f"x{i}" for i in range(len(columns))]
-    rows = rows.select(
-        F.substring(F.col("pickup_datetime").cast("string"), 1, 7).alias("month"), *[c.alias(n) for c, n in zip(columns, names)]
-    )
+    month = F.substring(F.col("pickup_datetime").cast("string"), 1, 7).alias("month")
+    rows = rows.select(month, *design(features, label))
+    names = [c for c in rows.columns if c != "month"]
 
-    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    sums = rows.groupBy("month").agg(*[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"p{i}_{j}") for i, j in pairs])
     past, models = np.zeros((len(names), len(names))), []
-    for month, *products in sorted(sums.collect()):
+    for month, products in sorted(product_sums(rows, "month").items()):
         if past[0, 0]:
-            models.append((month, int(past[0, 0]), _solve(past)))
-        for (i, j), p in zip(pairs, products):
-            past[i, j] += p
-            past[j, i] = past[i, j]
+            models.append((month, int(past[0, 0]), solve(past).tolist()))
+        past += products
 
     fitted = trips.sparkSession.createDataFrame(models, "month string, n_train bigint, weights array<double>")
     predicted = sum((F.col("weights")[i] * F.col(n) for i, n in enumerate(names[:-1])), F.lit(0.0))

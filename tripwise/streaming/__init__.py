@@ -9,6 +9,7 @@ from tripwise.streaming.streams import (
     run_to_completion,
     start_dedupe_stream,
     start_export_stream,
+    start_monitoring_stream,
     start_scoring_stream,
 )
 
@@ -16,5 +17,6 @@ __all__ = [
     "run_to_completion",
     "start_dedupe_stream",
     "start_export_stream",
+    "start_monitoring_stream",
     "start_scoring_stream",
 ]

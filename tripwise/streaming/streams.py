@@ -1,12 +1,11 @@
-"""Streaming versions of the export, the de-duplication and request scoring.
+"""Streaming versions of the export, the de-duplication, request scoring and model monitoring.
 
 * **Export** reads raw trip records as they arrive, applies the export's
   rules and appends CSV. Ids must be unique across batches, so each
   micro-batch is written by ``foreachBatch`` with ids from its own block
-  (``batch << 34`` onwards) into its own ``batch_id=N`` folder. A batch
-  replayed after a restart finds its ``_SUCCESS`` marker and is skipped, so
-  no row is written twice; a batch that died before committing left only
-  Spark's ``_temporary`` files, which readers ignore.
+  (``batch << 34`` onwards) into its own ``batch_id=N`` folder. A batch that
+  is replayed after a restart overwrites its own folder, so no row is written
+  twice.
 * **De-duplication** keeps, in the state store, one SHA-256 digest per
   distinct row seen so far, not the row itself: rows are up to thousands of
   characters wide (junk licence texts), the digest is 32 bytes. There is no
@@ -14,8 +13,10 @@
   number of distinct rows, so a RocksDB state store suits large inputs.
 * **Scoring** loads the saved pipeline once and applies it to each batch of
   requests; the file sink's log makes the output exactly-once.
+* **Monitoring** scores finished trips as they are delivered, in the same way,
+  for ``plans.monitoring.daily_errors`` to read.
 
-All three read a Parquet file source (a folder or a pattern) with a declared
+All of them read a Parquet file source (a folder or a pattern) with a declared
 schema and ``maxFilesPerTrigger`` bounding each micro-batch (1,000 files by
 default), so that catching up on a large backlog runs as a series of bounded
 batches rather than one batch holding everything.
@@ -29,8 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tripwise.operators.digest import row_digest
 from tripwise.operators.ids import with_batch_ids
 from tripwise.plans.export import export_selection
+from tripwise.plans.monitoring import score_deliveries
 from tripwise.plans.scoring import score_requests
 from tripwise.sources.csv_files import ROUND_TRIP_OPTIONS, hide_breaks
 
@@ -51,6 +54,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _append(rows: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append a stream's rows as Parquet, each exactly once."""
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now).start()
+
+
 def start_export_stream(
     spark: SparkSession,
     source: str,
@@ -80,24 +94,6 @@ def start_export_stream(
     return _trigger(writer, available_now).start()
 
 
-def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of the whole row; null equals null, NaN equals NaN, -0.0 equals 0.0.
-
-    Floating zeros are normalised first so that rows equal as values share a
-    digest, as they share a group in a batch ``distinct``. Times keep their
-    microseconds.
-    """
-    fields = []
-    for field in df.schema.fields:
-        col = F.col(field.name)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            col = F.when(col == 0, F.lit(0.0).cast(field.dataType)).otherwise(col)
-        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-            col = col.cast("string")
-        fields.append(col.alias(field.name))
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-
-
 def start_dedupe_stream(
     spark: SparkSession,
     source: str,
@@ -111,13 +107,7 @@ def start_dedupe_stream(
     rows = _source(spark, source, schema, max_files_per_trigger)
     keyed = rows.withColumn("_digest", row_digest(rows))
     distinct = keyed.dropDuplicates(["_digest"]).drop("_digest")
-    writer = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now).start()
+    return _append(distinct, output, checkpoint, available_now)
 
 
 def start_scoring_stream(
@@ -131,14 +121,21 @@ def start_scoring_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start continuous scoring of trip requests into Parquet under ``output``."""
-    scored = score_requests(model, _source(spark, source, schema, max_files_per_trigger))
-    writer = (
-        scored.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now).start()
+    return _append(score_requests(model, _source(spark, source, schema, max_files_per_trigger)), output, checkpoint, available_now)
+
+
+def start_monitoring_stream(
+    spark: SparkSession,
+    model: PipelineModel,
+    source: str,
+    schema: T.StructType,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start continuous scoring of delivered trips into Parquet under ``output``."""
+    return _append(score_deliveries(model, _source(spark, source, schema, max_files_per_trigger)), output, checkpoint, available_now)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
