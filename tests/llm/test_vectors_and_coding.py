@@ -123,3 +123,15 @@ def test_near_vectors_of_extreme_size(spark):
     found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_text_without_spaces_is_encoded_in_short_parts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, library = pieces.PieceEncoder(path), SentencePieceProcessor(model_file=path)
+    draw = np.random.default_rng(2)  # made-up text of common CJK characters, kana, and Latin words in between
+    letters = [*map(chr, range(0x4E00, 0x5200)), *map(chr, range(0x3041, 0x3094)), "of", "ing", "ß", "😀"]
+    text = "".join(draw.choice(letters, 60_000))
+    cuts = np.flatnonzero(~encoder.pieces.may_merge(np.array([*map(ord, text)])))
+    assert np.diff(cuts).max() < 100
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text)

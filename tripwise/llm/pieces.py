@@ -46,6 +46,7 @@ class Pieces:
         self.text_of = {i: piece for piece, i in self.id_of.items()}
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.uint32)
         self.longest = max(map(len, self.id_of))
+        self.neighbours = np.unique(np.array([ord(a) << 21 | ord(b) for p in self.id_of for a, b in zip(p, p[1:])], dtype=np.int64))
         self.edges = {i: edges for p, i in self.id_of.items() if (edges := self._grow(p))}
         whole = sorted((_hash(self.text_of[i]), i) for i in self.edges)
         self.keys = np.array([k for k, _ in whole], dtype=np.uint64)
@@ -107,6 +108,12 @@ class Pieces:
         free[~free] = fits
         return free
 
+    def may_merge(self, chars: np.ndarray) -> np.ndarray:
+        """Whether each character and the next one stand side by side in any piece; no merge crosses them otherwise."""
+        pairs = chars[:-1].astype(np.int64) << 21 | chars[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        return self.neighbours[at] == pairs
+
     def _ending(self, chars: np.ndarray) -> np.ndarray:
         """The piece of each size that ends at each character; -1 if there is none, ``size`` for an unknown character."""
         length, n = chars.shape
@@ -173,26 +180,33 @@ class PieceEncoder(UnitMemory):
         self.pieces = Pieces(path)
 
     def encode_units(self, pieces: list[bytes], leading: int) -> tuple[np.ndarray, np.ndarray]:
-        """Segment distinct words, those of one length together."""
+        """Segment distinct words, the parts of one length together.
+
+        A word is parted where no merge can cross, which keeps texts without spaces in short parts.
+        """
         text = b"".join(pieces)
         chars = np.frombuffer(text.decode().encode("utf-32-le"), dtype="<u4")
         chars = np.where(chars == ord(" "), ord(SPACE), chars)
         begins_char = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
-        ends = np.cumsum(begins_char)[np.cumsum([len(p) for p in pieces]) - 1]
-        lengths = np.diff(ends, prepend=0)
+        word_begins = np.append(0, np.cumsum(begins_char)[np.cumsum([len(p) for p in pieces]) - 1])
+        apart = np.concatenate(([True], ~self.pieces.may_merge(chars), [True]))
+        apart[word_begins] = True
+        edges = np.flatnonzero(apart)
+        ends, lengths = edges[1:], np.diff(edges)
         order = np.argsort(lengths, kind="stable")
         ordered = lengths[order]
-        ids, counts, first = [], np.zeros(len(pieces), dtype=np.int64), 0
+        ids, counts, first = [], np.zeros(len(lengths), dtype=np.int64), 0
         while first < len(order):
             length = ordered[first]
             last = min(np.searchsorted(ordered, length, "right"), first + max(self.CELLS // length, 1))
-            words = order[first:last]
-            found, counts[words] = self.pieces.segment(chars[(ends - lengths)[words] + np.arange(length)[:, None]])
+            parts = order[first:last]
+            found, counts[parts] = self.pieces.segment(chars[(ends - lengths)[parts] + np.arange(length)[:, None]])
             ids.append(found)
             first = last
         begins = np.empty_like(counts)
         begins[order] = np.cumsum(counts[order]) - counts[order]
-        return np.concatenate(ids)[W.runs(begins, counts)].astype(np.uint32), counts
+        per_word = np.add.reduceat(counts, np.searchsorted(edges, word_begins[:-1]))
+        return np.concatenate(ids)[W.runs(begins, counts)].astype(np.uint32), per_word
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text; null and empty texts have none."""
