@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripwise.llm import near_dup, packing, quality, repeats, sharding, toxicity
+from tripwise.llm.components import components_of_copies
 from tripwise.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, shard string, component string"
@@ -208,3 +209,14 @@ def test_near_duplicates_equal_brute_force(spark, percent):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {r["doc_id"]: r["component_id"] for r in near_dup.near_duplicates(docs, 5, percent).collect()}
     assert [found[i] for i in range(len(texts))] == root
+
+
+def test_copies_stay_out_of_the_graph(spark, tmp_path):
+    # made up: 1,000 copies of one item, one item in two groups, and a chain between groups
+    rows = [(i, 10) for i in range(10, 1010)] + [(2000, 2000), (2001, 2000), (2001, 1500), (1500, 1500), (3000, 3000), (3001, 3000), (4000, 4000)]
+    members = spark.createDataFrame(rows, "item long, first long")
+    links = spark.createDataFrame([(2000, 10), (3000, 3000)], "a long, b long")
+    with Scratch(spark, "copies") as scratch:
+        found = components_of_copies(members, links, scratch, "linked").collect()
+    expected = {i: 10 for i in [*range(10, 1010), 1500, 2000, 2001]} | {3000: 3000, 3001: 3000, 4000: 4000}
+    assert len(found) == len(expected) and {r["item"]: r["component"] for r in found} == expected

@@ -48,3 +48,17 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
         scratch.drop(f"{name}-{step - 1}")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def components_of_copies(members: DataFrame, links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Label items of which many may be copies of each other; only one of each group of copies enters the graph.
+
+    ``members`` has long columns ``item`` and ``first``, the smallest item of its
+    group of copies, and is read twice. An item in several groups connects them.
+    ``links`` has columns ``a`` and ``b``, both smallest items. Returns (item,
+    component) with one row per item, the component being the smallest item that it reaches.
+    """
+    leads = members.groupBy("item").agg(F.min("first").alias("lead"))
+    bridges = members.join(leads, "item").where("first <> lead").select(F.col("first").alias("a"), F.col("lead").alias("b"))
+    found = connected_components(links.select("a", "b").union(bridges), scratch, name)
+    return leads.join(found, leads.lead == found.node, "left").select("item", F.coalesce("component", "lead").alias("component"))

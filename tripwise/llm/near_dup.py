@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm import words as W
-from tripwise.llm.components import connected_components
+from tripwise.llm.components import components_of_copies, connected_components
 from tripwise.llm.scratch import Scratch
 
 #: Chance at most that two sets whose similarity is just the threshold share no band.
@@ -258,9 +258,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             .select("set_a", "set_b", "n_shingles", "first.*"),
             "distinct",
         )
-        copies = some.join(firsts.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"]).select(
-            F.col("doc_id").alias("a"), "b"
-        )
+        members = some.join(firsts.select("set_a", "set_b", F.col("doc_id").alias("first")), ["set_a", "set_b"])
+        members = scratch.save(members.select(F.col("doc_id").alias("item"), "first"), "members")
 
         banded = firsts.select("doc_id", F.explode("bands").alias("band"))
         meeting = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -268,8 +267,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         classes = scratch.save(connected_components(maybe, scratch, "maybe"), "classes")
 
         links = _confirmed_links(texts, firsts, classes, width, percent)
-        found = connected_components(copies.union(links), scratch, "linked")
-        result = signed.join(found, signed.doc_id == found.node, "left").select(
+        found = components_of_copies(members, links, scratch, "linked")
+        result = signed.join(found, signed.doc_id == found.item, "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("component", "doc_id").alias("component_id"),

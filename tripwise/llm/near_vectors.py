@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.components import connected_components
+from tripwise.llm.components import components_of_copies
 from tripwise.llm.scratch import Scratch
 from tripwise.llm.vectors import matrix, unit_rows, usable_vectors
 
@@ -154,8 +154,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
         found = both.groupBy("dims", "low", "high").applyInArrow(*_compare(threshold, principal_axes(usable)))
         found = scratch.save(found, "found")
         links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-        edges = found.where("links = 0").select("a", "b").union(copies.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))
-        components = connected_components(edges, scratch, "linked").withColumnRenamed("node", "vec_id")
+        members = copies.select(F.col("vec_id").alias("item"), "first")
+        components = components_of_copies(members, found.where("links = 0"), scratch, "linked").withColumnRenamed("item", "vec_id")
         counted = copies.join(links, "first", "left").groupBy("vec_id").agg(
             F.max(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         )
