@@ -173,7 +173,7 @@ class Workflow:
 
 
 #: Training rows below which a task costs more to start than to run.
-TASK_ROWS = 100_000
+TASK_ROWS = 10_000
 
 LINEAR = Workflow(
     name="linear",
@@ -376,14 +376,15 @@ def cross_validate(encoded: DataFrame, wf: Workflow) -> list[tuple[int, int, flo
     return points
 
 
-def _persist(rows: DataFrame) -> DataFrame:
+def _persist(rows: DataFrame, readers: int = 1) -> DataFrame:
     """Keep rows for several passes, in partitions that are neither too few for the cores nor tiny.
 
-    Only tables of less than ``TASK_ROWS`` rows a core change their partitions;
-    a large table keeps those that it was read or shuffled in.
+    Only small tables, of about ``TASK_ROWS`` rows a core, change their partitions; a
+    large one keeps those that it was read or shuffled in. If several ``readers`` pass
+    over the rows at once, each needs only its share of the cores.
     """
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    wanted = max(1, math.ceil(kept.count() / TASK_ROWS))
+    wanted = max(1, math.ceil(kept.count() / (readers * TASK_ROWS)))
     spread = min(wanted, kept.sparkSession.sparkContext.defaultParallelism)
     partitions = kept.rdd.getNumPartitions()
     if spread <= partitions <= wanted:
@@ -416,7 +417,7 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     try:
         stages, encoded = encode_training_rows(prepared, wf)
         if wf.estimator == "gbt":
-            encoded = _persist(encoded)
+            encoded = _persist(encoded, wf.folds * len(wf.depths) if wf.tuned else 1)
         if wf.tuned:
             points = cross_validate(encoded, wf)
             depth, iters, _ = best_point(points)
