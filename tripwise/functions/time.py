@@ -34,10 +34,6 @@ def strip_outer_space(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
-def parses_as_local_time(c: Column | str) -> Column:
-    """True when the text, trimmed, has the exact ``yyyy-MM-dd HH:mm:ss`` shape."""
-    return strip_outer_space(c).rlike(LOCAL_TIME_PATTERN)
-
 
 def local_time(c: Column | str) -> Column:
     """Parse a time text into ``TIMESTAMP_NTZ``, or null when it does not parse.

@@ -38,18 +38,3 @@ def error_aggregates(label: Column | str, prediction: Column | str, where: Colum
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: n_test, rmse, mae, r2 over all rows of ``df``."""
     return df.agg(*error_aggregates(label, prediction))
-
-
-def rmse(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: rmse = sqrt(mean((y - p)^2)); null for no rows."""
-    return regression_metrics(df, label, prediction).select("rmse")
-
-
-def mae(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: mae = mean(|y - p|); null for no rows."""
-    return regression_metrics(df, label, prediction).select("mae")
-
-
-def r2(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: r2 = 1 - SSE / SST; null for no rows or a constant label."""
-    return regression_metrics(df, label, prediction).select("r2")

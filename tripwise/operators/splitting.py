@@ -46,11 +46,6 @@ def keyed_split_flag(df: DataFrame, key: str, seed: int = 42, test_percent: int
     return df.withColumn(name, is_test(key, seed, test_percent))
 
 
-def keyed_split(df: DataFrame, key: str, seed: int = 42, test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """(training, held-out) by key hash; disjoint and complete."""
-    flag = is_test(key, seed, test_percent)
-    return df.where(~flag), df.where(flag)
-
 
 def random_split_flag(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42, name: str = "is_test") -> DataFrame:
     """Append a seeded random held-out flag; the last weight is the held-out share.
@@ -61,8 +56,3 @@ def random_split_flag(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed
     total = float(sum(weights))
     threshold = 1.0 - weights[-1] / total
     return df.withColumn(name, F.rand(seed) >= F.lit(threshold))
-
-
-def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42) -> list[DataFrame]:
-    """Spark's seeded ``randomSplit``; depends on the input layout."""
-    return df.randomSplit(list(weights), seed)

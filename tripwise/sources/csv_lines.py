@@ -164,10 +164,6 @@ def header_status_code(header: Column, layout: Sequence[str]) -> Column:
     )
 
 
-def header_status(header: Column, layout: Sequence[str]) -> Column:
-    """'exact', 'padded', 'reordered' or 'other' for a header against a layout."""
-    return status_name(header_status_code(header, layout))
-
 
 def status_name(code: Column) -> Column:
     out = F.lit("other")
