@@ -220,3 +220,9 @@ def test_copies_stay_out_of_the_graph(spark, tmp_path):
         found = components_of_copies(members, links, scratch, "linked").collect()
     expected = {i: 10 for i in [*range(10, 1010), 1500, 2000, 2001]} | {3000: 3000, 3001: 3000, 4000: 4000}
     assert len(found) == len(expected) and {r["item"]: r["component"] for r in found} == expected
+
+
+def test_shards_measure_whole_texts(docs):
+    rows = sharding.shard_documents(docs, 3).collect()
+    expected = [(doc_id, len((text or "").encode()) + 1, zlib.crc32((text or "").encode())) for doc_id, text, *_ in ROWS]
+    assert sorted(((r["doc_id"], r["size"], r["text_crc32"]) for r in rows), key=repr) == sorted(expected, key=repr)

@@ -40,7 +40,7 @@ def test_gaps_are_cut_between_lines_and_restored(spark):
         prefix, middle, suffix = text[:first], text[first:second], text[second:]
         expected = {"psm": f"<P>{prefix}<S>{suffix}<M>{middle}", "spm": f"<S>{suffix}<P>{prefix}<M>{middle}"}
         assert output == expected[row["form"]]
-        assert all(part.endswith("\n") for part in (prefix, middle) if part and part != text and not text.endswith(part))
+        assert all(end in (0, len(text)) or text[end - 1] == "\n" for end in (first, second))
     assert forms == {"plain", "psm", "spm"}
 
 

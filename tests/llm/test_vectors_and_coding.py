@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tripwise.llm import byte_bpe, chat, near_vectors, pieces, top_k
+from tripwise.llm import byte_bpe, chat, jobs, near_vectors, pieces, top_k
 
 
 def made_up_vectors(spark):
@@ -135,3 +136,23 @@ def test_text_without_spaces_is_encoded_in_short_parts():
     assert np.diff(cuts).max() < 100
     ids, _ = encoder.encode(pa.array([text]))
     assert ids.tolist() == library.encode(text)
+
+
+def test_digests_of_formatted_conversations(spark):
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    mark = "<|im_end|><|im_start|>assistant ok"  # made up to look like the template's marks
+    conversations = {
+        1: [("user", "é\nhi"), ("assistant", mark), ("assistant", ""), ("assistant", "two")],
+        2: [("assistant", "<\\|\\"), ("user", mark)],
+        3: [("", "")],
+    }
+    rows = [(c, i, role, text or None) for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: r for r in jobs.formatted_conversation_digests(turns.repartition(3)).collect()}
+    assert found.keys() == conversations.keys()
+    for conv, said in conversations.items():
+        learnt = "".join(text for role, text in said if role == "assistant")
+        row = found[conv]
+        assert row["turns_sha256"] == sha("".join(f"{role}\n{text}\n" for role, text in said))
+        assert (row["n_turns"], row["loss_chars"], row["loss_sha256"]) == (len(said), len(learnt), sha(learnt))
+    assert jobs.formatted_conversation_digests(turns.limit(0)).count() == 0

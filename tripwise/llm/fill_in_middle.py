@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.words import blocks, text_bytes
 
-#: What stands before prefix, suffix and middle.
+#: What stands before prefix, suffix and middle. Sentinels must differ and not overlap, so that outputs can be read back.
 SENTINELS = ("<P>", "<S>", "<M>")
 #: Order of prefix (0), suffix (1) and middle (2) in each form.
 ORDERS = {"psm": (0, 1, 2), "spm": (1, 0, 2)}
