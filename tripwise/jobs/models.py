@@ -24,7 +24,7 @@ from tripwise.plans import workflows as W
 from tripwise.plans.ablation import DURATION_GROUPS, errors_without_groups
 from tripwise.plans.backtest import monthly_backtest
 from tripwise.plans.export import export_trips
-from tripwise.plans.scoring import score_requests
+from tripwise.plans.scoring import estimate_by_similar_trips, score_requests
 from tripwise.schema import UNUSED_COLUMNS
 from tripwise.sources.tables import FILTERED_TRIPS, PENDING_TRIPS, TRIP_RECORDS, read_table
 from tripwise.storage import new_run_folder
@@ -218,6 +218,14 @@ def score_pending_trips(
     return spark.read.parquet(output)
 
 
+def similar_trip_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """A range of durations for each pending request, from the ten most similar past trips.
+
+    Riders see the range, and a model's prediction far outside it deserves a second look.
+    """
+    return estimate_by_similar_trips(read_table(spark, folder, PENDING_TRIPS), _filtered(spark, folder))
+
+
 def train_and_save_linear(spark: SparkSession, folder: str, path: str) -> str:
     """Fit the least-squares pipeline on filtered trips and save it to a new path."""
     result = W.fit(_filtered(spark, folder), W.LINEAR)
