@@ -273,6 +273,18 @@ def test_lines_survive_another_split_size(spark, tmp_path):
         spark.conf.set("spark.sql.files.minPartitionNum", before) if before else spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_a_folder_of_parts_lands_as_one_file(spark, tmp_path):
+    lines = spark.range(1, 5001, numPartitions=4).select(F.col("id").cast("string"))
+    lines.write.text(f"{tmp_path}/raw/big.csv")
+    (tmp_path / "raw" / "plain.csv").write_text("1\n2\n")
+    assert len(list((tmp_path / "raw" / "big.csv").glob("part-*"))) == 4
+    landed = csv_lines.read_lines(spark, f"file:{tmp_path}/raw/*", f"file://{tmp_path}")
+    assert landed.where("line_no = cast(line as int)").groupBy("file_name").count().orderBy("file_name").collect() == [
+        ("raw/big.csv", 5000),
+        ("raw/plain.csv", 2),
+    ]
+
+
 def test_quarantine_keeps_the_text_and_the_accepted_table_no_reason(spark, sf001, tmp_path):
     csv_jobs.csv_ingest_quarantine(spark, sf001, f"{tmp_path}/q").collect()
     bad = spark.read.parquet(f"{tmp_path}/q/quarantine")

@@ -43,7 +43,9 @@ DECIMAL_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)$"
 def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:
     """Land text files as a line table: file_name, line_no (from 1), line.
 
-    ``file_name`` is the path relative to ``root``. Spark reads each file in
+    ``file_name`` is the path relative to ``root``. A folder of ``part-`` files, as
+    Spark writes them, counts as one file whose lines run on from part to part, in the
+    order of the parts' names. Spark reads each file in
     splits, in parallel; a line's number is the count of lines in the earlier
     splits of its file plus its place in its own split. Each split is counted
     once (one small row per split), the counts become per-file offsets, and
@@ -72,14 +74,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> Da
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.regexp_replace("_path", "/part-[^/]*$", "")
+    earlier = Window.partitionBy(whole).orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    prefix = re.escape(root.rstrip("/")) + "/"
+    # Local paths are written with one slash or three after their scheme.
+    prefix = re.escape(re.sub("^file:/+", "/", root).rstrip("/")) + "/"
     lines = join_lookup(raw, offsets, ["_path", "_block"], "inner")
     return lines.select(
-        F.regexp_extract("_path", f"{prefix}(.*)$", 1).alias("file_name"),
+        F.regexp_extract(whole, f"{prefix}(.*)$", 1).alias("file_name"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",
     )
