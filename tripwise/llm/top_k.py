@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tripwise.llm.scratch import Scratch
 from tripwise.llm.vectors import matrix, usable_vectors
 
-#: Rows per index block and queries per query block.
-INDEX_ROWS, QUERY_ROWS = 8_192, 64
+#: Rows per index block, queries per query block, and queries whose scores are added up at once.
+INDEX_ROWS, QUERY_ROWS, STRIP = 8_192, 2_048, 64
 #: Bits kept of an indexed attribute and of a query's weight.
 SLICES, WEIGHT_BITS = 6, 5
 
@@ -148,28 +148,20 @@ def _search(k: int):
                 row = {name: batch.column(name)[r].as_py() for name in batch.schema.names}
                 dims = row["dims"]
                 read = lambda name, kind=np.int64: np.frombuffer(row[name], dtype=kind)
-                query_ids, query_keys = read("query_ids"), read("query_keys")
-                found = list(
-                    _search_block(
-                        read("ids"),
-                        read("rows").reshape(-1, dims),
-                        read("low"),
-                        row["shift"],
-                        read("slices", np.uint64).reshape(SLICES, dims, -1),
-                        query_ids,
-                        read("queries").reshape(-1, dims),
-                        k,
+                block = (read("ids"), read("rows").reshape(-1, dims), read("low"), row["shift"])
+                slices, queries = read("slices", np.uint64).reshape(SLICES, dims, -1), read("queries").reshape(-1, dims)
+                for at in range(0, len(queries), STRIP):
+                    ids, keys = (read(name)[at : at + STRIP] for name in ("query_ids", "query_keys"))
+                    found = list(_search_block(*block, slices, ids, queries[at : at + STRIP], k))
+                    counts = [len(v) for v, _ in found]
+                    yield pa.record_batch(
+                        {
+                            "query_id": np.repeat(ids, counts),
+                            "query_key": np.repeat(keys, counts),
+                            "vec_id": np.concatenate([v for v, _ in found]),
+                            "score": np.concatenate([s for _, s in found]),
+                        }
                     )
-                )
-                counts = [len(v) for v, _ in found]
-                yield pa.record_batch(
-                    {
-                        "query_id": np.repeat(query_ids, counts),
-                        "query_key": np.repeat(query_keys, counts),
-                        "vec_id": np.concatenate([v for v, _ in found]),
-                        "score": np.concatenate([s for _, s in found]),
-                    }
-                )
 
     return run, "query_id long, query_key long, vec_id long, score long"
 
@@ -197,8 +189,9 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
     part; only vectors of one length are compared. Rows that repeat a vec_id are
     candidates each, but not for a query with that id. Query rows that agree in
     vec_id and components are one query; if only the vec_id agrees, each has its
-    own k rows. An empty table gives an empty result. Blocks of queries meet blocks
-    of rows; each meeting returns k rows a query.
+    own k rows. An empty table gives an empty result. Large blocks of queries meet
+    blocks of rows, so that a block of the index is seldom sent again; each meeting
+    returns k rows a query.
     """
     with Scratch(embeddings.sparkSession, "top-k") as scratch:
         rows = usable_vectors(embeddings).withColumn("values", F.transform("vector", lambda x: F.floor(x * scale))).drop("vector")
