@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,25 @@ from tripwise.llm.vectors import matrix, unit_rows, usable_vectors
 
 #: Vectors per tile, and rows of a tile that are compared at once.
 TILE, STRIP = 8_192, 512
+#: Groups of tasks whose matrices are added first.
+PARTS = 64
 #: Leading coordinates after which pairs are given up, as shares of all.
 STEPS = (1 / 4, 1 / 2)
 
 
+def _add_rows(table: pa.Table) -> pa.Table:
+    """Add up one row of several matrices."""
+    total = np.sum([np.frombuffer(row, dtype=np.float64) for row in table["products"].to_pylist()], axis=0)
+    return pa.table({"dims": table["dims"][:1], "axis": table["axis"][:1], "part": table["part"][:1], "products": [total.tobytes()]})
+
+
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """The axes of largest variation first, for each vector length; summed over all rows."""
+    """The axes of largest variation first, for each vector length; summed over all rows.
+
+    Each task sends one matrix, row by row. The rows are added in two steps, so that no task
+    gets those of all others at once.
+    """
+    schema = "dims int, axis int, part int, products binary"
 
     def moments(batches):
         sums: dict[int, np.ndarray] = {}
@@ -34,18 +48,18 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
             for d in np.unique(dims):
                 unit = unit_rows(matrix(batch.filter(pa.array(dims == d)).column("vector")))
                 sums[int(d)] = sums.get(int(d), 0) + unit.T @ unit
+        part = TaskContext.get().partitionId() % PARTS
         for d, total in sums.items():
-            at = np.arange(d * d, dtype=np.int64)
-            yield pa.record_batch({"dims": np.full(d * d, d, dtype=np.int32), "at": at, "value": total.ravel()})
-
-    rows = vectors.mapInArrow(moments, "dims int, at long, value double").groupBy("dims", "at").agg(F.sum("value")).collect()
-    axes = {}
-    for d in {r[0] for r in rows}:
-        square = np.zeros(d * d)
-        for _, at, value in (r for r in rows if r[0] == d):
-            square[at] = value
-        axes[d] = np.linalg.eigh(square.reshape(d, d))[1][:, ::-1]
-    return axes
+            numbers = {"dims": np.full(d, d, dtype=np.int32), "axis": np.arange(d, dtype=np.int32), "part": np.full(d, part, dtype=np.int32)}
+            yield pa.record_batch(numbers | {"products": pa.array([row.tobytes() for row in total])})
+
+    sums = vectors.mapInArrow(moments, schema)
+    for keys in (("dims", "axis", "part"), ("dims", "axis")):
+        sums = sums.groupBy(*keys).applyInArrow(_add_rows, schema)
+    squares: dict[int, list[np.ndarray]] = {}
+    for d, products in sums.orderBy("dims", "axis").select("dims", "products").collect():
+        squares.setdefault(d, []).append(np.frombuffer(products, dtype=np.float64))
+    return {d: np.linalg.eigh(np.array(rows))[1][:, ::-1] for d, rows in squares.items()}
 
 
 def _forest(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
