@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Cell sides as powers of two. The last is so wide that one cell holds everything.
 LEVELS = (*range(0, 24, 2), 30)
+#: Rows of a cell that are tried for a first radius, as a multiple of the rows asked for.
+SAMPLE = 8
 _SHIFT = 1 << 29
 _ANY = (1 << 63) - 1
 
@@ -32,10 +34,11 @@ def nearest_rows(points: DataFrame, rows: DataFrame, within: Sequence[str], axes
     ``within`` and ``axes``, ``distance``, and the other columns of ``rows``. A
     point has fewer rows if its group has fewer, and none without a group.
 
-    The finest cell around a point that holds k rows gives a first radius. All
-    cells that this radius touches, at most three along an axis, hold the answer. So a
-    point meets the rows around it, however many its group has. Only where rows are
-    so sparse that the cells are wide does it meet a large part of them.
+    The finest cell around a point that holds k rows gives a radius that surely
+    holds k rows. All cells that this radius touches, at most three along an axis,
+    hold the answer and are searched in full. So a point meets the rows around it,
+    however many its group has. Only where rows are so sparse that the cells are wide
+    does it meet a large part of them.
     """
     place = [*within, *axes]
     known = lambda df: df.dropna(subset=place)
@@ -48,16 +51,22 @@ def nearest_rows(points: DataFrame, rows: DataFrame, within: Sequence[str], axes
     distance = sum(((F.col(a) - F.col(f"row_{a}")) * (F.col(a) - F.col(f"row_{a}")) for a in axes), F.lit(0))
     best = Window.partitionBy(*place).orderBy("distance", key)
 
-    def closest(asked: DataFrame) -> DataFrame:
-        met = asked.join(gridded, [*within, *cells]).withColumn("distance", distance).where("distance <= reach")
+    # A few rows make many pairs here, so small inputs must not be gathered in few tasks, as Spark would by their size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def closest(asked: DataFrame, among: DataFrame) -> DataFrame:
+        spread = asked.repartition(tasks, *within, *cells)
+        met = spread.join(among, [*within, *cells]).withColumn("distance", distance).where("distance <= reach")
         return met.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
 
-    full = gridded.groupBy(*within, *cells).count().where((F.col("count") >= k) & (F.col("level") < LEVELS[-1]))
+    # Any k rows near a point bound the distance of its k-th nearest, so some rows of each cell are enough at first.
+    in_cell = Window.partitionBy(*within, *cells).orderBy(key)
+    some = gridded.withColumn("place", F.row_number().over(in_cell)).where(F.col("place") <= SAMPLE * k)
+    full = some.where((F.col("place") == k) & (F.col("level") < LEVELS[-1])).select(*within, *cells)
     finest = _in_cells(points, axes).join(full, [*within, *cells]).groupBy(*place).agg(F.min("level").alias("level"))
     start = points.join(finest, place, "left").withColumn("level", F.coalesce("level", F.lit(LEVELS[-1])))
-    start = start.withColumns({f"cell_{a}": _cell(F.col(a), F.col("level")) for a in axes})
-    start = start.withColumn("reach", F.lit(_ANY))
-    reach = closest(start).where(F.col("nth") == k).select(*place, F.col("distance").alias("reach"))
+    start = start.withColumns({f"cell_{a}": _cell(F.col(a), F.col("level")) for a in axes} | {"reach": F.lit(_ANY)})
+    reach = closest(start, some.drop("place")).where(F.col("nth") == k).select(*place, F.col("distance").alias("reach"))
 
     # Points whose whole group has fewer than k rows have no radius: they take the whole group.
     radius = F.coalesce(F.floor(F.sqrt("reach")) + 1, F.lit(_SHIFT))
@@ -67,4 +76,4 @@ def nearest_rows(points: DataFrame, rows: DataFrame, within: Sequence[str], axes
     for a in axes:
         first, last = (_cell(F.col(a) + sign * F.col("radius"), F.col("level")) for sign in (-1, 1))
         search = search.withColumn(f"cell_{a}", F.explode(F.sequence(first, last)))
-    return closest(search).drop("nth", "reach", "radius", *cells, *(f"row_{a}" for a in axes))
+    return closest(search, gridded).drop("nth", "reach", "radius", *cells, *(f"row_{a}" for a in axes))
