@@ -37,6 +37,13 @@ def test_top_k_is_exact(spark):
     assert top_k.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_queries_stay_out_of_the_driver(spark):
+    index = spark.range(4).selectExpr("8 AS dims", "int(id) AS block")
+    met = top_k._meetings(index, spark.range(2).selectExpr("8 AS dims", "id AS part"), blocks=4)
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.count() == 8
+
+
 def test_near_vectors_count_all_links(spark):
     vectors, table = made_up_vectors(spark)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

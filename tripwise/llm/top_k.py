@@ -177,6 +177,16 @@ def _pack_queries(table: pa.Table) -> pa.Table:
     )
 
 
+def _meetings(index: DataFrame, queries: DataFrame, blocks: int) -> DataFrame:
+    """Each block of queries beside each block of the index whose vectors have the same length.
+
+    Spark doesn't foresee how large the copies of the queries are together, and would
+    collect them in the driver to broadcast them: the hint has both sides shuffled.
+    """
+    copies = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return index.join(copies.hint("merge"), ["dims", "block"])
+
+
 def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """For each query row, the k other rows with the highest integer inner product.
 
@@ -206,8 +216,7 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
         queries = queries.groupBy("dims", "part").applyInArrow(
             _pack_queries, "dims int, query_ids binary, query_keys binary, queries binary"
         )
-        queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        found = index.join(queries, ["dims", "block"]).mapInArrow(*_search(k))
+        found = _meetings(index, queries, blocks).mapInArrow(*_search(k))
         order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
         best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         return scratch.save(best.select("query_id", "rank", "vec_id", "score"), "best", keep=True)
