@@ -6,11 +6,15 @@ import random
 
 import pytest
 
+from tripwise.operators import nearest
 from tripwise.operators.nearest import nearest_rows
 
 
+@pytest.mark.parametrize("box_rows", [nearest.BOX_ROWS, 8])
 @pytest.mark.parametrize("k", [1, 4])
-def test_equals_brute_force(spark, k):
+def test_equals_brute_force(spark, monkeypatch, k, box_rows):
+    monkeypatch.setattr(nearest, "BOX_ROWS", box_rows)
+    monkeypatch.setattr(nearest, "LOOK", 2)
     rng = random.Random(k)
     spread = lambda: rng.choice([rng.randrange(-9, 9), rng.randrange(-5000, 5000), rng.randrange(-(2**28), 2**28)])
     rows = [(i, rng.choice("aab"), spread(), spread()) for i in range(400)]
@@ -35,3 +39,12 @@ def test_empty_tables(spark):
     rows = spark.createDataFrame([(1, "a", 5)], "id long, g string, x long")
     assert nearest_rows(points, rows.limit(0), ["g"], ["x"], "id", 2).count() == 0
     assert nearest_rows(points.limit(0), rows, ["g"], ["x"], "id", 2).count() == 0
+
+
+def test_rows_are_not_repeated(spark):
+    """Points visit several boxes; each row stays in one, so that no more rows are shuffled than there are."""
+    rows = spark.range(100).selectExpr("id", "id % 2 AS g", "id AS x", "-id AS y")
+    found = nearest_rows(rows.drop("id"), rows, ["g"], ["x", "y"], "id", 3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    repeating = [line for line in plan.splitlines() if "Generate " in line]
+    assert len(repeating) == 2 and all("explode(sequence(" in line for line in repeating)
