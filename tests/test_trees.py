@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import duckdb_rows
 from tests.conftest import tables
 from tripwise.jobs import models as J
+from tripwise.models import binning
 from tripwise.models.binning import quantile_bins
 from tripwise.plans import workflows as W
 from tripwise.sources.tables import read_table
@@ -94,3 +95,21 @@ def test_export_to_tuned_model_counts(spark, tmp_path, folder):
     _, [(expected,)] = duckdb_rows(J.EXPORTED_MODEL_COUNT_SQL, path)
     assert summary["n_rows"] == expected
     assert 0 < summary["n_test"] < expected / 2 if expected > 50 else summary["n_test"] <= expected
+
+
+def test_few_rows_are_counted_by_value_to_find_bins(spark, monkeypatch):
+    """Rows are told apart by value only in the coarse cells in which a bin begins."""
+    searched = []
+    find = binning._cells_to_search
+
+    def watched(cells, total, bins):
+        found = find(cells, total, bins)
+        rows = {(cell["column"], cell["cell"]): cell["rows"] for cell in cells}
+        searched.append(sum(rows[column, cell] for column, cell, *_ in found) / total)
+        return found
+
+    monkeypatch.setattr(binning, "_cells_to_search", watched)
+    values = spark.range(20_000).select((F.col("id") * 7919 % 20_011).cast("double").alias("x"))
+    [splits] = quantile_bins(values, ["x"], bins=16).getSplitsArray()
+    assert list(splits)[1:-1] == expected_starts(np.array([r["x"] for r in values.collect()]), 16, 1 / 512)
+    assert searched[0] < 0.1

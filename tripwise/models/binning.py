@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 #: Bins of a feature at most.
@@ -33,36 +34,56 @@ def _bucketizer(names: Sequence[str], starts: Sequence[Sequence[float]], suffix:
     )
 
 
+def _cells_to_search(cells: Sequence[Row], total: int, bins: int) -> list[tuple[int, float, int, bool]]:
+    """Column, cell, number of smaller rows and whether the whole column is searched, for each cell that may begin a bin.
+
+    A column is searched as a whole if its cells leave open whether it has more than ``bins`` values.
+    """
+    found = []
+    for column, group in groupby(sorted(cells), key=lambda cell: cell["column"]):
+        own = list(group)
+        whole = sum(1 if cell["lowest"] == cell["highest"] else 2 for cell in own) <= bins
+        before = 0
+        for cell in own:
+            upto = before + cell["rows"]
+            if whole or math.ceil(upto * bins / total) > math.ceil(before * bins / total):
+                found.append((column, cell["cell"], before, whole))
+            before = upto
+    return found
+
+
 def _bin_candidates(rows: DataFrame, names: Sequence[str], total: int, bins: int) -> dict[str, list[tuple[float, int]]]:
     """The values of each column at which another ``bins``-th of the rows begins, with the number of smaller rows.
 
     All values are returned if there are no more than ``bins``. Rows are counted
-    in coarse cells first and told apart by value inside each cell, so that no
-    task orders a whole column. Where the cells lie does not change the result.
+    in coarse cells first; only in cells where a bin begins are they told apart by
+    value, so that few rows are shuffled and no task orders a whole column. Where
+    the cells lie does not change the result.
     """
     shares = [i / CELLS for i in range(1, CELLS)]
-    found = rows.agg(*[F.percentile_approx(name, shares, 10 * CELLS).alias(name) for name in names]).first()
+    found = rows.agg(*[F.percentile_approx(name, shares, 4 * CELLS).alias(name) for name in names]).first()
     cells = _bucketizer(names, [sorted(set(found[name])) for name in names], "_cell").transform(rows)
     each = [
         F.struct(F.lit(i).alias("column"), F.col(f"{name}_cell").alias("cell"), F.col(name).alias("value"))
         for i, name in enumerate(names)
     ]
-    counts = cells.select(F.inline(F.array(*each))).groupBy("column", "cell", "value").agg(F.count("*").alias("n"))
-
-    per_cell = counts.groupBy("column", "cell").agg(F.sum("n").alias("rows"), F.count("*").alias("values"))
-    column = Window.partitionBy("column")
-    earlier = column.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    per_cell = per_cell.select(
-        "column",
-        "cell",
-        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"),
-        (F.sum("values").over(column) <= bins).alias("few"),
+    values = cells.select(F.inline(F.array(*each)))
+    per_cell = values.groupBy("column", "cell").agg(
+        F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest")
+    )
+    searched = rows.sparkSession.createDataFrame(
+        _cells_to_search(per_cell.collect(), total, bins), "column int, cell double, before bigint, whole boolean"
+    )
+    counts = (
+        values.join(F.broadcast(searched), ["column", "cell"])
+        .groupBy("column", "cell", "value", "before", "whole")
+        .agg(F.count("*").alias("n"))
     )
+    few = counts.where("whole").groupBy("column").agg((F.count("*") <= bins).alias("few"))
     within = Window.partitionBy("column", "cell").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.withColumn("upto", F.sum("n").over(within)).join(per_cell, ["column", "cell"])
-    upto = F.col("before") + F.col("upto")
-    below = upto - F.col("n")
-    begins = F.ceil(upto * bins / total) > F.ceil(below * bins / total)
+    placed = counts.withColumn("upto", F.col("before") + F.sum("n").over(within)).join(F.broadcast(few), "column", "left")
+    below = F.col("upto") - F.col("n")
+    begins = F.ceil(F.col("upto") * bins / total) > F.ceil(below * bins / total)
     chosen = placed.where(F.col("few") | begins).select("column", "value", below.alias("below"))
     out: dict[str, list[tuple[float, int]]] = {name: [] for name in names}
     for i, value, smaller in sorted(chosen.collect()):
@@ -78,8 +99,8 @@ def quantile_bins(
     The bins of a column hold about equally many rows; a column with no more than
     ``bins`` values keeps them apart. Later values below all of ``rows`` get 0,
     NaN gets the highest number and null stays null. ``rows`` must hold neither
-    and is read three times. An empty table gives one bin per column. The driver
-    receives at most ``bins`` values a column.
+    and is read four times. An empty table gives one bin per column. The driver
+    receives at most ``CELLS`` rows a column.
     """
     total = rows.count()
     if not total:
