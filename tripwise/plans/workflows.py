@@ -14,7 +14,8 @@ slots), the scaler, the regressor and an optional tuning grid. The runner
 The prepared table is narrow (key, label, features, flags) and is persisted
 until the result is released. Boosted trees learn from bins of the features
 (``models.binning``): a second, still narrower table holds the binned vectors,
-which all folds, all grid points and the last fit share.
+which all folds, all grid points and the last fit share. Training rows with
+the same vector are one weighted row there, as no tree can tell them apart.
 """
 
 from __future__ import annotations
@@ -174,6 +175,11 @@ class Workflow:
 
 #: Training rows below which a task costs more to start than to run.
 TASK_ROWS = 10_000
+#: Columns of joined training rows: how many they are, and their labels' squared distances from the mean label.
+COPIES = "copies"
+SPREAD = "spread"
+#: Spark looks for split points in as many rows as the square of its bins, held in 32 bits.
+MOST_BINS = 46_340
 
 LINEAR = Workflow(
     name="linear",
@@ -320,8 +326,33 @@ def best_point(points: Sequence[tuple[int, int, float]]) -> tuple[int, int, floa
     return min(points, key=lambda t: (t[2], t[0], t[1]))
 
 
+def join_equal_rows(encoded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys``, with the mean label, the number of rows and the spread of their labels.
+
+    Squared error splits and fits these weighted rows as it does the single ones:
+    the spread inside a group is the same whatever the tree.
+    """
+    label = F.col(S.LABEL)
+    return encoded.groupBy(*keys).agg(
+        F.avg(label).alias(S.LABEL),
+        F.count(label).alias(COPIES),
+        (F.var_pop(label) * F.count(label)).alias(SPREAD),
+    )
+
+
+def fit_trees(joined: DataFrame, wf: Workflow) -> GBTRegressionModel:
+    """The workflow's boosted trees on joined rows, grown as on the single rows."""
+    groups, rows = joined.agg(F.count(F.lit(1)), F.coalesce(F.sum(COPIES), F.lit(0))).first()
+    trees = regressor(wf).setWeightCol(COPIES)
+    if rows >= 2 * wf.min_leaf_rows:  # fewer can't be split, and neither can their groups
+        trees = trees.setMinInstancesPerNode(1).setMinWeightFractionPerNode((wf.min_leaf_rows - 0.5) / rows)
+    # A bin of many equal rows may be a single group, which a sample of the groups would miss.
+    trees = trees.setMaxBins(min(MOST_BINS, max(BINS + 1, math.isqrt(groups) + 1)))
+    return trees.fit(joined)
+
+
 def prefix_rmse(model: GBTRegressionModel, rows: DataFrame, counts: Sequence[int]) -> dict[int, float]:
-    """RMSE on ``rows`` of the first ``k`` trees of a fitted boosted ensemble, per k.
+    """RMSE on joined ``rows`` of the first ``k`` trees of a fitted boosted ensemble, per k.
 
     Boosting is sequential and each tree's seed depends only on its position,
     so the first ``k`` trees of a longer fit are exactly the trees a fit with
@@ -340,12 +371,13 @@ def prefix_rmse(model: GBTRegressionModel, rows: DataFrame, counts: Sequence[int
         for i in range(k):
             p = p + F.col(f"_tree{i}") * F.lit(float(weights[i]))
         err = F.col(S.LABEL) - p
-        aggs.append(F.sqrt(F.avg(err * err)).alias(f"k{k}"))
+        squares = F.sum(err * err * F.col(COPIES) + F.col(SPREAD))
+        aggs.append(F.sqrt(squares / F.sum(COPIES)).alias(f"k{k}"))
     row = rows.agg(*aggs).first()
     return {k: float(row[f"k{k}"]) for k in counts}
 
 
-def cross_validate(encoded: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
+def cross_validate(joined: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
     """Mean k-fold RMSE of every (depth, tree count) point of the workflow's grid.
 
     For each fold and depth one ensemble with the largest tree count is fitted
@@ -360,9 +392,8 @@ def cross_validate(encoded: DataFrame, wf: Workflow) -> list[tuple[int, int, flo
 
     def run(task: tuple[int, int]) -> tuple[int, int, dict[int, float]]:
         depth, fold = task
-        trees = regressor(replace(wf, max_depth=depth, max_iter=max(counts)))
-        model = trees.fit(encoded.where(F.col("fold") != fold))
-        return fold, depth, prefix_rmse(model, encoded.where(F.col("fold") == fold), counts)
+        model = fit_trees(joined.where(F.col("fold") != fold), replace(wf, max_depth=depth, max_iter=max(counts)))
+        return fold, depth, prefix_rmse(model, joined.where(F.col("fold") == fold), counts)
 
     # The deepest trees take longest and start first.
     tasks = [(depth, fold) for depth in reversed(depths) for fold in range(wf.folds)]
@@ -417,14 +448,17 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     try:
         stages, encoded = encode_training_rows(prepared, wf)
         if wf.estimator == "gbt":
-            encoded = _persist(encoded, wf.folds * len(wf.depths) if wf.tuned else 1)
+            vector = S.SCALED if wf.scaler else S.FEATURES
+            joined = join_equal_rows(encoded, ["fold", vector] if wf.tuned else [vector])
+            encoded = _persist(joined, wf.folds * len(wf.depths) if wf.tuned else 1)
         if wf.tuned:
             points = cross_validate(encoded, wf)
             depth, iters, _ = best_point(points)
             wf_fit = replace(wf, max_depth=depth, max_iter=iters)
         else:
             wf_fit = wf
-        model = PipelineModel([*stages.stages, regressor(wf_fit).fit(encoded)])
+        last = fit_trees(encoded, wf_fit) if wf.estimator == "gbt" else regressor(wf_fit).fit(encoded)
+        model = PipelineModel([*stages.stages, last])
         return FitResult(wf, model, prepared, points)
     except BaseException:
         prepared.unpersist()
