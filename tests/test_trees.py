@@ -6,12 +6,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
 from tests.conftest import tables
 from tripwise.jobs import models as J
-from tripwise.models import binning
+from tripwise.models import binning, boosting
+from tripwise.models import stages as S
 from tripwise.models.binning import quantile_bins
 from tripwise.plans import workflows as W
 from tripwise.sources.tables import read_table
@@ -113,3 +115,38 @@ def test_few_rows_are_counted_by_value_to_find_bins(spark, monkeypatch):
     [splits] = quantile_bins(values, ["x"], bins=16).getSplitsArray()
     assert list(splits)[1:-1] == expected_starts(np.array([r["x"] for r in values.collect()]), 16, 1 / 512)
     assert searched[0] < 0.1
+
+
+def test_ensembles_share_passes_and_equal_those_grown_alone(spark, monkeypatch):
+    """One pass per tree level serves every ensemble, and each gets the trees that Spark grows for it alone."""
+    draw = np.random.default_rng(8)
+    x = draw.integers(1, 20, size=(4000, 3)).astype(float)
+    y = 50 * np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + draw.normal(size=4000)
+    data = [(float(label), i % 3, values) for i, (label, values) in enumerate(zip(y, x.tolist()))]
+    rows = spark.createDataFrame(data, "label double, fold int, x array<double>").repartition(3)
+    rows = rows.select("label", "fold", array_to_vector("x").alias(S.FEATURES)).persist()
+    levels = []
+    split = boosting._split_level
+    monkeypatch.setattr(boosting, "_split_level", lambda *args: levels.append(args[3]) or split(*args))
+
+    binned = boosting.bin_rows(rows, S.FEATURES, "label", "fold", 1000)
+    ensembles = [boosting.Ensemble(3, depth, fold, min_leaf_rows=20) for depth in (2, 6) for fold in range(3)]
+    _, errors = boosting.boost(binned, ensembles)
+    assert levels == [*range(6)] * 3
+    for wanted, found in zip(ensembles, errors):
+        stock = S.gbt_regression(max_iter=3, max_depth=wanted.depth, min_leaf_rows=20)
+        alone = stock.fit(rows.where(F.col("fold") != wanted.left_out))
+        assert found[-1] == pytest.approx(
+            S.rmse_evaluator().evaluate(alone.transform(rows.where(F.col("fold") == wanted.left_out))), rel=1e-9
+        )
+
+    stock = S.gbt_regression(max_iter=3, max_depth=6, min_leaf_rows=20)
+    [trees], _ = boosting.boost(binned, [boosting.Ensemble(3, 6, min_leaf_rows=20)])
+    ours, alone = boosting.spark_model(spark, stock, trees, binned), stock.fit(rows)
+    assert [t.numNodes for t in ours.trees] == [t.numNodes for t in alone.trees]
+    assert ours.treeWeights == alone.treeWeights
+    assert ours.featureImportances.toArray() == pytest.approx(alone.featureImportances.toArray(), rel=1e-9)
+    both = ours.transform(rows).select(F.col("prediction").alias("ours"), S.FEATURES)
+    assert alone.transform(both).where(F.abs(F.col("ours") - F.col("prediction")) > 1e-9).isEmpty()
+    binned.release()
+    rows.unpersist()

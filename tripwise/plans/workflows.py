@@ -13,15 +13,14 @@ slots), the scaler, the regressor and an optional tuning grid. The runner
 
 The prepared table is narrow (key, label, features, flags) and is persisted
 until the result is released. Boosted trees learn from bins of the features
-(``models.binning``): a second, still narrower table holds the binned vectors,
-which all folds, all grid points and the last fit share.
+(``models.binning``). A tuned workflow keeps them in blocks, which all folds, all
+grid points and the last fit share (``models.boosting``).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
@@ -34,6 +33,7 @@ from tripwise.functions import features as FX
 from tripwise.functions.time import local_time
 from tripwise.models import stages as S
 from tripwise.models.binning import BINS, quantile_bins
+from tripwise.models.boosting import BinnedRows, Ensemble, bin_rows, boost, spark_model
 from tripwise.models.metrics import error_aggregates
 from tripwise.operators import cleaning as C
 from tripwise.operators.splitting import fold_of, is_test
@@ -161,7 +161,6 @@ class Workflow:
     folds: int = 3
     seed: int = 42
     test_percent: int = 20
-    parallelism: int = 8
     cache_node_ids: bool = False
     #: Several features often split a handful of rows alike, and rounding would choose between them.
     min_leaf_rows: int = 20
@@ -174,6 +173,8 @@ class Workflow:
 
 #: Training rows below which a task costs more to start than to run.
 TASK_ROWS = 10_000
+#: The same for rows in blocks of bins, of which a task reads many more in that time.
+BLOCK_TASK_ROWS = 50_000
 
 LINEAR = Workflow(
     name="linear",
@@ -320,71 +321,37 @@ def best_point(points: Sequence[tuple[int, int, float]]) -> tuple[int, int, floa
     return min(points, key=lambda t: (t[2], t[0], t[1]))
 
 
-def prefix_rmse(model: GBTRegressionModel, rows: DataFrame, counts: Sequence[int]) -> dict[int, float]:
-    """RMSE on ``rows`` of the first ``k`` trees of a fitted boosted ensemble, per k.
+def _ensemble(wf: Workflow, trees: int, depth: int, left_out: int | None = None) -> Ensemble:
+    return Ensemble(trees, depth, left_out, wf.step_size, wf.min_leaf_rows)
 
-    Boosting is sequential and each tree's seed depends only on its position,
-    so the first ``k`` trees of a longer fit are exactly the trees a fit with
-    ``k`` iterations would grow. Each tree scores the rows once; the prefix
-    sums for every ``k`` come out of a single aggregate pass.
-    """
-    weights = model.treeWeights
-    for i, tree in enumerate(model.trees[: max(counts)]):
-        scorer = tree.copy()
-        scorer.setFeaturesCol(model.getFeaturesCol())
-        scorer.setPredictionCol(f"_tree{i}")
-        rows = scorer.transform(rows)
-    aggs = []
-    for k in counts:
-        p = F.lit(0.0)
-        for i in range(k):
-            p = p + F.col(f"_tree{i}") * F.lit(float(weights[i]))
-        err = F.col(S.LABEL) - p
-        aggs.append(F.sqrt(F.avg(err * err)).alias(f"k{k}"))
-    row = rows.agg(*aggs).first()
-    return {k: float(row[f"k{k}"]) for k in counts}
-
-
-def cross_validate(encoded: DataFrame, wf: Workflow) -> list[tuple[int, int, float]]:
+
+def cross_validate(rows: BinnedRows, wf: Workflow) -> list[tuple[int, int, float]]:
     """Mean k-fold RMSE of every (depth, tree count) point of the workflow's grid.
 
-    For each fold and depth one ensemble with the largest tree count is fitted
-    on the other folds and scored on the held fold for every tree count by its
-    prefixes: ``folds x depths`` fits instead of ``folds x depths x counts``,
-    with the same results. Up to ``parallelism`` fits run at once (all six of
-    the default grid) so the cluster stays busy while each tree level's job is
-    small.
+    For each fold and depth one ensemble with the largest tree count is grown on
+    the other folds. Boosting is sequential, so its first ``k`` trees are exactly
+    those of a fit with ``k`` trees, and their error on the held fold is the grid
+    point's. All ensembles grow side by side and share every pass over the rows.
     """
-    counts = sorted(set(wf.iters))
-    depths = sorted(set(wf.depths))
-
-    def run(task: tuple[int, int]) -> tuple[int, int, dict[int, float]]:
-        depth, fold = task
-        trees = regressor(replace(wf, max_depth=depth, max_iter=max(counts)))
-        model = trees.fit(encoded.where(F.col("fold") != fold))
-        return fold, depth, prefix_rmse(model, encoded.where(F.col("fold") == fold), counts)
-
-    # The deepest trees take longest and start first.
-    tasks = [(depth, fold) for depth in reversed(depths) for fold in range(wf.folds)]
-    with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), wf.parallelism))) as pool:
-        results = list(pool.map(run, tasks))
+    counts, depths = sorted(set(wf.iters)), sorted(set(wf.depths))
+    tasks = [(depth, fold) for depth in depths for fold in range(wf.folds)]
+    _, errors = boost(rows, [_ensemble(wf, max(counts), depth, fold) for depth, fold in tasks])
     points = []
     for depth in depths:
         for k in counts:
-            scores = [r[k] for _, d, r in results if d == depth]
+            scores = [found[k - 1] for (d, _), found in zip(tasks, errors) if d == depth]
             points.append((depth, k, sum(scores) / len(scores)))
     return points
 
 
-def _persist(rows: DataFrame, readers: int = 1) -> DataFrame:
+def _persist(rows: DataFrame) -> DataFrame:
     """Keep rows for several passes, in partitions that are neither too few for the cores nor tiny.
 
     Only small tables, of about ``TASK_ROWS`` rows a core, change their partitions; a
-    large one keeps those that it was read or shuffled in. If several ``readers`` pass
-    over the rows at once, each needs only its share of the cores.
+    large one keeps those that it was read or shuffled in.
     """
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    wanted = max(1, math.ceil(kept.count() / (readers * TASK_ROWS)))
+    wanted = max(1, math.ceil(kept.count() / TASK_ROWS))
     spread = min(wanted, kept.sparkSession.sparkContext.defaultParallelism)
     partitions = kept.rdd.getNumPartitions()
     if spread <= partitions <= wanted:
@@ -416,16 +383,13 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     encoded, points = None, []
     try:
         stages, encoded = encode_training_rows(prepared, wf)
-        if wf.estimator == "gbt":
-            encoded = _persist(encoded, wf.folds * len(wf.depths) if wf.tuned else 1)
         if wf.tuned:
-            points = cross_validate(encoded, wf)
-            depth, iters, _ = best_point(points)
-            wf_fit = replace(wf, max_depth=depth, max_iter=iters)
+            last, points = _tuned_trees(encoded, wf)
         else:
-            wf_fit = wf
-        model = PipelineModel([*stages.stages, regressor(wf_fit).fit(encoded)])
-        return FitResult(wf, model, prepared, points)
+            if wf.estimator == "gbt":
+                encoded = _persist(encoded)
+            last = regressor(wf).fit(encoded)
+        return FitResult(wf, PipelineModel([*stages.stages, last]), prepared, points)
     except BaseException:
         prepared.unpersist()
         raise
@@ -434,6 +398,18 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
             encoded.unpersist()
 
 
+def _tuned_trees(encoded: DataFrame, wf: Workflow) -> tuple[GBTRegressionModel, list[tuple[int, int, float]]]:
+    """The best grid point's boosted trees on all training rows, and the errors of the grid."""
+    rows = bin_rows(encoded, S.SCALED if wf.scaler else S.FEATURES, S.LABEL, "fold", BLOCK_TASK_ROWS)
+    try:
+        points = cross_validate(rows, wf)
+        depth, iters, _ = best_point(points)
+        [trees], _ = boost(rows, [_ensemble(wf, iters, depth)])
+        return spark_model(encoded.sparkSession, regressor(replace(wf, max_depth=depth, max_iter=iters)), trees, rows), points
+    finally:
+        rows.release()
+
+
 def points_frame(spark: SparkSession, points: Sequence[tuple[int, int, float]]) -> DataFrame:
     """Grid points as a table: max_depth, max_iter, mean_rmse."""
     return spark.createDataFrame(
