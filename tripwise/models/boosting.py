@@ -224,7 +224,26 @@ def _split_level(blocks: RDD, ensembles: Sequence[Ensemble], trees: Sequence[Tre
     return dict(by_task.reduceByKey(operator.add, min(groups, parts, blocks.context.defaultParallelism)).map(best).collect())
 
 
-def _grow_trees(blocks: RDD, ensembles: Sequence[Ensemble], bins: int) -> list[Tree]:
+def _middle_cuts(rows: BinnedRows, ensembles: Sequence[Ensemble], bins: int) -> list[np.ndarray]:
+    """Per ensemble, feature and cut: the last bin up to the middle between the cut's bin and the next that it learns from.
+
+    A bin may occur only in the fold that an ensemble leaves out; it goes to the nearer side.
+    """
+    seen = rows.blocks.map(lambda b: (b.fold, np.stack([np.bincount(column, minlength=bins) > 0 for column in b.bins])))
+    by_fold = seen.reduceByKey(np.logical_or, 1).collect()
+    cuts = []
+    for ensemble in ensembles:
+        own = np.tile(np.arange(bins), (len(rows.values), 1))
+        learnt = [found for fold, found in by_fold if fold != ensemble.left_out]
+        for feature, present in enumerate(np.any(learnt, axis=0) if learnt else []):
+            values, known = rows.values[feature], np.flatnonzero(present)
+            for one, following in zip(known, known[1:]):
+                own[feature, one] = np.searchsorted(values, (values[one] + values[following]) / 2, side="right") - 1
+        cuts.append(own)
+    return cuts
+
+
+def _grow_trees(blocks: RDD, ensembles: Sequence[Ensemble], bins: int, cuts: Sequence[np.ndarray]) -> list[Tree]:
     """The next tree of every ensemble, level by level."""
     trees = [Tree(e.depth) for e in ensembles]
     open_nodes = {i: np.zeros(1, np.intp) for i in range(len(trees))}
@@ -242,7 +261,8 @@ def _grow_trees(blocks: RDD, ensembles: Sequence[Ensemble], bins: int) -> list[T
             tree.rows[node], tree.total[node] = splits[:, 0], splits[:, 1]
             split = splits[:, 4] > 0
             place, node, splits = place[split], node[split], splits[split]
-            tree.feature[node], tree.cut[node], tree.gain[node] = splits[:, 2], splits[:, 3], splits[:, 4]
+            feature, cut = splits[:, 2].astype(np.intp), splits[:, 3].astype(np.intp)
+            tree.feature[node], tree.cut[node], tree.gain[node] = feature, cuts[i][feature, cut], splits[:, 4]
             for side, rows, total in (
                 (0, splits[:, 5], splits[:, 6]),
                 (1, splits[:, 0] - splits[:, 5], splits[:, 1] - splits[:, 6]),
@@ -274,6 +294,7 @@ def boost(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> tuple[list[list[Tr
     grown: list[list[Tree]] = [[] for _ in ensembles]
     errors: list[list[float]] = [[] for _ in ensembles]
     left_out = [e.left_out for e in ensembles]
+    cuts = _middle_cuts(rows, ensembles, bins)
 
     def squares(block: Block) -> np.ndarray:
         own = [fold == block.fold for fold in left_out]
@@ -281,7 +302,7 @@ def boost(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> tuple[list[list[Tr
 
     try:
         for number in range(ensembles[0].trees):
-            trees = _grow_trees(blocks, ensembles, bins)
+            trees = _grow_trees(blocks, ensembles, bins, cuts)
             steps = [tree.leaf_values() * (2 * e.step if number else 1.0) for tree, e in zip(trees, ensembles)]
             before = blocks
             blocks = before.map(lambda b, t=trees, s=steps: _explained(b, t, s)).persist(StorageLevel.MEMORY_AND_DISK)
