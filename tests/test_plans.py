@@ -8,8 +8,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from tripwise.functions.time import parse_local_time
 from tripwise.jobs import cleaning, csv, features, splits
 from tripwise.operators.splitting import keyed_split_flag
+from tripwise.plans.workflows import with_features
 from tripwise.sources.tables import read_table
 
 
@@ -105,3 +107,12 @@ def test_hot_file_header_check(spark):
     assert got["big.csv"] == ("exact", 2999) and len(got) == 601
     text = plan(out)
     assert text.count("HashAggregate") >= 2
+
+
+def test_filters_do_not_parse_time_texts_again(spark):
+    """A parsed time can be filtered on, and so can what is derived from it, while its text is matched once."""
+    texts = spark.createDataFrame([(1, " 2013-01-05 10:00:00"), (2, "2013-02-30 10:00:00"), (3, None)], "id int, at string")
+    rows = with_features(parse_local_time(texts, "at"), ["weekend_hour_interaction"], "at")
+    kept = rows.where(F.col("at").isNotNull() & F.col("weekend_hour_interaction").isNotNull())
+    assert [tuple(r) for r in kept.select("id", "weekend_hour_interaction").collect()] == [(1, 10)]
+    assert plan(kept).count("RLIKE") == 1

@@ -150,3 +150,17 @@ def test_ensembles_share_passes_and_equal_those_grown_alone(spark, monkeypatch):
     assert alone.transform(both).where(F.abs(F.col("ours") - F.col("prediction")) > 1e-9).isEmpty()
     binned.release()
     rows.unpersist()
+
+
+def test_blocks_are_dealt_to_the_cores(spark):
+    """However many partitions the rows come in, a pass sends no more sums than there are cores."""
+    rows = spark.range(4000, numPartitions=50).select(
+        F.col("id").cast("double").alias("label"),
+        (F.col("id") % 3).alias("fold"),
+        array_to_vector(F.array((F.col("id") % 5).cast("double"), F.lit(2.0))).alias(S.FEATURES),
+    )
+    binned = boosting.bin_rows(rows, S.FEATURES, "label", "fold", 10)
+    assert binned.blocks.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert binned.values == [[0.0, 1.0, 2.0, 3.0, 4.0], [2.0]]
+    assert binned.blocks.map(lambda block: block.rest.sum()).sum() == sum(range(4000))
+    binned.release()

@@ -8,7 +8,7 @@ exist. Unreadable texts give null and never raise, whatever the ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -49,3 +49,13 @@ def local_time(c: Column | str) -> Column:
     # The cast accepts either separator; the pattern has already fixed the
     # shape, and the cast rejects dates and times that do not exist.
     return F.when(trimmed.rlike(LOCAL_TIME_PATTERN), trimmed.try_cast(TimestampNTZType()))
+
+
+def parse_local_time(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the time texts of a column parsed by ``local_time``, once a row.
+
+    Later filters on the time, or on what is derived from it, would be moved below a
+    plain projection and parse the text again for each condition. They stay above
+    ``explode``, here of one value a row.
+    """
+    return df.withColumn(name, F.explode(F.array(local_time(name))))

@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions.time import local_time
+from tripwise.functions.time import local_time, parse_local_time
 from tripwise.models import stages as S
 from tripwise.operators import cleaning as C
 from tripwise.operators.drift import distribution_drift
@@ -389,9 +389,7 @@ def raw_to_tuned_gbt(spark: SparkSession, folder: str, output: str | None = None
     """
     output = output or new_run_folder(spark, "raw_to_tuned_gbt")
     exported = export_trips(read_table(spark, folder, TRIP_RECORDS), f"{output}/export")
-    rows = exported.withColumn("pickup_datetime", local_time("pickup_datetime")).where(
-        F.col("pickup_datetime").isNotNull()
-    )
+    rows = parse_local_time(exported, "pickup_datetime").where(F.col("pickup_datetime").isNotNull())
     result = W.fit(rows, W.TUNED_GBT)
     try:
         S.save_model(result.model, f"{output}/model")

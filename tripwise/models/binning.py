@@ -8,9 +8,11 @@ features every sample shows the same few values, and so does every layout.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ BINS = 32
 RAREST = 1 / 512
 #: Coarse cells that a feature's values are counted in first.
 CELLS = 256
+#: Cells are placed by every so manieth value of each batch of rows in order.
+THINNING = 8
 
 
 def _bucketizer(names: Sequence[str], starts: Sequence[Sequence[float]], suffix: str) -> Bucketizer:
@@ -34,7 +38,7 @@ def _bucketizer(names: Sequence[str], starts: Sequence[Sequence[float]], suffix:
     )
 
 
-def _cells_to_search(cells: Sequence[Row], total: int, bins: int) -> list[tuple[int, float, int, bool]]:
+def _cells_to_search(cells: Sequence[Row], total: int, bins: int) -> list[tuple[int, int, int, bool]]:
     """Column, cell, number of smaller rows and whether the whole column is searched, for each cell that may begin a bin.
 
     A column is searched as a whole if its cells leave open whether it has more than ``bins`` values.
@@ -52,33 +56,73 @@ def _cells_to_search(cells: Sequence[Row], total: int, bins: int) -> list[tuple[
     return found
 
 
+def _cell_edges(ordered: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each cell begins in a column that is in order, and the column's end."""
+    return np.concatenate([[0], np.searchsorted(ordered, starts), [len(ordered)]])
+
+
+def _ordered(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    for batch in batches:
+        yield [np.sort(column.to_numpy(zero_copy_only=False)) for column in batch.columns]
+
+
 def _bin_candidates(rows: DataFrame, names: Sequence[str], total: int, bins: int) -> dict[str, list[tuple[float, int]]]:
     """The values of each column at which another ``bins``-th of the rows begins, with the number of smaller rows.
 
     All values are returned if there are no more than ``bins``. Rows are counted
     in coarse cells first; only in cells where a bin begins are they told apart by
     value, so that few rows are shuffled and no task orders a whole column. Where
-    the cells lie does not change the result.
+    the cells lie does not change the result. Each batch of rows is put in order by
+    column, so that its rows are counted by where a cell or value begins.
     """
+    own_names = [f"x{i}" for i in range(len(names))]
+    table = rows.select(*[F.col(name).cast("double").alias(own) for name, own in zip(names, own_names)])
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _ordered(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(column[::THINNING]) for column in columns], names=own_names)
+
     shares = [i / CELLS for i in range(1, CELLS)]
-    found = rows.agg(*[F.percentile_approx(name, shares, 4 * CELLS).alias(name) for name in names]).first()
-    cells = _bucketizer(names, [sorted(set(found[name])) for name in names], "_cell").transform(rows)
-    each = [
-        F.struct(F.lit(i).alias("column"), F.col(f"{name}_cell").alias("cell"), F.col(name).alias("value"))
-        for i, name in enumerate(names)
-    ]
-    values = cells.select(F.inline(F.array(*each)))
-    per_cell = values.groupBy("column", "cell").agg(
-        F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest")
-    )
-    searched = rows.sparkSession.createDataFrame(
-        _cells_to_search(per_cell.collect(), total, bins), "column int, cell double, before bigint, whole boolean"
-    )
-    counts = (
-        values.join(F.broadcast(searched), ["column", "cell"])
-        .groupBy("column", "cell", "value", "before", "whole")
-        .agg(F.count("*").alias("n"))
+    found = table.mapInArrow(thinned, table.schema).agg(*[F.percentile_approx(x, shares, 4 * CELLS) for x in own_names])
+    starts = [np.unique([start for start in column if math.isfinite(start)]) for column in found.first()]
+
+    def by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = [np.zeros(len(column) + 1, np.int64) for column in starts]
+        lowest, highest = [np.full(len(x), math.inf) for x in n], [np.full(len(x), -math.inf) for x in n]
+        for columns in _ordered(batches):
+            for i, column in enumerate(columns):
+                edges = _cell_edges(column, starts[i])
+                own = np.flatnonzero(np.diff(edges))
+                n[i] += np.diff(edges)
+                lowest[i][own] = np.minimum(lowest[i][own], column[edges[own]])
+                highest[i][own] = np.maximum(highest[i][own], column[edges[own + 1] - 1])
+        for i, count in enumerate(n):
+            own = np.flatnonzero(count)
+            data = [np.full(len(own), i, np.int32), own.astype(np.int32), count[own], lowest[i][own], highest[i][own]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in data], names=["column", "cell", "n", "low", "high"])
+
+    counted = table.mapInArrow(by_cell, "column int, cell int, n bigint, low double, high double")
+    per_cell = counted.groupBy("column", "cell").agg(
+        F.sum("n").alias("rows"), F.min("low").alias("lowest"), F.max("high").alias("highest")
     )
+    chosen_cells = _cells_to_search(per_cell.collect(), total, bins)
+    searched = rows.sparkSession.createDataFrame(chosen_cells, "column int, cell int, before bigint, whole boolean")
+    wanted = [np.zeros(len(column) + 1, bool) for column in starts]
+    for i, cell, *_ in chosen_cells:
+        wanted[i][cell] = True
+
+    def by_value(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _ordered(batches):
+            for i, column in enumerate(columns):
+                cell = np.repeat(np.arange(len(wanted[i]), dtype=np.int32), np.diff(_cell_edges(column, starts[i])))
+                own = wanted[i][cell]
+                value, cell = column[own], cell[own]
+                first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])[: len(value)])
+                data = [np.full(len(first), i, np.int32), cell[first], value[first], np.diff(first, append=len(value))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in data], names=["column", "cell", "value", "n"])
+
+    values = table.mapInArrow(by_value, "column int, cell int, value double, n bigint")
+    counts = values.groupBy("column", "cell", "value").agg(F.sum("n").alias("n")).join(F.broadcast(searched), ["column", "cell"])
     few = counts.where("whole").groupBy("column").agg((F.count("*") <= bins).alias("few"))
     within = Window.partitionBy("column", "cell").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     placed = counts.withColumn("upto", F.col("before") + F.sum("n").over(within)).join(F.broadcast(few), "column", "left")

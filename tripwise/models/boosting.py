@@ -29,6 +29,10 @@ from tripwise.storage import new_run_folder
 
 #: Rows of a block: its columns fit into a core's cache.
 BLOCK_ROWS = 65_536
+#: Blocks are read in every pass: kept as they are, they need not be unpacked each time.
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER
+#: Rows that a task holds at most, once there are more tasks than cores.
+TASK_ROWS = 2**23
 #: Nodes whose sums are shuffled together.
 NODES = 32
 #: Sums of so many nodes, of a few KB each, are added up faster than they are shuffled.
@@ -100,14 +104,30 @@ class BinnedRows:
         self.blocks.unpersist()
 
 
-def bin_rows(rows: DataFrame, vector: str, label: str, fold: str, task_rows: int) -> BinnedRows:
-    """Gather rows into blocks, kept for many passes; features must have few distinct values."""
-    table = rows.select(F.col(fold).cast("int"), F.col(label).cast("double"), vector_to_array(vector).alias("x"))
+def distinct_values(rows: DataFrame, vector: str) -> list[list[float]]:
+    """The values of each feature in order; they must be few."""
+    table = rows.select(vector_to_array(vector).alias("x"))
     width = len((table.first() or {"x": []})["x"])
     if not width:
+        return []
+    return [sorted(column) for column in table.agg(*[F.collect_set(F.col("x")[i]) for i in range(width)]).first()]
+
+
+def bin_rows(
+    rows: DataFrame, vector: str, label: str, fold: str, task_rows: int, values: list[list[float]] | None = None
+) -> BinnedRows:
+    """Gather rows into blocks, kept for many passes; features must have few distinct values.
+
+    ``values`` are those of each feature in order, if known; otherwise another pass
+    finds them. Blocks are dealt evenly to the cores, with at least ``task_rows`` rows
+    each: every task of a pass sends sums of its own, so more tasks would send more.
+    """
+    table = rows.select(F.col(fold).cast("int"), F.col(label).cast("double"), vector_to_array(vector).alias("x"))
+    total = rows.count()
+    if not total:
         raise ValueError("no training rows")
-    found = table.agg(F.count("*"), *[F.collect_set(F.col("x")[i]) for i in range(width)]).first()
-    values = [sorted(column) for column in found[1:]]
+    values = values or distinct_values(rows, vector)
+    width = len(values)
     if max(map(len, values)) > NO_CUT:
         raise ValueError(f"a feature has more than {NO_CUT} distinct values; bin it first")
 
@@ -135,9 +155,10 @@ def bin_rows(rows: DataFrame, vector: str, label: str, fold: str, task_rows: int
         bins = np.frombuffer(row["bins"], np.uint8).reshape(width, -1)
         return Block(row["fold"], bins, np.frombuffer(row["labels"]).reshape(1, -1))
 
-    blocks = table.mapInArrow(packed, "fold int, bins binary, labels binary").rdd.map(unpacked)
-    blocks = blocks.coalesce(max(1, math.ceil(found[0] / task_rows)))
-    return BinnedRows(blocks.persist(StorageLevel.MEMORY_AND_DISK), values)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(total / task_rows), cores), math.ceil(total / TASK_ROWS))
+    blocks = table.mapInArrow(packed, "fold int, bins binary, labels binary").repartition(tasks).rdd.map(unpacked)
+    return BinnedRows(blocks.persist(KEPT), values)
 
 
 def places(bins: np.ndarray, tree: Tree, level: int) -> np.ndarray:
@@ -305,7 +326,7 @@ def boost(rows: BinnedRows, ensembles: Sequence[Ensemble]) -> tuple[list[list[Tr
             trees = _grow_trees(blocks, ensembles, bins, cuts)
             steps = [tree.leaf_values() * (2 * e.step if number else 1.0) for tree, e in zip(trees, ensembles)]
             before = blocks
-            blocks = before.map(lambda b, t=trees, s=steps: _explained(b, t, s)).persist(StorageLevel.MEMORY_AND_DISK)
+            blocks = before.map(lambda b, t=trees, s=steps: _explained(b, t, s)).persist(KEPT)
             for i, (n, total) in enumerate(blocks.map(squares).reduce(operator.add)):
                 errors[i].append(math.sqrt(total / n) if n else math.nan)
             if number:

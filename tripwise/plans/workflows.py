@@ -33,7 +33,7 @@ from tripwise.functions import features as FX
 from tripwise.functions.time import local_time
 from tripwise.models import stages as S
 from tripwise.models.binning import BINS, quantile_bins
-from tripwise.models.boosting import BinnedRows, Ensemble, bin_rows, boost, spark_model
+from tripwise.models.boosting import BinnedRows, Ensemble, bin_rows, boost, distinct_values, spark_model
 from tripwise.models.metrics import error_aggregates
 from tripwise.operators import cleaning as C
 from tripwise.operators.splitting import fold_of, is_test
@@ -384,7 +384,7 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
     try:
         stages, encoded = encode_training_rows(prepared, wf)
         if wf.tuned:
-            last, points = _tuned_trees(encoded, wf)
+            last, points = _tuned_trees(stages, encoded, wf)
         else:
             if wf.estimator == "gbt":
                 encoded = _persist(encoded)
@@ -398,9 +398,20 @@ def fit(df: DataFrame, wf: Workflow, persist: bool = True) -> FitResult:
             encoded.unpersist()
 
 
-def _tuned_trees(encoded: DataFrame, wf: Workflow) -> tuple[GBTRegressionModel, list[tuple[int, int, float]]]:
+def _bin_values(spark: SparkSession, stages: PipelineModel, wf: Workflow) -> list[list[float]]:
+    """What the encoder of boosted trees makes of each feature's bins, in order."""
+    starts = [list(splits)[:-1] for splits in stages.stages[0].getSplitsArray()]
+    rows = [tuple(column[min(i, len(column) - 1)] for column in starts) for i in range(max(map(len, starts)))]
+    firsts = spark.createDataFrame(rows, ", ".join(f"`{name}` double" for name in wf.features))
+    return distinct_values(stages.transform(firsts), S.SCALED if wf.scaler else S.FEATURES)
+
+
+def _tuned_trees(
+    stages: PipelineModel, encoded: DataFrame, wf: Workflow
+) -> tuple[GBTRegressionModel, list[tuple[int, int, float]]]:
     """The best grid point's boosted trees on all training rows, and the errors of the grid."""
-    rows = bin_rows(encoded, S.SCALED if wf.scaler else S.FEATURES, S.LABEL, "fold", BLOCK_TASK_ROWS)
+    values = _bin_values(encoded.sparkSession, stages, wf)
+    rows = bin_rows(encoded, S.SCALED if wf.scaler else S.FEATURES, S.LABEL, "fold", BLOCK_TASK_ROWS, values)
     try:
         points = cross_validate(rows, wf)
         depth, iters, _ = best_point(points)
