@@ -13,6 +13,7 @@ from tripwise.models import metrics as M
 from tripwise.models import stages as S
 from tripwise.operators import cleaning as C
 from tripwise.operators import profiling as P
+from tripwise.schema import RAW_SCHEMA
 
 NAN = float("nan")
 
@@ -193,6 +194,31 @@ def test_column_null_counts(spark):
     assert rows == {"t": (1, 0, 2), "d": (1, 1, 0), "i": (1, 0, 0)}
 
 
+def test_rule_report_counts_rows_as_distinct_does(spark):
+    row = dict.fromkeys(RAW_SCHEMA.names) | {"trip_id": 1}
+    changes = [
+        {},
+        {"medallion": "A"},
+        {"hack_license": "A"},  # the same text one column further
+        {"medallion": "", "hack_license": "A"},
+        {"medallion": "a"},
+        {"passenger_count": 1},
+        {"trip_time_in_secs": 1},
+        {"trip_distance": 0.0},
+        {"trip_distance": -0.0},  # equals 0.0
+        {"trip_distance": NAN},
+        {"pickup_longitude": NAN},
+    ]
+    rows = spark.createDataFrame([tuple((row | c).values()) for c in changes * 2], RAW_SCHEMA)
+    # Made-up damage: two texts that are not UTF-8 and differ in one byte.
+    damaged = [rows.limit(1).withColumn("medallion", F.expr(f"cast(X'{byte}' as string)")) for byte in ("FE", "FF")]
+    rows = rows.union(damaged[0]).union(damaged[1])
+    report = {r["rule"]: (r["kept"], r["removed"]) for r in P.cleaning_rule_report(rows).collect()}
+    assert report["drop_duplicate_rows"] == (12, 12) and rows.distinct().count() == 12
+    assert report["filter_nonzero_distance"] == (2, 22) and report["filter_passenger_range"] == (2, 22)
+    assert {r[1:] for r in map(tuple, P.cleaning_rule_report(rows.limit(0)).collect())} == {(0, 0)}
+
+
 def test_first_failure_order(spark):
     df = spark.createDataFrame(
         [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def test_distinct_combines_before_the_shuffle(spark, sf001):
     assert text.count("HashAggregate") >= 2 and "Exchange" in text
 
 
+def test_rule_report_shuffles_hashes_instead_of_rows(spark, sf001):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(\w+)", plan(cleaning.cleaning_rule_report(spark, sf001)))
+    assert "xxhash64" in shuffled and "trip_id" not in shuffled
+
+
 def test_line_table_header_join_is_broadcast(spark, sf001):
     text = plan(csv.csv_scan_multi_file(spark, sf001))
     assert "BroadcastHashJoin" in text

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tripwise.functions.time import strip_outer_space
 from tripwise.operators import cleaning as C
+from tripwise.operators.digest import row_hashes
 from tripwise.schema import UNUSED_COLUMNS
 
 
@@ -69,31 +70,18 @@ def rule_predicates(df: DataFrame) -> dict[str, Column]:
 def cleaning_rule_report(df: DataFrame) -> DataFrame:
     """Rows kept and removed by each cleaning rule applied alone, in one pass.
 
-    Rows are grouped by their whole value (partial aggregation first, so
-    repeats collapse before the shuffle and a hot taxi or trip number cannot
-    skew it). Every row rule is a function of the row, so it holds for all
-    copies in a group or for none: the rows it keeps are the sum of the group
-    sizes where it holds. The distinct-row rule keeps one row per group. One
-    scan and one shuffle serve all nine rules.
+    The distinct-row rule keeps one row per distinct row. Those are counted by two
+    hashes of the row, so the shuffle carries hashes and counts instead of whole rows.
+    Repeats collapse before it, and a hot taxi or trip number cannot skew it. One scan
+    and one shuffle serve all nine rules.
     """
     preds = rule_predicates(df)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies")
-    aggs = [F.sum(copies).alias("total"), F.count(F.lit(1)).alias(f"k{len(preds)}")]
-    aggs += [
-        F.sum(F.when(F.coalesce(p, F.lit(False)), copies).otherwise(F.lit(0))).alias(f"k{i}")
-        for i, p in enumerate(preds.values())
-    ]
-    wide = groups.agg(*aggs)
+    aggs = [F.count_if(p).alias(f"k{i}") for i, p in enumerate(preds.values())]
+    wide = df.agg(F.count(F.lit(1)).alias("total"), *aggs, F.count_distinct(*row_hashes(df)).alias(f"k{len(preds)}"))
     names = list(preds) + ["drop_duplicate_rows"]
     pieces = ", ".join(f"{_sql_str(name)}, {i}, k{i}" for i, name in enumerate(names))
     report = wide.selectExpr(f"stack({len(names)}, {pieces}) AS (rule, position, kept)", "total")
-    return report.select(
-        "rule",
-        F.coalesce(F.col("kept"), F.lit(0)).cast("bigint").alias("kept"),
-        (F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("kept"), F.lit(0))).cast("bigint").alias("removed"),
-        "position",
-    ).orderBy("position").drop("position")
+    return report.orderBy("position").select("rule", "kept", (F.col("total") - F.col("kept")).alias("removed"))
 
 
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
