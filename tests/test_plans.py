@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.time import parse_local_time
 from tripwise.jobs import cleaning, csv, features, splits
+from tripwise.operators.ids import with_batch_ids
 from tripwise.operators.splitting import keyed_split_flag
 from tripwise.plans.workflows import with_features
 from tripwise.sources.tables import read_table
@@ -77,6 +78,18 @@ def test_line_table_header_join_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
+def test_batch_is_counted_once_for_its_ids(spark):
+    rows = spark.range(0, 100, 1, 5).where("id % 7 = 0 and id not between 40 and 59").withColumnRenamed("id", "n")
+    numbered, backing = with_batch_ids(rows, 3)
+    assert len(re.findall(r"\) InMemoryTableScan\n", plan(numbered))) == 1  # the rows, not their counts again
+    got = [tuple(r) for r in numbered.collect()]
+    assert got == [((3 << 34) + i, r.n) for i, r in enumerate(rows.collect())] and len(got) == 12
+    backing.unpersist()
+    empty, backing = with_batch_ids(rows.limit(0), 3)
+    assert empty.collect() == [] and empty.columns == ["id", "n"]
+    backing.unpersist()
+
+
 def test_keyed_split_ignores_layout(spark, sf001):
     trips = read_table(spark, sf001, "filtered_trips").select("id")
     a = keyed_split_flag(trips, "id")
